@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 
 def epoch_seconds(ts: Column) -> Column:
-    """Whole epoch seconds of a timestamp, floored."""
-    return F.unix_seconds(ts)
+    """Whole epoch seconds of a timestamp, floored (also before 1970)."""
+    micros = F.unix_micros(ts)
+    return ((micros - F.pmod(micros, F.lit(1_000_000))) / F.lit(1_000_000)).cast("bigint")
 
 
 def utc_date(epoch_s: Column) -> Column:

@@ -12,8 +12,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from skytrack.config import REPORT_AS_OF
-from skytrack.plans import reports
-from skytrack.sources import landed
+from skytrack.plans import dimensions, ingest, reports
+from skytrack.session import scratch_folder
+from skytrack.sources import landed, lookup_files, store, topic
+from skytrack.streaming import ingest as stream_ingest
 
 
 # -- reports ---------------------------------------------------------------
@@ -56,3 +58,113 @@ def regional_leaders(spark: SparkSession, root: str, as_of: int = REPORT_AS_OF)
 
 def longest_flight(spark: SparkSession, root: str, as_of: int = REPORT_AS_OF) -> DataFrame:
     return reports.longest_flight(landed.flight_days(spark, root), as_of)
+
+
+# -- ingest ----------------------------------------------------------------
+# Jobs with a sink write into a new folder under the cluster's checkpoint
+# folder and return what they wrote, read back.
+
+MESSAGES_GLOB = "flight_messages.parquet"
+BATCH_CAP = 1000
+
+
+def _landed_topic(root: str) -> topic.TopicSource:
+    return topic.TopicSource(path=root, glob=MESSAGES_GLOB)
+
+
+def parse_flight_messages(spark: SparkSession, root: str) -> DataFrame:
+    return ingest.parse_flight_messages(landed.flight_messages(spark, root))
+
+
+def quarantine_bad_messages(spark: SparkSession, root: str) -> DataFrame:
+    rejected = ingest.quarantine_bad_messages(landed.flight_messages(spark, root))
+    out = scratch_folder(spark, "quarantine")
+    rejected.write.mode("overwrite").partitionBy("reason").parquet(out)
+    return spark.read.parquet(out).select(*ingest.QUARANTINE_COLUMNS)
+
+
+def append_flights_by_day(spark: SparkSession, root: str) -> DataFrame:
+    out = scratch_folder(spark, "store")
+    store.append_by_day(ingest.append_flights_by_day(landed.flight_messages(spark, root)), out)
+    return store.read_store(spark, out)
+
+
+def compact_flight_days(spark: SparkSession, root: str) -> DataFrame:
+    out = scratch_folder(spark, "store")
+    store.append_by_day(landed.flight_days(spark, root), out)
+    store.compact(spark, out)
+    return store.read_store(spark, out)
+
+
+def produce_flight_messages(spark: SparkSession, root: str) -> DataFrame:
+    return ingest.produce_flight_messages(landed.flight_list(spark, root), landed.flight_details(spark, root))
+
+
+def carry_forward_fields(spark: SparkSession, root: str) -> DataFrame:
+    return ingest.carry_forward_fields(landed.flight_list(spark, root), landed.flight_details(spark, root))
+
+
+def ingest_flight_stream(spark: SparkSession, root: str) -> DataFrame:
+    out, ck = scratch_folder(spark, "store"), scratch_folder(spark, "stream-checkpoint")
+    query, _ = stream_ingest.start_ingest(spark, _landed_topic(root), out, ck)
+    query.awaitTermination()
+    return store.read_store(spark, out)
+
+
+def ingest_restart_replay(spark: SparkSession, root: str) -> DataFrame:
+    folder = scratch_folder(spark, "topic")
+    source = topic.land(landed.flight_messages(spark, root), folder, BATCH_CAP)
+    out = scratch_folder(spark, "store")
+    stream_ingest.ingest_with_restart(
+        spark, source, out, scratch_folder(spark, "stream-checkpoint"), scratch_folder(spark, "stream-checkpoint"),
+        max_per_batch=BATCH_CAP,
+    )
+    return store.read_store(spark, out)
+
+
+def first_per_batch(spark: SparkSession, root: str) -> DataFrame:
+    folder = scratch_folder(spark, "topic")
+    source = topic.land(landed.flight_messages(spark, root), folder, BATCH_CAP)
+    out = scratch_folder(spark, "store")
+    query, _ = stream_ingest.start_ingest(
+        spark, source, out, scratch_folder(spark, "stream-checkpoint"), max_per_batch=BATCH_CAP, first_per_batch=True
+    )
+    query.awaitTermination()
+    return store.read_store(spark, out)
+
+
+def feed_to_store(spark: SparkSession, root: str) -> DataFrame:
+    records = ingest.feed_records(landed.flight_list(spark, root), landed.flight_details(spark, root))
+    folder = scratch_folder(spark, "topic")
+    topic.publish(ingest.records_to_messages(records), topic.TopicSource(path=folder), BATCH_CAP * 10)
+    out, ck = scratch_folder(spark, "store"), scratch_folder(spark, "stream-checkpoint")
+    query, _ = stream_ingest.start_ingest(spark, topic.TopicSource(path=folder), out, ck)
+    query.awaitTermination()
+    return store.read_store(spark, out)
+
+
+# -- lookups ---------------------------------------------------------------
+
+def refresh_airlines(spark: SparkSession, root: str) -> DataFrame:
+    path = scratch_folder(spark, "airlines")
+    lookup_files.write_airlines(dimensions.refresh_airlines(landed.airline_feed(spark, root)), path)
+    return lookup_files.read_airlines(spark, path)
+
+
+def refresh_airports(spark: SparkSession, root: str) -> DataFrame:
+    path = scratch_folder(spark, "airports")
+    airports = dimensions.refresh_airports(landed.airport_feed(spark, root), landed.airport_details(spark, root))
+    lookup_files.write_airports(airports, path)
+    return lookup_files.read_airports(spark, path)
+
+
+def airport_lookup_attempts(spark: SparkSession, root: str) -> DataFrame:
+    return dimensions.airport_lookup_attempts(landed.airport_details(spark, root))
+
+
+def airports_without_zone(spark: SparkSession, root: str) -> DataFrame:
+    return dimensions.airports_without_zone(landed.airport_feed(spark, root), landed.airport_details(spark, root))
+
+
+def dimension_key_conflicts(spark: SparkSession, root: str) -> DataFrame:
+    return dimensions.dimension_key_conflicts(landed.airline_feed(spark, root), landed.airport_feed(spark, root))
