@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from skytrack.config import REPORT_AS_OF
-from skytrack.plans import dimensions, ingest, reports
+from skytrack.plans import approx, dimensions, ingest, quality, reports, traffic
 from skytrack.session import scratch_folder
 from skytrack.sources import landed, lookup_files, store, topic
 from skytrack.streaming import ingest as stream_ingest
@@ -168,3 +168,103 @@ def airports_without_zone(spark: SparkSession, root: str) -> DataFrame:
 
 def dimension_key_conflicts(spark: SparkSession, root: str) -> DataFrame:
     return dimensions.dimension_key_conflicts(landed.airline_feed(spark, root), landed.airport_feed(spark, root))
+
+
+# -- traffic statistics ----------------------------------------------------
+
+def daily_flights_by_airline(spark: SparkSession, root: str) -> DataFrame:
+    return traffic.daily_flights_by_airline(landed.flight_days(spark, root))
+
+
+def airport_traffic(spark: SparkSession, root: str) -> DataFrame:
+    return traffic.airport_traffic(landed.flight_days(spark, root))
+
+
+def route_counts(spark: SparkSession, root: str) -> DataFrame:
+    return traffic.route_counts(landed.flight_days(spark, root))
+
+
+def continent_flow_matrix(spark: SparkSession, root: str) -> DataFrame:
+    return traffic.continent_flow_matrix(
+        landed.flight_days(spark, root), landed.airport_feed(spark, root), landed.airport_details(spark, root)
+    )
+
+
+def airline_duration_stats(spark: SparkSession, root: str) -> DataFrame:
+    return traffic.airline_duration_stats(landed.flight_days(spark, root))
+
+
+def longest_route_distance(spark: SparkSession, root: str) -> DataFrame:
+    return traffic.longest_route_distance(landed.flight_days(spark, root), landed.airport_feed(spark, root))
+
+
+def hourly_active_flights(spark: SparkSession, root: str) -> DataFrame:
+    return traffic.hourly_active_flights(spark, landed.flight_days(spark, root))
+
+
+def airline_rank_by_day(spark: SparkSession, root: str) -> DataFrame:
+    return traffic.airline_rank_by_day(landed.flight_days(spark, root))
+
+
+def airline_continent_rollup(spark: SparkSession, root: str) -> DataFrame:
+    return traffic.airline_continent_rollup(
+        landed.flight_days(spark, root), landed.airport_feed(spark, root), landed.airport_details(spark, root)
+    )
+
+
+def flight_duration_anomalies(spark: SparkSession, root: str) -> DataFrame:
+    return traffic.flight_duration_anomalies(landed.flight_days(spark, root))
+
+
+def flight_listing_spans(spark: SparkSession, root: str) -> DataFrame:
+    return traffic.flight_listing_spans(landed.flight_list(spark, root))
+
+
+def flights_on_several_days(spark: SparkSession, root: str) -> DataFrame:
+    return traffic.flights_on_several_days(landed.flight_days(spark, root))
+
+
+# -- data quality ----------------------------------------------------------
+
+def unknown_airline_codes(spark: SparkSession, root: str) -> DataFrame:
+    return quality.unknown_airline_codes(landed.flight_days(spark, root), landed.airline_feed(spark, root))
+
+
+def unknown_airport_codes(spark: SparkSession, root: str) -> DataFrame:
+    return quality.unknown_airport_codes(landed.flight_days(spark, root), landed.airport_feed(spark, root))
+
+
+def resent_messages(spark: SparkSession, root: str) -> DataFrame:
+    return quality.resent_messages(landed.flight_messages(spark, root))
+
+
+def late_messages(spark: SparkSession, root: str) -> DataFrame:
+    return quality.late_messages(landed.flight_messages(spark, root))
+
+
+def listed_without_details(spark: SparkSession, root: str) -> DataFrame:
+    return quality.listed_without_details(landed.flight_list(spark, root), landed.flight_details(spark, root))
+
+
+def poll_coverage(spark: SparkSession, root: str) -> DataFrame:
+    return quality.poll_coverage(landed.flight_list(spark, root), landed.flight_details(spark, root))
+
+
+def store_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    return quality.store_reconciliation(landed.flight_messages(spark, root), landed.flight_days(spark, root))
+
+
+# -- approximate statistics ------------------------------------------------
+
+def approx_distinct_flights_by_airline(spark: SparkSession, root: str) -> DataFrame:
+    return approx.approx_distinct_flights_by_airline(landed.flight_days(spark, root))
+
+
+def approx_duration_quantiles_by_continent(spark: SparkSession, root: str) -> DataFrame:
+    return approx.approx_duration_quantiles_by_continent(
+        landed.flight_days(spark, root), landed.airport_feed(spark, root), landed.airport_details(spark, root)
+    )
+
+
+def approx_top_routes(spark: SparkSession, root: str) -> DataFrame:
+    return approx.approx_top_routes(landed.flight_messages(spark, root))
