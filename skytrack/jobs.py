@@ -16,6 +16,7 @@ from skytrack.plans import approx, dimensions, ingest, quality, reports, traffic
 from skytrack.session import scratch_folder
 from skytrack.sources import landed, lookup_files, store, topic
 from skytrack.streaming import ingest as stream_ingest
+from skytrack.streaming import monitors, sinks, watermark
 
 
 # -- reports ---------------------------------------------------------------
@@ -268,3 +269,72 @@ def approx_duration_quantiles_by_continent(spark: SparkSession, root: str) -> Da
 
 def approx_top_routes(spark: SparkSession, root: str) -> DataFrame:
     return approx.approx_top_routes(landed.flight_messages(spark, root))
+
+
+# -- streaming monitors ----------------------------------------------------
+# Each monitor runs as a stream over the landed topic until it has read all
+# of it, writing its updates to a changelog table that is then read back.
+
+def _monitor(spark: SparkSession, stream: DataFrame, keys: list[str], schema, groups: bool = False) -> DataFrame:
+    path, ck = scratch_folder(spark, "monitor"), scratch_folder(spark, "monitor-checkpoint")
+    query = (
+        stream.writeStream.outputMode("update").foreachBatch(sinks.Changelog(path))
+        .option("checkpointLocation", ck).trigger(availableNow=True).start()
+    )
+    query.awaitTermination()
+    if groups:
+        return sinks.read_latest_groups(spark, path, schema, keys)
+    return sinks.read_latest(spark, path, schema, keys)
+
+
+def _topic_stream(spark: SparkSession, root: str) -> DataFrame:
+    return topic.read_stream(spark, _landed_topic(root))
+
+
+def stream_flights_per_hour(spark: SparkSession, root: str) -> DataFrame:
+    return _monitor(spark, monitors.flights_per_hour(_topic_stream(spark, root)),
+                    ["window_start", "airline_icao"], monitors.HOURLY_FLIGHTS)
+
+
+def stream_departures_sliding(spark: SparkSession, root: str) -> DataFrame:
+    return _monitor(spark, monitors.departures_sliding(_topic_stream(spark, root)),
+                    ["window_start", "origin_icao"], monitors.SLIDING_DEPARTURES)
+
+
+def stream_flight_sessions(spark: SparkSession, root: str) -> DataFrame:
+    return _monitor(spark, monitors.flight_sessions(_topic_stream(spark, root)),
+                    ["flight_id"], monitors.SESSIONS, groups=True)
+
+
+def stream_latest_flight_state(spark: SparkSession, root: str) -> DataFrame:
+    return _monitor(spark, monitors.latest_flight_state(_topic_stream(spark, root)), ["flight_id"], monitors.FLIGHT_STATE)
+
+
+def stream_live_flights_by_airline(spark: SparkSession, root: str) -> DataFrame:
+    return monitors.live_flights_by_airline(stream_latest_flight_state(spark, root))
+
+
+def stream_dedupe_messages(spark: SparkSession, root: str) -> DataFrame:
+    return _monitor(spark, monitors.first_copies(_topic_stream(spark, root)), ["flight_id", "value_text"],
+                    monitors.FIRST_COPIES)
+
+
+def stream_rejected_per_hour(spark: SparkSession, root: str) -> DataFrame:
+    return _monitor(spark, monitors.rejected_per_hour(_topic_stream(spark, root)), ["window_start", "reason"],
+                    monitors.REJECTED_HOURLY)
+
+
+WATERMARK_DELAY_S = 3600
+
+
+def stream_watermark_drops(spark: SparkSession, root: str) -> DataFrame:
+    folder = scratch_folder(spark, "topic")
+    source = topic.land(landed.flight_messages(spark, root), folder, BATCH_CAP)
+    path, ck = scratch_folder(spark, "watermark"), scratch_folder(spark, "monitor-checkpoint")
+    query = (
+        topic.read_stream(spark, source, BATCH_CAP).writeStream
+        .foreachBatch(watermark.WatermarkDrops(path, WATERMARK_DELAY_S))
+        .option("checkpointLocation", ck).trigger(availableNow=True).start()
+    )
+    query.awaitTermination()
+    return watermark.read_drops(spark, path)
