@@ -11,8 +11,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from skytrack.config import REPORT_AS_OF
-from skytrack.plans import approx, dimensions, ingest, quality, reports, traffic
+from skytrack.config import DEFAULT_HUB_ICAO, REPORT_AS_OF
+from skytrack.plans import approx, dimensions, ingest, models, network, quality, reports, traffic
 from skytrack.session import scratch_folder
 from skytrack.sources import landed, lookup_files, store, topic
 from skytrack.streaming import ingest as stream_ingest
@@ -338,3 +338,36 @@ def stream_watermark_drops(spark: SparkSession, root: str) -> DataFrame:
     )
     query.awaitTermination()
     return watermark.read_drops(spark, path)
+
+
+# -- route network and models ----------------------------------------------
+
+def airport_components(spark: SparkSession, root: str) -> DataFrame:
+    return network.airport_components(landed.flight_days(spark, root))
+
+
+def airport_pagerank(spark: SparkSession, root: str) -> DataFrame:
+    return network.airport_pagerank(landed.flight_days(spark, root))
+
+
+def hops_from_hub(spark: SparkSession, root: str, hub: str = DEFAULT_HUB_ICAO) -> DataFrame:
+    return network.hops_from_hub(landed.flight_days(spark, root), hub)
+
+
+def duration_vs_distance_fit(spark: SparkSession, root: str) -> DataFrame:
+    return models.duration_vs_distance_fit(landed.flight_days(spark, root), landed.airport_feed(spark, root))
+
+
+def duration_prediction(spark: SparkSession, root: str) -> DataFrame:
+    return models.duration_prediction(landed.flight_days(spark, root))
+
+
+def airport_clusters(spark: SparkSession, root: str) -> DataFrame:
+    return models.airport_clusters(landed.airport_feed(spark, root))
+
+
+def report_snapshot(spark: SparkSession, root: str, as_of: int = REPORT_AS_OF) -> DataFrame:
+    return reports.report_snapshot(
+        landed.flight_days(spark, root), landed.airport_feed(spark, root), landed.airport_details(spark, root),
+        landed.airline_feed(spark, root), as_of, scratch_folder(spark, "reports"),
+    )

@@ -165,3 +165,42 @@ def longest_flight(flights: DataFrame, as_of: int) -> DataFrame:
     act = _active_flights(flights, as_of).select("flight_id", duration_s().alias("_d"))
     top = act.orderBy(F.col("_d").desc(), F.col("flight_id").asc()).limit(1)
     return top.select("flight_id", *split_duration(F.col("_d")))
+
+
+def report_snapshot(
+    flights: DataFrame, airport_feed: DataFrame, airport_details: DataFrame, airline_feed: DataFrame,
+    as_of: int, root: str,
+) -> DataFrame:
+    """Evaluate the four classic reports at ``as_of`` and write each under
+    ``root/<report>/as_of=<as_of>``, replacing only that partition on a rerun.
+
+    The two-day slice is read once and cached for the four reports. Returns
+    one row per report with the number of rows written.
+    """
+    recent = recent_days(flights, as_of).cache()
+    try:
+        produced = {
+            "ongoing_by_airline": ongoing_by_airline(recent, airline_feed, as_of),
+            "regional_by_airline": regional_by_airline(recent, airport_feed, airport_details, airline_feed, as_of),
+            "ongoing_by_duration": ongoing_by_duration(recent, as_of),
+            "continent_mean_duration": continent_mean_duration(recent, airport_feed, airport_details, as_of),
+        }
+        for name, report in produced.items():
+            (
+                report.withColumn("as_of", F.lit(as_of).cast("bigint"))
+                .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+                .partitionBy("as_of").parquet(f"{root.rstrip('/')}/{name}")
+            )
+    finally:
+        recent.unpersist()
+    spark = flights.sparkSession
+    counts = None
+    for name in produced:
+        part = (
+            spark.read.parquet(f"{root.rstrip('/')}/{name}")
+            .where(F.col("as_of") == F.lit(as_of))
+            .agg(F.count(F.lit(1)).alias("rows"))
+            .select(F.lit(name).alias("report"), F.lit(as_of).cast("bigint").alias("as_of"), "rows")
+        )
+        counts = part if counts is None else counts.unionByName(part)
+    return counts
