@@ -3,9 +3,9 @@
 * :func:`duration_vs_distance_fit` - ordinary least squares of duration in
   hours on great-circle distance, from Spark's numerically stable covariance
   and variance aggregates (one pass, merged across partitions).
-* :func:`duration_prediction` - a smoothed mean-duration model: a route's
-  mean is shrunk towards its airline's mean, which is shrunk towards the
-  overall mean, in proportion to how few flights back each.
+* :func:`duration_prediction` - a smoothed median-duration model: a
+  route's median is shrunk towards its airline's, which is shrunk towards
+  the overall median, in proportion to how few flights back each.
 * :func:`airport_clusters` - K-means regions of airports on the unit sphere
   (Spark ML), so clusters do not break at the antimeridian.
 """
@@ -22,6 +22,7 @@ from skytrack.operators import lookups
 from skytrack.operators.flights import latest_per_flight
 
 MAX_FIT_DURATION_S = 86_400
+QUANTILE_ACCURACY = 10_000
 
 
 def _located_flights(flights: DataFrame, airport_feed: DataFrame) -> DataFrame:
@@ -59,33 +60,43 @@ def _known_duration(df: DataFrame) -> F.Column:
     )
 
 
-def fit_duration_model(train: DataFrame, prior_weight: float = 5.0) -> dict[str, DataFrame]:
-    """Per-route and per-airline smoothed means from flights with known times.
+def fit_duration_model(train: DataFrame, prior_weight: float = 5.0) -> dict:
+    """Per-route, per-airline and overall median durations of flights with
+    known times, each with its number of flights.
 
-    Returns the route table (origin, dest, airline-independent mean), the
-    airline table and the overall mean as DataFrames; each is one row per
-    key, so applying the model is a pair of lookup joins.
+    Medians minimise the absolute error and resist corrupt outliers; they are
+    taken from bounded-size quantile sketches (``percentile_approx``), so a
+    route carrying a large share of all flights needs no more memory than
+    any other. Each table has one row per key, so applying the model is a
+    pair of lookup joins.
     """
     t = train.where(_known_duration(train)).select("airline_icao", "origin_icao", "dest_icao", duration_s().alias("d"))
-    overall = t.agg(F.avg("d").alias("overall_s"), F.count(F.lit(1)).alias("n_overall"))
-    airline = t.groupBy("airline_icao").agg(F.sum("d").alias("a_sum"), F.count(F.lit(1)).alias("a_n"))
-    route = t.groupBy("origin_icao", "dest_icao").agg(F.sum("d").alias("r_sum"), F.count(F.lit(1)).alias("r_n"))
+
+    def med(col: str) -> F.Column:
+        return F.percentile_approx(col, 0.5, QUANTILE_ACCURACY).cast("double")
+
+    overall = t.agg(med("d").alias("overall_s"), F.count(F.lit(1)).alias("n_overall"))
+    airline = t.groupBy("airline_icao").agg(med("d").alias("a_med"), F.count(F.lit(1)).alias("a_n"))
+    route = t.groupBy("origin_icao", "dest_icao").agg(med("d").alias("r_med"), F.count(F.lit(1)).alias("r_n"))
     return {"overall": overall, "airline": airline, "route": route, "prior_weight": prior_weight}
 
 
 def predict_durations(flights: DataFrame, model: dict) -> DataFrame:
-    """Predicted duration for every flight (its latest stored record)."""
+    """Predicted duration for every flight (its latest stored record): the
+    route median shrunk towards the airline median, itself shrunk towards
+    the overall median, each weighted by its number of flights."""
     m = float(model["prior_weight"])
     overall = model["overall"].first()
     mean_all = float(overall["overall_s"]) if overall and overall["overall_s"] is not None else None
     latest = latest_per_flight(flights)
     joined = latest.join(model["airline"], "airline_icao", "left").join(model["route"], ["origin_icao", "dest_icao"], "left")
-    airline_mean = (F.coalesce(F.col("a_sum"), F.lit(0.0)) + F.lit(m) * F.lit(mean_all)) / (
-        F.coalesce(F.col("a_n"), F.lit(0)) + F.lit(m)
-    )
-    prediction = (F.coalesce(F.col("r_sum"), F.lit(0.0)) + F.lit(m) * airline_mean) / (
-        F.coalesce(F.col("r_n"), F.lit(0)) + F.lit(m)
-    )
+
+    def shrink(value: str, count: str, prior: F.Column) -> F.Column:
+        n = F.coalesce(F.col(count), F.lit(0))
+        return (F.coalesce(F.col(value), F.lit(0.0)) * n + F.lit(m) * prior) / (n + F.lit(m))
+
+    airline_pred = shrink("a_med", "a_n", F.lit(mean_all))
+    prediction = shrink("r_med", "r_n", airline_pred)
     basis = F.when(F.col("r_n").isNotNull(), F.lit("route")).when(F.col("a_n").isNotNull(), F.lit("airline")).otherwise(
         F.lit("overall")
     )
