@@ -30,7 +30,9 @@ def listed_documents(flight_list: DataFrame, flight_details: DataFrame) -> DataF
     Flights without a document are dropped.
     """
     listed = flight_list.select("poll_id", "seq", "flight_id").dropDuplicates(["poll_id", "seq"])
-    docs = flight_details.dropDuplicates(["poll_id", "seq"])
+    docs = flight_details.select("poll_id", "seq", "fetched_at", "airline", "airport", "time").dropDuplicates(
+        ["poll_id", "seq"]
+    )
     return listed.join(docs, ["poll_id", "seq"], "inner")
 
 

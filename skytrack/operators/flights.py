@@ -28,21 +28,21 @@ def recent_days(flights: DataFrame, as_of: int, days: int = 2) -> DataFrame:
     return flights.where(by_date & parts)
 
 
-def day_window(flights: DataFrame, as_of: int, days: int = 2) -> DataFrame:
+def day_window(flights: DataFrame, as_of: int, days: int = 2, columns: list[str] | None = None) -> DataFrame:
     """The reports' input: the latest record per (ingest_date, flight_id),
     restricted to the recent days. A flight stored on both days keeps a row
-    for each."""
-    return latest_by(recent_days(flights, as_of, days), ["ingest_date", "flight_id"])
+    for each. ``columns`` names the fields the caller needs."""
+    return latest_by(recent_days(flights, as_of, days), ["ingest_date", "flight_id"], columns=columns)
 
 
-def latest_in_window(flights: DataFrame, as_of: int, days: int = 2) -> DataFrame:
+def latest_in_window(flights: DataFrame, as_of: int, days: int = 2, columns: list[str] | None = None) -> DataFrame:
     """Each flight's single latest record among the recent days."""
-    return latest_by(recent_days(flights, as_of, days), ["flight_id"])
+    return latest_by(recent_days(flights, as_of, days), ["flight_id"], columns=columns)
 
 
-def latest_per_flight(flights: DataFrame) -> DataFrame:
+def latest_per_flight(flights: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """Each flight's single latest record over the whole store."""
-    return latest_by(flights, ["flight_id"])
+    return latest_by(flights, ["flight_id"], columns=columns)
 
 
 def ongoing(as_of: int) -> Column:

@@ -36,7 +36,7 @@ def approx_duration_quantiles_by_continent(
     flights: DataFrame, airport_feed: DataFrame, airport_details: DataFrame
 ) -> DataFrame:
     """Median, 90th and 99th percentile duration per origin continent."""
-    kept = latest_per_flight(flights).where(valid_times()).select("origin_icao", duration_s().alias("d"))
+    kept = latest_per_flight(flights, ["origin_icao", "departure_s", "arrival_s"]).where(valid_times()).select("origin_icao", duration_s().alias("d"))
     cs = lookups.icao_continent_set(lookups.airport_dimension(airport_feed, airport_details))
     rows = kept.join(cs.withColumnRenamed("icao", "origin_icao"), "origin_icao", "left")
     q = F.percentile_approx("d", [0.5, 0.9, 0.99], QUANTILE_ACCURACY)
@@ -50,7 +50,7 @@ def approx_duration_quantiles_by_continent(
 
 def route_message_counts(messages: DataFrame) -> DataFrame:
     """(origin_icao, dest_icao, message_count) over accepted messages with a route."""
-    parsed = msg.with_parsed_message(distinct_messages(messages))
+    parsed = msg.with_parsed_message(distinct_messages(messages.select("partition", "offset", "value")))
     routed = parsed.where(msg.rejection_reason().isNull()).select(
         F.col("_wire.aeroport_origin_icao").alias("origin_icao"),
         F.col("_wire.aeroport_destination_icao").alias("dest_icao"),

@@ -23,13 +23,15 @@ from skytrack.operators.flights import latest_per_flight
 
 MAX_FIT_DURATION_S = 86_400
 QUANTILE_ACCURACY = 10_000
+PREDICTION_COLUMNS = ["airline_icao", "origin_icao", "dest_icao", "departure_s", "arrival_s"]
 
 
 def _located_flights(flights: DataFrame, airport_feed: DataFrame) -> DataFrame:
     coords = lookups.icao_coordinates(airport_feed)
     o = coords.select(F.col("icao").alias("origin_icao"), F.col("latitude").alias("lat1"), F.col("longitude").alias("lon1"))
     d = coords.select(F.col("icao").alias("dest_icao"), F.col("latitude").alias("lat2"), F.col("longitude").alias("lon2"))
-    return latest_per_flight(flights).join(o, "origin_icao").join(d, "dest_icao")
+    latest = latest_per_flight(flights, ["origin_icao", "dest_icao", "departure_s", "arrival_s"])
+    return latest.join(o, "origin_icao").join(d, "dest_icao")
 
 
 def duration_vs_distance_fit(flights: DataFrame, airport_feed: DataFrame) -> DataFrame:
@@ -88,7 +90,7 @@ def predict_durations(flights: DataFrame, model: dict) -> DataFrame:
     m = float(model["prior_weight"])
     overall = model["overall"].first()
     mean_all = float(overall["overall_s"]) if overall and overall["overall_s"] is not None else None
-    latest = latest_per_flight(flights)
+    latest = latest_per_flight(flights, PREDICTION_COLUMNS)
     joined = latest.join(model["airline"], "airline_icao", "left").join(model["route"], ["origin_icao", "dest_icao"], "left")
 
     def shrink(value: str, count: str, prior: F.Column) -> F.Column:
@@ -111,7 +113,7 @@ def predict_durations(flights: DataFrame, model: dict) -> DataFrame:
 
 def duration_prediction(flights: DataFrame) -> DataFrame:
     """Train on every flight with known times and predict every flight."""
-    latest = latest_per_flight(flights)
+    latest = latest_per_flight(flights, PREDICTION_COLUMNS)
     return predict_durations(flights, fit_duration_model(latest))
 
 

@@ -13,7 +13,7 @@ from skytrack.plans.ingest import distinct_messages
 
 def unknown_airline_codes(flights: DataFrame, airline_feed: DataFrame) -> DataFrame:
     """Designators of stored records that the airline list does not know."""
-    records = flights.dropDuplicates(["seq"])
+    records = flights.select("seq", "airline_icao", "flight_id").dropDuplicates(["seq"])
     known = airline_feed.where(F.col("icao").isNotNull()).select(F.col("icao").alias("airline_icao")).distinct()
     return (
         records.join(known, "airline_icao", "left_anti")
@@ -24,7 +24,7 @@ def unknown_airline_codes(flights: DataFrame, airline_feed: DataFrame) -> DataFr
 
 def unknown_airport_codes(flights: DataFrame, airport_feed: DataFrame) -> DataFrame:
     """ICAO codes of stored records unknown to the airport list, by role."""
-    records = flights.dropDuplicates(["seq"])
+    records = flights.select("seq", "flight_id", "origin_icao", "dest_icao").dropDuplicates(["seq"])
     uses = records.select(
         "flight_id",
         F.explode(
@@ -49,7 +49,7 @@ def unknown_airport_codes(flights: DataFrame, airport_feed: DataFrame) -> DataFr
 
 def resent_messages(messages: DataFrame) -> DataFrame:
     """Per flight key, messages that repeat an earlier message's exact value."""
-    m = distinct_messages(messages).where(
+    m = distinct_messages(messages.select("partition", "offset", "key", "value")).where(
         F.col("key").isNotNull() & F.col("value").isNotNull() & (F.octet_length("value") > 0)
     )
     return (
@@ -66,7 +66,9 @@ def resent_messages(messages: DataFrame) -> DataFrame:
 def late_messages(messages: DataFrame, threshold_s: float = 3600.0) -> DataFrame:
     """Messages created more than ``threshold_s`` before the newest earlier
     message of their partition (by offset)."""
-    m = distinct_messages(messages).select("partition", "offset", F.unix_micros("timestamp").alias("_us"), "timestamp")
+    m = distinct_messages(messages.select("partition", "offset", "timestamp")).select(
+        "partition", "offset", F.unix_micros("timestamp").alias("_us"), "timestamp"
+    )
     with_prev = max_before(m, "partition", "offset", "_us", "_prev_us")
     lateness = (F.col("_prev_us") - F.col("_us")) / F.lit(1e6)
     return with_prev.select(
@@ -76,20 +78,20 @@ def late_messages(messages: DataFrame, threshold_s: float = 3600.0) -> DataFrame
 
 def listed_without_details(flight_list: DataFrame, flight_details: DataFrame) -> DataFrame:
     """Listed flights for which no detail document was landed."""
-    listed = flight_list.dropDuplicates(["poll_id", "seq"]).select("poll_id", "seq", "flight_id", "listed_at")
+    listed = flight_list.select("poll_id", "seq", "flight_id", "listed_at").dropDuplicates(["poll_id", "seq"])
     return listed.join(flight_details.select("poll_id", "seq"), ["poll_id", "seq"], "left_anti")
 
 
 def poll_coverage(flight_list: DataFrame, flight_details: DataFrame) -> DataFrame:
     """Per poll: listed flights, those with a document, and those complete
     enough to publish."""
-    listed = flight_list.dropDuplicates(["poll_id", "seq"]).select("poll_id", "seq", "listed_at")
-    docs = flight_details.dropDuplicates(["poll_id", "seq"]).select(
+    listed = flight_list.select("poll_id", "seq", "listed_at").dropDuplicates(["poll_id", "seq"])
+    docs = flight_details.select(
         "poll_id", "seq", F.lit(True).alias("_doc"),
         msg.complete(
             F.col("airline.code.icao"), F.col("airport.origin.code.iata"), F.col("airport.destination.code.iata")
         ).alias("_complete"),
-    )
+    ).dropDuplicates(["poll_id", "seq"])
     joined = listed.join(docs, ["poll_id", "seq"], "left")
     return joined.groupBy("poll_id").agg(
         F.count(F.lit(1)).alias("listed"),
@@ -104,7 +106,7 @@ def store_reconciliation(messages: DataFrame, flights: DataFrame) -> DataFrame:
     """Per UTC day: flights published on the topic, flights stored, and those
     only on one side. Computed by grouping a union of both sides, so no
     outer join is needed."""
-    parsed = msg.with_parsed_message(distinct_messages(messages))
+    parsed = msg.with_parsed_message(distinct_messages(messages.select("partition", "offset", "timestamp", "value")))
     published = parsed.where(msg.rejection_reason().isNull()).select(
         F.to_date(F.timestamp_seconds(epoch_seconds(F.col("timestamp")))).alias("day"),
         F.col("_wire.id_flight").alias("flight_id"), F.lit(1).alias("p"), F.lit(0).alias("s"),

@@ -29,6 +29,7 @@ from skytrack.operators.flights import active, day_window, latest_in_window, ong
 from skytrack.operators.ranking import leader_per_group, sort_desc
 
 COUNT_COLUMNS = ["airline_name", "airline_icao", "flight_count"]
+ONGOING_COLUMNS = ["live", "utc_offset_s", "arrival_s"]
 DURATION_COLUMNS = ["flight_id", "duration_hours", "duration_minutes", "duration_seconds"]
 
 
@@ -47,7 +48,7 @@ def _name_counts(counts: DataFrame, airline_feed: DataFrame) -> DataFrame:
 
 def ongoing_by_airline(flights: DataFrame, airline_feed: DataFrame, as_of: int) -> DataFrame:
     """Airlines ranked by their ongoing rows in the two-day window."""
-    window = day_window(flights, as_of)
+    window = day_window(flights, as_of, columns=["airline_icao", *ONGOING_COLUMNS])
     counts = (
         window.where(ongoing(as_of))
         .groupBy("airline_icao")
@@ -67,7 +68,9 @@ def regional_by_airline(
     is counted by airline and the destination side in total, and the join of
     the two counts multiplies them.
     """
-    window = day_window(flights, as_of).select("flight_id", "airline_icao", "origin_icao", "dest_icao")
+    window = day_window(flights, as_of, columns=["airline_icao", "origin_icao", "dest_icao"]).select(
+        "flight_id", "airline_icao", "origin_icao", "dest_icao"
+    )
     continents = lookups.icao_continents(lookups.airport_dimension(airport_feed, airport_details))
     continents = continents.where(F.col("continent").isNotNull())
     origin_side = (
@@ -90,7 +93,7 @@ def regional_by_airline(
 
 def ongoing_by_duration(flights: DataFrame, as_of: int) -> DataFrame:
     """Every ongoing row of the window with its duration split, longest first."""
-    window = day_window(flights, as_of).where(ongoing(as_of))
+    window = day_window(flights, as_of, columns=[*ONGOING_COLUMNS, "departure_s"]).where(ongoing(as_of))
     d = duration_s()
     return (
         window.select("flight_id", d.alias("_d"))
@@ -108,7 +111,7 @@ def continent_mean_duration(
     continent of its origin and of its destination (null when a code has
     none); identical triples count once.
     """
-    window = day_window(flights, as_of)
+    window = day_window(flights, as_of, columns=["origin_icao", "dest_icao", "departure_s", "arrival_s"])
     endpoints = window.select(
         "flight_id",
         duration_s().alias("d"),
@@ -124,13 +127,13 @@ def continent_mean_duration(
     return sort_desc(means, "mean_duration_hours", ["continent"])
 
 
-def _active_flights(flights: DataFrame, as_of: int) -> DataFrame:
-    return latest_in_window(flights, as_of).where(active(as_of))
+def _active_flights(flights: DataFrame, as_of: int, columns: list[str]) -> DataFrame:
+    return latest_in_window(flights, as_of, columns=[*columns, "departure_s", "arrival_s"]).where(active(as_of))
 
 
 def busiest_airline(flights: DataFrame, airline_feed: DataFrame, as_of: int) -> DataFrame:
     """The one airline with the most flights active at ``as_of``."""
-    counts = _active_flights(flights, as_of).groupBy("airline_icao").agg(F.count(F.lit(1)).alias("flight_count"))
+    counts = _active_flights(flights, as_of, ["airline_icao"]).groupBy("airline_icao").agg(F.count(F.lit(1)).alias("flight_count"))
     top = sort_desc(counts, "flight_count", ["airline_icao"]).limit(1)
     names = lookups.airline_smallest_name(airline_feed)
     return top.join(names, "airline_icao", "left").select(*COUNT_COLUMNS)
@@ -141,7 +144,9 @@ def regional_leaders(
 ) -> DataFrame:
     """Per continent, the airline with the most active flights whose origin
     and destination both lie in it."""
-    act = _active_flights(flights, as_of).select("flight_id", "airline_icao", "origin_icao", "dest_icao")
+    act = _active_flights(flights, as_of, ["airline_icao", "origin_icao", "dest_icao"]).select(
+        "flight_id", "airline_icao", "origin_icao", "dest_icao"
+    )
     cset = lookups.icao_continent_set(lookups.airport_dimension(airport_feed, airport_details)).where(
         F.col("continent").isNotNull()
     )
@@ -162,7 +167,7 @@ def regional_leaders(
 
 def longest_flight(flights: DataFrame, as_of: int) -> DataFrame:
     """The one active flight with the longest duration, split into parts."""
-    act = _active_flights(flights, as_of).select("flight_id", duration_s().alias("_d"))
+    act = _active_flights(flights, as_of, []).select("flight_id", duration_s().alias("_d"))
     top = act.orderBy(F.col("_d").desc(), F.col("flight_id").asc()).limit(1)
     return top.select("flight_id", *split_duration(F.col("_d")))
 

@@ -20,15 +20,16 @@ from skytrack.operators import lookups
 from skytrack.operators.flights import latest_per_flight, valid_times
 
 
-def _distinct_records(flights: DataFrame) -> DataFrame:
-    """Stored rows with exact repeats removed; rows with equal seq are copies."""
-    return flights.dropDuplicates(["seq"])
+def _distinct_records(flights: DataFrame, columns: list[str]) -> DataFrame:
+    """The given columns of stored rows, exact repeats removed (rows with
+    equal seq are copies, so de-duplicating on seq is exact)."""
+    return flights.select("seq", *columns).dropDuplicates(["seq"])
 
 
 def daily_flights_by_airline(flights: DataFrame) -> DataFrame:
     """Distinct flights and distinct records per (ingest_date, airline_icao)."""
     return (
-        _distinct_records(flights)
+        _distinct_records(flights, ["ingest_date", "airline_icao", "flight_id"])
         .groupBy("ingest_date", "airline_icao")
         .agg(F.count_distinct("flight_id").alias("flight_count"), F.count(F.lit(1)).alias("record_count"))
     )
@@ -40,7 +41,7 @@ def airport_traffic(flights: DataFrame) -> DataFrame:
     Departures and arrivals are unioned as (airport, day, 1, 0) and
     (airport, day, 0, 1) rows and summed, which needs no outer join.
     """
-    kept = latest_per_flight(flights).where(valid_times())
+    kept = latest_per_flight(flights, ["origin_icao", "dest_icao", "departure_s", "arrival_s"]).where(valid_times())
     deps = kept.where(F.col("origin_icao").isNotNull()).select(
         F.col("origin_icao").alias("airport_icao"), utc_date(F.col("departure_s")).alias("day"),
         F.lit(1).alias("d"), F.lit(0).alias("a"),
@@ -58,7 +59,9 @@ def airport_traffic(flights: DataFrame) -> DataFrame:
 
 def route_counts(flights: DataFrame) -> DataFrame:
     """Flights and mean duration (valid times only) per (origin, destination)."""
-    latest = latest_per_flight(flights).where(F.col("origin_icao").isNotNull() & F.col("dest_icao").isNotNull())
+    latest = latest_per_flight(flights, ["origin_icao", "dest_icao", "departure_s", "arrival_s"]).where(
+        F.col("origin_icao").isNotNull() & F.col("dest_icao").isNotNull()
+    )
     hours = F.when(valid_times(), seconds_to_hours(duration_s()))
     return latest.groupBy("origin_icao", "dest_icao").agg(
         F.count(F.lit(1)).alias("flight_count"), F.avg(hours).alias("mean_duration_hours")
@@ -72,7 +75,7 @@ def _continent_sets(airport_feed: DataFrame, airport_details: DataFrame) -> Data
 def continent_flow_matrix(flights: DataFrame, airport_feed: DataFrame, airport_details: DataFrame) -> DataFrame:
     """Distinct flights per (origin continent, destination continent); a code
     without a continent, or a null code, is the null continent."""
-    latest = latest_per_flight(flights).select("flight_id", "origin_icao", "dest_icao")
+    latest = latest_per_flight(flights, ["origin_icao", "dest_icao"]).select("flight_id", "origin_icao", "dest_icao")
     cs = _continent_sets(airport_feed, airport_details)
     origin = cs.select(F.col("icao").alias("origin_icao"), F.col("continent").alias("origin_continent"))
     dest = cs.select(F.col("icao").alias("dest_icao"), F.col("continent").alias("dest_continent"))
@@ -83,7 +86,9 @@ def continent_flow_matrix(flights: DataFrame, airport_feed: DataFrame, airport_d
 
 def airline_duration_stats(flights: DataFrame) -> DataFrame:
     """Per airline: flights with valid times, shortest, longest and mean duration."""
-    kept = latest_per_flight(flights).where(valid_times()).withColumn("_d", duration_s())
+    kept = latest_per_flight(flights, ["airline_icao", "departure_s", "arrival_s"]).where(valid_times()).withColumn(
+        "_d", duration_s()
+    )
     return kept.groupBy("airline_icao").agg(
         F.count(F.lit(1)).alias("flight_count"),
         F.min("_d").alias("min_duration_s"),
@@ -95,7 +100,7 @@ def airline_duration_stats(flights: DataFrame) -> DataFrame:
 def longest_route_distance(flights: DataFrame, airport_feed: DataFrame, k: int = 20) -> DataFrame:
     """The ``k`` flown routes with the longest great-circle distance."""
     routes = (
-        latest_per_flight(flights)
+        latest_per_flight(flights, ["origin_icao", "dest_icao"])
         .where(F.col("origin_icao").isNotNull() & F.col("dest_icao").isNotNull())
         .groupBy("origin_icao", "dest_icao")
         .agg(F.count(F.lit(1)).alias("flight_count"))
@@ -123,7 +128,7 @@ def hourly_active_flights(
     the grid fold into its first hour; events after it cannot matter.
     """
     end_s = start_s + hours * 3600
-    kept = latest_per_flight(flights).where(valid_times())
+    kept = latest_per_flight(flights, ["departure_s", "arrival_s"]).where(valid_times())
 
     def hour_up(c: F.Column) -> F.Column:
         return F.greatest(F.ceil(c / F.lit(3600)) * 3600, F.lit(start_s)).cast("bigint")
@@ -159,7 +164,7 @@ def airline_rank_by_day(flights: DataFrame) -> DataFrame:
 
 def airline_continent_rollup(flights: DataFrame, airport_feed: DataFrame, airport_details: DataFrame) -> DataFrame:
     """Distinct flights per (origin continent, airline), per continent and in total."""
-    latest = latest_per_flight(flights).select("flight_id", "airline_icao", "origin_icao")
+    latest = latest_per_flight(flights, ["airline_icao", "origin_icao"]).select("flight_id", "airline_icao", "origin_icao")
     cs = _continent_sets(airport_feed, airport_details).select(F.col("icao").alias("origin_icao"), "continent")
     rows = latest.join(cs, "origin_icao", "left")
     level = (
@@ -180,7 +185,7 @@ def flight_duration_anomalies(flights: DataFrame, min_flights: int = 5, toleranc
     the flights, not a window, so a busy route is not sorted in one task.
     """
     kept = (
-        latest_per_flight(flights)
+        latest_per_flight(flights, ["origin_icao", "dest_icao", "departure_s", "arrival_s"])
         .where(F.col("origin_icao").isNotNull() & F.col("dest_icao").isNotNull() & valid_times())
         .select("flight_id", "origin_icao", "dest_icao", duration_s().alias("duration_s"))
     )
@@ -197,7 +202,9 @@ def flight_duration_anomalies(flights: DataFrame, min_flights: int = 5, toleranc
 def flight_listing_spans(flight_list: DataFrame) -> DataFrame:
     """Per listed flight: polls, first and last listing, distinct callsigns and
     its most listed airline (ties to the smallest)."""
-    listed = flight_list.dropDuplicates(["seq"])
+    listed = flight_list.select("seq", "flight_id", "poll_id", "listed_at", "callsign", "airline_icao").dropDuplicates(
+        ["seq"]
+    )
     return listed.groupBy("flight_id").agg(
         F.count_distinct("poll_id").alias("polls"),
         F.min("listed_at").alias("first_listed_at"),
@@ -210,7 +217,7 @@ def flight_listing_spans(flight_list: DataFrame) -> DataFrame:
 def flights_on_several_days(flights: DataFrame) -> DataFrame:
     """Flights stored under more than one ingest day."""
     return (
-        _distinct_records(flights)
+        _distinct_records(flights, ["flight_id", "ingest_date"])
         .groupBy("flight_id")
         .agg(
             F.count_distinct("ingest_date").alias("day_count"),
