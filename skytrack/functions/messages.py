@@ -73,13 +73,20 @@ def complete(*cols: Column) -> Column:
 
 
 def with_parsed_message(messages: DataFrame) -> DataFrame:
-    """Add ``_text`` (decoded value), ``_wire`` (parsed struct) and ``_is_object``."""
+    """Add ``_text`` (decoded value), ``_wire`` (parsed struct) and ``_is_object``.
+
+    The parse runs exactly once per message. It is produced through a
+    generator (``inline`` of a one-element array built by ``transform``), so
+    later filters and projections read the parsed struct instead of having
+    the optimizer substitute - and re-run - the JSON parse into each
+    reference.
+    """
     text = decode_text(F.col("value"))
-    return (
-        messages.withColumn("_text", text)
-        .withColumn("_wire", parse_wire(F.col("_text")))
-        .withColumn("_is_object", is_json_object(F.col("_text"), F.col("_wire")))
+    parsed = F.transform(
+        F.array(parse_wire(text)),
+        lambda wire: F.struct(wire.alias("_wire"), is_json_object(text, wire).alias("_is_object")),
     )
+    return messages.select("*", text.alias("_text"), F.inline(parsed))
 
 
 def canonical_fields(wire: str = "_wire", is_object: str = "_is_object") -> list[Column]:
