@@ -47,17 +47,18 @@ def checkpoint_root(spark: SparkSession) -> str:
     """Return the shared checkpoint folder of the cluster.
 
     The folder comes from ``spark.checkpoint.dir`` (or a directory already
-    set on the context). When neither is set - a local run or a test - a new
-    private folder is created and registered, which is only meaningful when
-    every executor shares this machine's disk.
+    set on the context) and must be shared storage on a cluster. Only when
+    neither is set and the master is local - a single machine, as in tests -
+    is a new private folder created and registered.
     """
-    configured = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
-    if not configured:
-        configured = spark.conf.get("spark.checkpoint.dir", None)
-    current = spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    current = sc.getCheckpointDir()
     if current:
         return current
+    configured = sc.getConf().get("spark.checkpoint.dir", None) or spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
+        if not sc.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder on storage shared by all executors")
         configured = tempfile.mkdtemp(prefix="skytrack-checkpoint-")
         log.warning("spark.checkpoint.dir is unset; using local folder %s", configured)
     spark.sparkContext.setCheckpointDir(configured)
