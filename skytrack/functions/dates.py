@@ -1,4 +1,8 @@
-"""Dates and date parts derived from epoch seconds (session time zone UTC)."""
+"""Dates, hours and date parts derived from epoch seconds.
+
+Every expression here is plain epoch arithmetic, so results are UTC whatever
+the session time zone is.
+"""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -11,7 +15,13 @@ def epoch_seconds(ts: Column) -> Column:
 
 
 def utc_date(epoch_s: Column) -> Column:
-    return F.to_date(F.timestamp_seconds(epoch_s))
+    """UTC calendar date of epoch seconds."""
+    return F.date_from_unix_date(F.floor(epoch_s / F.lit(86400)).cast("int"))
+
+
+def utc_hour_start(ts: Column) -> Column:
+    """The timestamp truncated to its UTC hour."""
+    return F.timestamp_seconds(F.floor(F.unix_seconds(ts) / F.lit(3600)) * 3600)
 
 
 def date_parts(date: Column) -> list[Column]:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skytrack.functions import messages as msg
-from skytrack.functions.dates import epoch_seconds
+from skytrack.functions.dates import epoch_seconds, utc_date
 from skytrack.operators.scan import max_before
 from skytrack.plans.ingest import distinct_messages
 
@@ -108,7 +108,7 @@ def store_reconciliation(messages: DataFrame, flights: DataFrame) -> DataFrame:
     outer join is needed."""
     parsed = msg.with_parsed_message(distinct_messages(messages.select("partition", "offset", "timestamp", "value")))
     published = parsed.where(msg.rejection_reason().isNull()).select(
-        F.to_date(F.timestamp_seconds(epoch_seconds(F.col("timestamp")))).alias("day"),
+        utc_date(epoch_seconds(F.col("timestamp"))).alias("day"),
         F.col("_wire.id_flight").alias("flight_id"), F.lit(1).alias("p"), F.lit(0).alias("s"),
     )
     stored = flights.select(F.col("ingest_date").alias("day"), "flight_id", F.lit(0).alias("p"), F.lit(1).alias("s"))
