@@ -371,3 +371,13 @@ def report_snapshot(spark: SparkSession, root: str, as_of: int = REPORT_AS_OF) -
         landed.flight_days(spark, root), landed.airport_feed(spark, root), landed.airport_details(spark, root),
         landed.airline_feed(spark, root), as_of, scratch_folder(spark, "reports"),
     )
+
+
+# -- feed operations -------------------------------------------------------
+
+def fetch_latency_by_poll(spark: SparkSession, root: str) -> DataFrame:
+    return quality.fetch_latency_by_poll(landed.flight_list(spark, root), landed.flight_details(spark, root))
+
+
+def arrival_delay_by_airline(spark: SparkSession, root: str) -> DataFrame:
+    return traffic.arrival_delay_by_airline(landed.flight_list(spark, root), landed.flight_details(spark, root))

@@ -121,3 +121,21 @@ def store_reconciliation(messages: DataFrame, flights: DataFrame) -> DataFrame:
         F.count(F.when((F.col("p") == 1) & (F.col("s") == 0), 1)).alias("missing"),
         F.count(F.when((F.col("p") == 0) & (F.col("s") == 1), 1)).alias("unexpected"),
     )
+
+
+def fetch_latency_by_poll(flight_list: DataFrame, flight_details: DataFrame) -> DataFrame:
+    """Per poll: documents fetched, and the mean and largest delay in seconds
+    between listing a flight and fetching its document."""
+    listed = flight_list.select("poll_id", "seq", "listed_at").dropDuplicates(["poll_id", "seq"])
+    docs = flight_details.select("poll_id", "seq", "fetched_at").dropDuplicates(["poll_id", "seq"])
+    delay_us = F.unix_micros("fetched_at") - F.unix_micros("listed_at")
+    return (
+        listed.join(docs, ["poll_id", "seq"])
+        .groupBy("poll_id")
+        .agg(
+            F.count(F.lit(1)).alias("documents"),
+            (F.avg(delay_us) / F.lit(1e6)).alias("mean_latency_s"),
+            (F.max(delay_us) / F.lit(1e6)).alias("max_latency_s"),
+        )
+    )
+

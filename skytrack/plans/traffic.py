@@ -227,3 +227,32 @@ def flights_on_several_days(flights: DataFrame) -> DataFrame:
         )
         .where(F.col("day_count") > 1)
     )
+
+
+LATE_AFTER_S = 900
+
+
+def arrival_delay_by_airline(flight_list: DataFrame, flight_details: DataFrame) -> DataFrame:
+    """Per airline, how real arrival times compare with the estimates in the
+    flight's latest detail document: flights with both times set and
+    non-zero, mean delay in seconds (real minus estimated), and the share
+    arriving more than 15 minutes late."""
+    from skytrack.operators.documents import listed_documents
+    from skytrack.operators.latest import latest_by
+
+    docs = listed_documents(flight_list, flight_details).select(
+        "seq", "flight_id",
+        F.col("airline.code.icao").alias("airline_icao"),
+        F.col("time.real.arrival").alias("real_s"),
+        F.col("time.estimated.arrival").alias("estimated_s"),
+    )
+    latest = latest_by(docs, ["flight_id"])
+    known = latest.where(
+        F.col("real_s").isNotNull() & F.col("estimated_s").isNotNull()
+        & (F.col("real_s") != 0) & (F.col("estimated_s") != 0)
+    ).withColumn("delay", F.col("real_s") - F.col("estimated_s"))
+    return known.groupBy("airline_icao").agg(
+        F.count(F.lit(1)).alias("flights"),
+        F.avg("delay").alias("mean_delay_s"),
+        (F.count(F.when(F.col("delay") > LATE_AFTER_S, 1)) / F.count(F.lit(1))).alias("late_share"),
+    )

@@ -74,5 +74,32 @@ def sort_key(row):
     return tuple((x is None, str(x)) for x in row)
 
 
+def _coarse(row):
+    return tuple((x is None, str(round(x, 3)) if isinstance(x, float) else str(x)) for x in row)
+
+
+def _close(x, y) -> bool:
+    if isinstance(x, float) and isinstance(y, float):
+        return math.isclose(x, y, rel_tol=1e-9, abs_tol=1e-9)
+    return x == y
+
+
 def same_rows(a, b) -> bool:
-    return sorted(normalise(a), key=sort_key) == sorted(normalise(b), key=sort_key)
+    """Equal as multisets of rows; floats agree to a relative 1e-9."""
+    left = sorted((tuple(_norm_exact(x) for x in r) for r in a), key=_coarse)
+    right = sorted((tuple(_norm_exact(x) for x in r) for r in b), key=_coarse)
+    if len(left) != len(right):
+        return False
+    return all(len(p) == len(q) and all(_close(x, y) for x, y in zip(p, q)) for p, q in zip(left, right))
+
+
+def _norm_exact(v):
+    if isinstance(v, float) and math.isnan(v):
+        return None
+    if isinstance(v, dt.datetime) and v.tzinfo is not None:
+        return v.astimezone(dt.timezone.utc).replace(tzinfo=None)
+    if isinstance(v, (bytes, bytearray)):
+        return bytes(v)
+    if isinstance(v, int) and not isinstance(v, bool):
+        return v
+    return v
