@@ -21,18 +21,20 @@ RECORD_OUT = [
 ]
 
 
-def listed_documents(flight_list: DataFrame, flight_details: DataFrame) -> DataFrame:
+def listed_documents(flight_list: DataFrame, flight_details: DataFrame, fields: list[Column] | None = None) -> DataFrame:
     """Each listed flight with its detail document, matched on (poll_id, seq).
 
-    Repeated landings are dropped first; rows with equal ``seq`` are copies,
-    so de-duplicating on (poll_id, seq) is exact and leaves both sides
-    partitioned on the join key, so the join adds no shuffle of its own.
-    Flights without a document are dropped.
+    ``fields`` are the document columns to keep (default: the raw structs
+    the extraction reads). They are projected before repeated landings are
+    dropped, so only the leaf fields used are read from Parquet. Rows with
+    equal ``seq`` are copies, so de-duplicating on (poll_id, seq) is exact
+    and leaves both sides partitioned on the join key. Flights without a
+    document are dropped.
     """
+    if fields is None:
+        fields = [F.col(c) for c in ("fetched_at", "airline", "airport", "time")]
     listed = flight_list.select("poll_id", "seq", "flight_id").dropDuplicates(["poll_id", "seq"])
-    docs = flight_details.select("poll_id", "seq", "fetched_at", "airline", "airport", "time").dropDuplicates(
-        ["poll_id", "seq"]
-    )
+    docs = flight_details.select("poll_id", "seq", *fields).dropDuplicates(["poll_id", "seq"])
     return listed.join(docs, ["poll_id", "seq"], "inner")
 
 
@@ -77,13 +79,19 @@ def _live(fetched_s: Column) -> Column:
     return fetched_s + F.col("utc_offset_s") < F.col("arrival_s")
 
 
-def extract_records(documents: DataFrame) -> DataFrame:
-    """Flat records, one per document, before the completeness check."""
-    fields = []
+def record_fields() -> list[Column]:
+    """The flat record fields of a detail document, and its fetch time."""
+    fields = [epoch_seconds(F.col("fetched_at")).alias("_fetched_s")]
     for name, (present, members) in group_columns().items():
         for col_name, value in members:
             fields.append((F.when(present, value) if name == "times" else value).alias(col_name))
-    flat = documents.select("poll_id", "seq", "flight_id", epoch_seconds(F.col("fetched_at")).alias("_fetched_s"), *fields)
+    return fields
+
+
+def extract_records(flight_list: DataFrame, flight_details: DataFrame) -> DataFrame:
+    """Flat records, one per listed flight with a document, before the
+    completeness check."""
+    flat = listed_documents(flight_list, flight_details, record_fields())
     return flat.withColumn("live", _live(F.col("_fetched_s"))).select(*RECORD_OUT, "_fetched_s")
 
 
@@ -92,7 +100,7 @@ def keep_complete(records: DataFrame) -> DataFrame:
     return records.where(complete(F.col("flight_id"), F.col("airline_icao"), F.col("origin_iata"), F.col("dest_iata")))
 
 
-def carry_forward(documents: DataFrame) -> DataFrame:
+def carry_forward(flight_list: DataFrame, flight_details: DataFrame) -> DataFrame:
     """Records where an absent field group takes the values of the latest
     earlier document of the same poll that had it (seq order).
 
@@ -101,11 +109,14 @@ def carry_forward(documents: DataFrame) -> DataFrame:
     poll with very many documents is not processed by a single task.
     """
     groups = group_columns()
-    packed = documents.select(
-        "poll_id", "seq", "flight_id", epoch_seconds(F.col("fetched_at")).alias("_fetched_s"),
-        *[
-            F.when(present, F.struct(*[v.alias(n) for n, v in members])).alias(f"_g_{name}")
-            for name, (present, members) in groups.items()
+    packed = listed_documents(
+        flight_list, flight_details,
+        [
+            epoch_seconds(F.col("fetched_at")).alias("_fetched_s"),
+            *[
+                F.when(present, F.struct(*[v.alias(n) for n, v in members])).alias(f"_g_{name}")
+                for name, (present, members) in groups.items()
+            ],
         ],
     )
     filled = fill_forward(packed, "poll_id", "seq", [f"_g_{name}" for name in groups])
