@@ -10,6 +10,21 @@ from skytrack.functions.dates import as_of_days
 from skytrack.operators.latest import latest_by
 
 
+def union_days(frames: list[DataFrame], schema=None) -> DataFrame:
+    """Stack any number of frames by column name; none gives an empty frame
+    of ``schema``."""
+    if not frames:
+        if schema is None:
+            raise ValueError("a schema is needed to union no frames")
+        from pyspark.sql import SparkSession
+
+        return SparkSession.getActiveSession().createDataFrame([], schema)
+    out = frames[0]
+    for frame in frames[1:]:
+        out = out.unionByName(frame)
+    return out
+
+
 def recent_days(flights: DataFrame, as_of: int, days: int = 2) -> DataFrame:
     """Rows stored on the UTC day of ``as_of`` or the ``days - 1`` days before.
 

@@ -240,12 +240,14 @@ def arrival_delay_by_airline(flight_list: DataFrame, flight_details: DataFrame)
     from skytrack.operators.documents import listed_documents
     from skytrack.operators.latest import latest_by
 
-    docs = listed_documents(flight_list, flight_details).select(
-        "seq", "flight_id",
-        F.col("airline.code.icao").alias("airline_icao"),
-        F.col("time.real.arrival").alias("real_s"),
-        F.col("time.estimated.arrival").alias("estimated_s"),
-    )
+    docs = listed_documents(
+        flight_list, flight_details,
+        [
+            F.col("airline.code.icao").alias("airline_icao"),
+            F.col("time.real.arrival").alias("real_s"),
+            F.col("time.estimated.arrival").alias("estimated_s"),
+        ],
+    ).select("seq", "flight_id", "airline_icao", "real_s", "estimated_s")
     latest = latest_by(docs, ["flight_id"])
     known = latest.where(
         F.col("real_s").isNotNull() & F.col("estimated_s").isNotNull()

@@ -21,6 +21,12 @@ def read_landed(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.schema(schemas.LANDED[name]).parquet(table_path(root, name))
 
 
+def read_feed_json(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """Read a feed landed as JSON lines (one document per line) with the
+    declared schema of table ``name``; a malformed line gives nulls."""
+    return spark.read.schema(schemas.LANDED[name]).option("mode", "PERMISSIVE").json(path)
+
+
 def airline_feed(spark: SparkSession, root: str) -> DataFrame:
     return read_landed(spark, root, "airline_feed")
 

@@ -98,3 +98,26 @@ def test_window_crossing_month_and_empty_days(spark):
     empty = flights_df(spark, [])
     assert reports.recent_days_slice(empty, AS_OF).count() == 0
     assert reports.ongoing_by_airline(empty, airlines_df(spark, AIRLINES), AS_OF).count() == 0
+
+
+def test_mean_duration_equals_outer_join_form(spark, data_dir):
+    """The explode-and-distinct plan equals joining origin-side and
+    destination-side (flight, continent, duration) rows with a full outer
+    join on all three and removing repeats."""
+    from pyspark.sql import functions as F
+
+    from helpers import same_rows
+    from skytrack.operators import lookups
+    from skytrack.operators.flights import day_window
+    from skytrack.sources import landed
+
+    root = f"{data_dir}/sf0.01"
+    flights, feed, details = (landed.read_landed(spark, root, t) for t in ("flight_days", "airport_feed", "airport_details"))
+    window = day_window(flights, AS_OF).withColumn("d", F.col("arrival_s") - F.col("departure_s"))
+    dim = lookups.airport_dimension(feed, details).select("icao", "continent")
+    origin = window.join(dim, window.origin_icao == dim.icao, "left").select("flight_id", "continent", "d")
+    dest = window.join(dim, window.dest_icao == dim.icao, "left").select("flight_id", "continent", "d")
+    merged = origin.join(dest, ["flight_id", "continent", "d"], "full").distinct()
+    expected = merged.groupBy("continent").agg((F.avg("d") / 3600).alias("m"))
+    got = reports.continent_mean_duration(flights, feed, details, AS_OF)
+    assert same_rows(got.collect(), expected.collect())

@@ -70,3 +70,34 @@ def test_lookup_csv_round_trip(spark, tmp_folder):
     assert sorted(normalise(back), key=str) == sorted(rows, key=str)
     header = open(next(f"{path}/{f}" for f in os.listdir(path) if f.endswith(".csv"))).readline().strip()
     assert header == "Name,Code,ICAO"
+
+
+def test_scan_flights_over_day_folders(spark, tmp_folder):
+    from skytrack.operators.flights import union_days
+
+    root = f"{tmp_folder}/store"
+    store.append_by_day(flights_df(spark, [flight_row(*r) for r in ROWS]), root)
+    days = sorted(f"{root}/year=2026/month=5/{d}" for d in os.listdir(f"{root}/year=2026/month=5"))
+    assert len(days) == 2
+    assert store.scan_flights(spark, days).count() == 4
+    assert store.scan_flights(spark, days[:1]).count() == 2
+    assert store.scan_flights(spark, []).count() == 0
+    both = union_days([store.scan_flights(spark, [d]) for d in days])
+    assert both.count() == 4
+    assert union_days([], schemas.FLIGHT_RECORD).count() == 0
+
+
+def test_feed_landed_as_json(spark, tmp_folder):
+    import json
+
+    from skytrack.sources import landed
+
+    # Made-up airline rows for the test, one of them a broken line.
+    path = f"{tmp_folder}/airlines.json"
+    with open(path, "w") as out:
+        out.write(json.dumps({"name": "Alpha, Inc.", "code": "A1", "icao": "AL1"}) + "\n")
+        out.write(json.dumps({"name": "Beta", "code": None, "icao": "AL2"}) + "\n")
+        out.write('{"name": "Broken' + "\n")
+    rows = landed.read_feed_json(spark, path, "airline_feed").collect()
+    assert [tuple(r) for r in rows[:2]] == [("Alpha, Inc.", "A1", "AL1"), ("Beta", None, "AL2")]
+    assert tuple(rows[2]) == (None, None, None)
