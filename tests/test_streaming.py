@@ -91,3 +91,28 @@ def test_watermark_drops_counts_late_messages(spark, file_topic, tmp_path_factor
     q.awaitTermination()
     drops = read_drops(spark, path)
     assert drops.agg(F.sum("dropped")).first()[0] > 0
+
+
+def test_merge_sessions_matches_sequential_rule():
+    import random
+
+    rng = random.Random(7)
+    gap = 1800
+    stamps = sorted(rng.randrange(0, 200_000) for _ in range(400))
+
+    def sequential(ts):
+        out = []
+        for t in ts:
+            if out and t - out[-1][1] < gap:
+                out[-1] = [out[-1][0], t, out[-1][2] + 1]
+            else:
+                out.append([t, t, 1])
+        return out
+
+    expected = sequential(stamps)
+    shuffled = stamps[:]
+    rng.shuffle(shuffled)
+    state = ([], [], [])
+    for i in range(0, len(shuffled), 37):  # arrive in chunks, out of order
+        state = sessions.merge_sessions(*state, shuffled[i:i + 37], gap)
+    assert [list(x) for x in zip(*state)] == expected
