@@ -121,3 +121,18 @@ def test_mean_duration_equals_outer_join_form(spark, data_dir):
     expected = merged.groupBy("continent").agg((F.avg("d") / 3600).alias("m"))
     got = reports.continent_mean_duration(flights, feed, details, AS_OF)
     assert same_rows(got.collect(), expected.collect())
+
+
+def test_snapshot_rerun_replaces_only_its_partition(spark, data_dir, tmp_folder):
+    from skytrack.sources import landed
+
+    root = f"{data_dir}/sf0.001"
+    tables = [landed.read_landed(spark, root, t) for t in ("flight_days", "airport_feed", "airport_details", "airline_feed")]
+    out = f"{tmp_folder}/reports"
+    first = {r["report"]: r["rows"] for r in reports.report_snapshot(*tables, AS_OF, out).collect()}
+    reports.report_snapshot(*tables, AS_OF - 86400, out)
+    again = {r["report"]: r["rows"] for r in reports.report_snapshot(*tables, AS_OF, out).collect()}
+    assert again == first and len(first) == 4
+    written = spark.read.parquet(f"{out}/ongoing_by_airline")
+    assert {r[0] for r in written.select("as_of").distinct().collect()} == {AS_OF, AS_OF - 86400}
+    assert written.where(f"as_of = {AS_OF}").count() == first["ongoing_by_airline"]

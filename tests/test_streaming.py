@@ -116,3 +116,24 @@ def test_merge_sessions_matches_sequential_rule():
     for i in range(0, len(shuffled), 37):  # arrive in chunks, out of order
         state = sessions.merge_sessions(*state, shuffled[i:i + 37], gap)
     assert [list(x) for x in zip(*state)] == expected
+
+
+def test_resume_from_same_checkpoint(spark, small, file_topic, tmp_path_factory):
+    out, ck = str(tmp_path_factory.mktemp("store")), str(tmp_path_factory.mktemp("ck"))
+    first, _ = stream_ingest.start_ingest(spark, file_topic, out, ck, max_per_batch=200)
+    stream_ingest.run_until_batches(first, 2)
+    second, writer = stream_ingest.start_ingest(spark, file_topic, out, ck, max_per_batch=200)
+    second.awaitTermination()
+    expected = ingest.latest_stored(landed.flight_messages(spark, small))
+    assert same_rows(store.read_store(spark, out).collect(), expected.collect())
+
+
+def test_rejections_counted_and_quarantined(spark, small, tmp_path_factory):
+    out, ck, bad = (str(tmp_path_factory.mktemp(n)) for n in ("store", "ck", "quarantine"))
+    source = topic.TopicSource(path=small, glob="flight_messages.parquet")
+    query, writer = stream_ingest.start_ingest(spark, source, out, ck, quarantine_root=bad)
+    query.awaitTermination()
+    expected = {r["reason"]: r["rejected"] for r in
+                ingest.rejected_per_reason(ingest.quarantine_bad_messages(landed.flight_messages(spark, small))).collect()}
+    assert dict(writer.stats.rejected) == expected
+    assert spark.read.parquet(bad).count() == sum(expected.values())
