@@ -137,3 +137,14 @@ def test_rejections_counted_and_quarantined(spark, small, tmp_path_factory):
                 ingest.rejected_per_reason(ingest.quarantine_bad_messages(landed.flight_messages(spark, small))).collect()}
     assert dict(writer.stats.rejected) == expected
     assert spark.read.parquet(bad).count() == sum(expected.values())
+
+
+def test_append_mode_then_compaction_equals_upsert(spark, small, file_topic, tmp_path_factory):
+    out, ck = str(tmp_path_factory.mktemp("store")), str(tmp_path_factory.mktemp("ck"))
+    query, _ = stream_ingest.start_ingest(spark, file_topic, out, ck, max_per_batch=200, append=True)
+    query.awaitTermination()
+    expected = ingest.latest_stored(landed.flight_messages(spark, small)).collect()
+    days = sorted({(r["year"], r["month"], r["day"]) for r in expected})
+    store.compact(spark, out, days[:1])
+    store.compact(spark, out, days[1:])
+    assert same_rows(store.read_store(spark, out).collect(), expected)
