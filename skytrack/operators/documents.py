@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from skytrack.functions.dates import epoch_seconds
 from skytrack.functions.messages import complete
 from skytrack.operators.fill import fill_forward
-from skytrack.operators.latest import latest_by
 
 RECORD_OUT = [
     "poll_id", "seq", "flight_id", "airline_icao", "origin_iata", "origin_icao", "dest_iata", "dest_icao",
@@ -124,5 +123,3 @@ def carry_forward(flight_list: DataFrame, flight_details: DataFrame) -> DataFram
     flat = filled.select("poll_id", "seq", "flight_id", "_fetched_s", *members)
     return flat.withColumn("live", _live(F.col("_fetched_s"))).select(*RECORD_OUT, "_fetched_s")
 
-
-__all__ = ["listed_documents", "extract_records", "keep_complete", "carry_forward", "latest_by"]
