@@ -42,3 +42,10 @@ def test_column_pruning_on_store_scan(spark, root):
 
 def test_top_k_is_not_a_full_sort(spark, root):
     assert "TakeOrderedAndProject" in plan_text(jobs.longest_flight(spark, root, AS_OF))
+
+
+def test_command_line_runs_a_job(spark, root, capsys):
+    from skytrack.__main__ import main
+
+    main(["longest_flight", root, "--as-of", str(AS_OF), "--show", "5"])
+    assert "duration_hours" in capsys.readouterr().out
