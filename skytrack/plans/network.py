@@ -1,7 +1,8 @@
 """The route network: airports as vertices, flown routes as edges.
 
-The network is derived from the whole store by a grouped ``distinct`` (one
-row per route), so it is small next to the flights; each algorithm then
+The network is derived from the whole store in one pass, a grouped
+``distinct`` of (origin, destination) with one row per route, so it is
+small next to the flights; each algorithm then
 iterates joins and aggregations over it. Iterations cut their lineage with
 ``checkpoint()`` into the cluster's checkpoint folder, and only scalars
 (a change count, a largest change, a dangling total) reach the driver.
@@ -23,21 +24,26 @@ def _stable(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def vertices(flights: DataFrame) -> DataFrame:
+def endpoint_pairs(flights: DataFrame) -> DataFrame:
+    """Distinct (origin_icao, dest_icao) pairs, nulls included: the one pass
+    over the store that every network job needs. It holds one row per
+    route, so it is checkpointed and reused for vertices and edges."""
+    return _stable(flights.select("origin_icao", "dest_icao").distinct())
+
+
+def vertices(pairs: DataFrame) -> DataFrame:
     """(airport_icao): every non-null origin or destination code."""
     return (
-        flights.select(F.explode(F.array("origin_icao", "dest_icao")).alias("airport_icao"))
+        pairs.select(F.explode(F.array("origin_icao", "dest_icao")).alias("airport_icao"))
         .where(F.col("airport_icao").isNotNull())
         .distinct()
     )
 
 
-def routes(flights: DataFrame) -> DataFrame:
+def routes(pairs: DataFrame) -> DataFrame:
     """(src, dst): distinct directed routes with both codes known."""
-    return (
-        flights.where(F.col("origin_icao").isNotNull() & F.col("dest_icao").isNotNull())
-        .select(F.col("origin_icao").alias("src"), F.col("dest_icao").alias("dst"))
-        .distinct()
+    return pairs.where(F.col("origin_icao").isNotNull() & F.col("dest_icao").isNotNull()).select(
+        F.col("origin_icao").alias("src"), F.col("dest_icao").alias("dst")
     )
 
 
@@ -49,8 +55,9 @@ def airport_components(flights: DataFrame) -> DataFrame:
     its label. Labels only decrease and the smallest code of a component
     spreads through it; the rounds stop when no label changes.
     """
-    verts = _stable(vertices(flights))
-    r = routes(flights).where(F.col("src") != F.col("dst"))
+    pairs = endpoint_pairs(flights)
+    verts = _stable(vertices(pairs))
+    r = routes(pairs).where(F.col("src") != F.col("dst"))
     edges = _stable(r.unionByName(r.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct())
     labels = _stable(verts.select("airport_icao", F.col("airport_icao").alias("label")))
     for _ in range(MAX_ROUNDS):
@@ -81,11 +88,12 @@ def airport_pagerank(
     """PageRank of the directed route network (distinct routes, no self
     loops), the rank of dangling airports spread evenly over all airports.
     Iterates from 1/N until the largest change is below ``tolerance``."""
-    verts = _stable(vertices(flights))
+    pairs = endpoint_pairs(flights)
+    verts = _stable(vertices(pairs))
     n = verts.count()
     if n == 0:
         return verts.select("airport_icao", F.lit(None).cast("double").alias("rank"))
-    edges = routes(flights).where(F.col("src") != F.col("dst"))
+    edges = routes(pairs).where(F.col("src") != F.col("dst"))
     outdeg = edges.groupBy("src").agg(F.count(F.lit(1)).alias("outdeg"))
     weighted = _stable(edges.join(outdeg, "src").select("src", "dst", (F.lit(1.0) / F.col("outdeg")).alias("w")))
     nodes = _stable(
@@ -123,11 +131,12 @@ def hops_from_hub(flights: DataFrame, hub: str = DEFAULT_HUB_ICAO) -> DataFrame:
     """Fewest directed flights from ``hub`` to every reachable airport
     (breadth-first search, one join per level)."""
     spark: SparkSession = flights.sparkSession
-    present = vertices(flights).where(F.col("airport_icao") == F.lit(hub)).limit(1).count() > 0
+    pairs = endpoint_pairs(flights)
+    present = vertices(pairs).where(F.col("airport_icao") == F.lit(hub)).limit(1).count() > 0
     schema = "airport_icao string, hops int"
     if not present:
         return spark.createDataFrame([], schema)
-    edges = _stable(routes(flights))
+    edges = _stable(routes(pairs))
     reached = _stable(spark.createDataFrame([(hub, 0)], schema))
     frontier = reached
     level = 0
