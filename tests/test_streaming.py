@@ -82,7 +82,7 @@ def test_merge_sessions_joins_bridged_sessions():
     assert sessions.merge_sessions([], [], [], [0, 1800], gap) == ([0, 1800], [0, 1800], [1, 1])
 
 
-def test_watermark_drops_counts_late_messages(spark, file_topic, tmp_path_factory):
+def test_watermark_drops_counts_late_messages(spark, small, file_topic, tmp_path_factory):
     from skytrack.streaming.watermark import WatermarkDrops, read_drops
 
     path, ck = str(tmp_path_factory.mktemp("wm")), str(tmp_path_factory.mktemp("ck"))
@@ -90,7 +90,11 @@ def test_watermark_drops_counts_late_messages(spark, file_topic, tmp_path_factor
         "checkpointLocation", ck).trigger(availableNow=True).start()
     q.awaitTermination()
     drops = read_drops(spark, path)
-    assert drops.agg(F.sum("dropped")).first()[0] > 0
+    totals = drops.agg(F.sum("dropped"), F.sum("messages")).first()
+    assert totals[0] > 0
+    raw = landed.flight_messages(spark, small)
+    # repeats are removed within a batch only
+    assert raw.dropDuplicates(["partition", "offset"]).count() <= totals[1] <= raw.count()
 
 
 def test_merge_sessions_matches_sequential_rule():
