@@ -95,3 +95,53 @@ def test_encode_parse_round_trip(spark):
     assert sorted(normalise(back)) == sorted(normalise([r[:11] for r in recs]))
     keys = {r["key"] for r in msgs.collect()}
     assert keys == {b"a1", b"b2"}
+
+
+def test_field_typing_rules_on_random_messages(spark):
+    """Each wire field, absent or of any JSON type, parses by the stated
+    rules: string fields keep the text of any scalar, number fields keep
+    in-range whole numbers only, ``live`` keeps booleans only."""
+    import random
+
+    from skytrack.functions import messages as msg
+
+    rng = random.Random(5)
+    string_fields = [n for n, t in schemas.WIRE_FIELDS if t == T.StringType()]
+    choices = [None, "ABC", "", " x ", 17, 2.5, True, False, "1778400000"]
+    records = []
+    for i in range(300):
+        rec = {}
+        for name, dtype in schemas.WIRE_FIELDS:
+            if rng.random() < 0.2:
+                continue  # absent
+            if dtype == T.LongType():
+                rec[name] = rng.choice([None, 1778400000, 1778400000123, 2 ** 70, "1778400000", 2.5, True])
+            elif dtype == T.IntegerType():
+                rec[name] = rng.choice([None, 7200, -10800, 0, 2 ** 40, "3600", 1.5])
+            elif dtype == T.BooleanType():
+                rec[name] = rng.choice([None, True, False, "true", 1])
+            else:
+                rec[name] = rng.choice(choices)
+        records.append(rec)
+
+    def expected(rec):
+        out = []
+        for name, dtype in schemas.WIRE_FIELDS:
+            v = rec.get(name)
+            if v is None:
+                out.append(None)
+            elif name in string_fields:
+                out.append(v if isinstance(v, str) else json.dumps(v))
+            elif dtype == T.BooleanType():
+                out.append(v if isinstance(v, bool) else None)
+            else:
+                bits = 63 if dtype == T.LongType() else 31
+                ok = isinstance(v, int) and not isinstance(v, bool) and -(2 ** bits) <= v < 2 ** bits
+                out.append(v if ok else None)
+        return tuple(out)
+
+    rows = [(b"k", json.dumps(r).encode(), "flights", 0, i, T0, 0) for i, r in enumerate(records)]
+    df = msg.with_parsed_message(spark.createDataFrame(rows, schemas.MESSAGE_ENVELOPE))
+    got = {r["offset"]: tuple(r["w"]) for r in df.select("offset", F.col("_wire").alias("w"), "_is_object").collect()}
+    for i, rec in enumerate(records):
+        assert got[i][: len(schemas.WIRE_FIELDS)] == expected(rec), (rec, got[i])
