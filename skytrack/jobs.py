@@ -22,14 +22,17 @@ from skytrack.streaming import monitors, sinks, watermark
 # -- reports ---------------------------------------------------------------
 
 def recent_days_slice(spark: SparkSession, root: str, as_of: int = REPORT_AS_OF) -> DataFrame:
+    """Stored records of the UTC day of as_of and the day before, unchanged."""
     return reports.recent_days_slice(landed.flight_days(spark, root), as_of)
 
 
 def ongoing_by_airline(spark: SparkSession, root: str, as_of: int = REPORT_AS_OF) -> DataFrame:
+    """Airlines ranked by ongoing flights of the last two days (origin-offset clock, both days counted)."""
     return reports.ongoing_by_airline(landed.flight_days(spark, root), landed.airline_feed(spark, root), as_of)
 
 
 def regional_by_airline(spark: SparkSession, root: str, as_of: int = REPORT_AS_OF) -> DataFrame:
+    """Same-continent flight counts per airline over the last two days, landed flights included."""
     return reports.regional_by_airline(
         landed.flight_days(spark, root), landed.airport_feed(spark, root),
         landed.airport_details(spark, root), landed.airline_feed(spark, root), as_of,
@@ -37,20 +40,24 @@ def regional_by_airline(spark: SparkSession, root: str, as_of: int = REPORT_AS_O
 
 
 def ongoing_by_duration(spark: SparkSession, root: str, as_of: int = REPORT_AS_OF) -> DataFrame:
+    """Every ongoing flight of the last two days with its duration in hours, minutes and seconds, longest first."""
     return reports.ongoing_by_duration(landed.flight_days(spark, root), as_of)
 
 
 def continent_mean_duration(spark: SparkSession, root: str, as_of: int = REPORT_AS_OF) -> DataFrame:
+    """Mean flight duration in hours per continent touched, over the last two days."""
     return reports.continent_mean_duration(
         landed.flight_days(spark, root), landed.airport_feed(spark, root), landed.airport_details(spark, root), as_of
     )
 
 
 def busiest_airline(spark: SparkSession, root: str, as_of: int = REPORT_AS_OF) -> DataFrame:
+    """The airline with the most flights airborne at as_of (latest record per flight)."""
     return reports.busiest_airline(landed.flight_days(spark, root), landed.airline_feed(spark, root), as_of)
 
 
 def regional_leaders(spark: SparkSession, root: str, as_of: int = REPORT_AS_OF) -> DataFrame:
+    """Per continent, the airline with the most airborne flights inside it."""
     return reports.regional_leaders(
         landed.flight_days(spark, root), landed.airport_feed(spark, root),
         landed.airport_details(spark, root), landed.airline_feed(spark, root), as_of,
@@ -58,6 +65,7 @@ def regional_leaders(spark: SparkSession, root: str, as_of: int = REPORT_AS_OF)
 
 
 def longest_flight(spark: SparkSession, root: str, as_of: int = REPORT_AS_OF) -> DataFrame:
+    """The airborne flight with the longest duration at as_of."""
     return reports.longest_flight(landed.flight_days(spark, root), as_of)
 
 
@@ -74,10 +82,12 @@ def _landed_topic(root: str) -> topic.TopicSource:
 
 
 def parse_flight_messages(spark: SparkSession, root: str) -> DataFrame:
+    """Every landed message decoded into typed flight fields, with whether it can be stored."""
     return ingest.parse_flight_messages(landed.flight_messages(spark, root))
 
 
 def quarantine_bad_messages(spark: SparkSession, root: str) -> DataFrame:
+    """Messages that cannot be stored, with the reason, written to a quarantine table."""
     rejected = ingest.quarantine_bad_messages(landed.flight_messages(spark, root))
     out = scratch_folder(spark, "quarantine")
     rejected.write.mode("overwrite").partitionBy("reason").parquet(out)
@@ -85,12 +95,14 @@ def quarantine_bad_messages(spark: SparkSession, root: str) -> DataFrame:
 
 
 def append_flights_by_day(spark: SparkSession, root: str) -> DataFrame:
+    """Every accepted message appended to the store under its UTC ingest day."""
     out = scratch_folder(spark, "store")
     store.append_by_day(ingest.append_flights_by_day(landed.flight_messages(spark, root)), out)
     return store.read_store(spark, out)
 
 
 def compact_flight_days(spark: SparkSession, root: str) -> DataFrame:
+    """The store compacted to the latest record per flight and ingest day."""
     out = scratch_folder(spark, "store")
     store.append_by_day(landed.flight_days(spark, root), out)
     store.compact(spark, out)
@@ -98,14 +110,17 @@ def compact_flight_days(spark: SparkSession, root: str) -> DataFrame:
 
 
 def produce_flight_messages(spark: SparkSession, root: str) -> DataFrame:
+    """Listed flights with their detail documents, flattened into complete records to publish."""
     return ingest.produce_flight_messages(landed.flight_list(spark, root), landed.flight_details(spark, root))
 
 
 def carry_forward_fields(spark: SparkSession, root: str) -> DataFrame:
+    """As the producer, with absent field groups inheriting the previous document's values within a poll."""
     return ingest.carry_forward_fields(landed.flight_list(spark, root), landed.flight_details(spark, root))
 
 
 def ingest_flight_stream(spark: SparkSession, root: str) -> DataFrame:
+    """The topic ingested as a stream and upserted into the day-partitioned store."""
     out, ck = scratch_folder(spark, "store"), scratch_folder(spark, "stream-checkpoint")
     query, _ = stream_ingest.start_ingest(spark, _landed_topic(root), out, ck)
     query.awaitTermination()
@@ -113,6 +128,8 @@ def ingest_flight_stream(spark: SparkSession, root: str) -> DataFrame:
 
 
 def ingest_restart_replay(spark: SparkSession, root: str) -> DataFrame:
+    """The stream ingest stopped, then replayed from the earliest offset with a
+    new checkpoint and capped batches; the store ends as one full run leaves it."""
     folder = scratch_folder(spark, "topic")
     source = topic.land(landed.flight_messages(spark, root), folder, BATCH_CAP)
     out = scratch_folder(spark, "store")
@@ -124,6 +141,7 @@ def ingest_restart_replay(spark: SparkSession, root: str) -> DataFrame:
 
 
 def first_per_batch(spark: SparkSession, root: str) -> DataFrame:
+    """Optional ingest mode keeping only the first accepted record of each micro-batch."""
     folder = scratch_folder(spark, "topic")
     source = topic.land(landed.flight_messages(spark, root), folder, BATCH_CAP)
     out = scratch_folder(spark, "store")
@@ -135,6 +153,7 @@ def first_per_batch(spark: SparkSession, root: str) -> DataFrame:
 
 
 def feed_to_store(spark: SparkSession, root: str) -> DataFrame:
+    """Producer and stream ingest end to end: feed documents to topic to store."""
     records = ingest.feed_records(landed.flight_list(spark, root), landed.flight_details(spark, root))
     folder = scratch_folder(spark, "topic")
     topic.publish(ingest.records_to_messages(records), topic.TopicSource(path=folder), BATCH_CAP * 10)
@@ -147,12 +166,14 @@ def feed_to_store(spark: SparkSession, root: str) -> DataFrame:
 # -- lookups ---------------------------------------------------------------
 
 def refresh_airlines(spark: SparkSession, root: str) -> DataFrame:
+    """The airline lookup file rebuilt from the fetched airline list."""
     path = scratch_folder(spark, "airlines")
     lookup_files.write_airlines(dimensions.refresh_airlines(landed.airline_feed(spark, root)), path)
     return lookup_files.read_airlines(spark, path)
 
 
 def refresh_airports(spark: SparkSession, root: str) -> DataFrame:
+    """The airport lookup file rebuilt from the fetched airport list, with continents from time-zone lookups."""
     path = scratch_folder(spark, "airports")
     airports = dimensions.refresh_airports(landed.airport_feed(spark, root), landed.airport_details(spark, root))
     lookup_files.write_airports(airports, path)
@@ -160,114 +181,139 @@ def refresh_airports(spark: SparkSession, root: str) -> DataFrame:
 
 
 def airport_lookup_attempts(spark: SparkSession, root: str) -> DataFrame:
+    """Airports per lookup outcome (ok, no zone, failed) and number of attempts."""
     return dimensions.airport_lookup_attempts(landed.airport_details(spark, root))
 
 
 def airports_without_zone(spark: SparkSession, root: str) -> DataFrame:
+    """Airports the airport refresh drops, with the reason."""
     return dimensions.airports_without_zone(landed.airport_feed(spark, root), landed.airport_details(spark, root))
 
 
 def dimension_key_conflicts(spark: SparkSession, root: str) -> DataFrame:
+    """ICAO codes on more than one row of the airline or airport list."""
     return dimensions.dimension_key_conflicts(landed.airline_feed(spark, root), landed.airport_feed(spark, root))
 
 
 # -- traffic statistics ----------------------------------------------------
 
 def daily_flights_by_airline(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct flights and records per airline and ingest day."""
     return traffic.daily_flights_by_airline(landed.flight_days(spark, root))
 
 
 def airport_traffic(spark: SparkSession, root: str) -> DataFrame:
+    """Departures and arrivals per airport and UTC day."""
     return traffic.airport_traffic(landed.flight_days(spark, root))
 
 
 def route_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Flights and mean duration per origin and destination pair."""
     return traffic.route_counts(landed.flight_days(spark, root))
 
 
 def continent_flow_matrix(spark: SparkSession, root: str) -> DataFrame:
+    """Flights between each origin continent and destination continent."""
     return traffic.continent_flow_matrix(
         landed.flight_days(spark, root), landed.airport_feed(spark, root), landed.airport_details(spark, root)
     )
 
 
 def airline_duration_stats(spark: SparkSession, root: str) -> DataFrame:
+    """Per airline, flights and their shortest, longest and mean duration."""
     return traffic.airline_duration_stats(landed.flight_days(spark, root))
 
 
 def longest_route_distance(spark: SparkSession, root: str) -> DataFrame:
+    """The twenty flown routes with the longest great-circle distance."""
     return traffic.longest_route_distance(landed.flight_days(spark, root), landed.airport_feed(spark, root))
 
 
 def hourly_active_flights(spark: SparkSession, root: str) -> DataFrame:
+    """Flights airborne at each hour start of the tracked fortnight."""
     return traffic.hourly_active_flights(spark, landed.flight_days(spark, root))
 
 
 def airline_rank_by_day(spark: SparkSession, root: str) -> DataFrame:
+    """Dense rank of airlines within each ingest day by distinct flights."""
     return traffic.airline_rank_by_day(landed.flight_days(spark, root))
 
 
 def airline_continent_rollup(spark: SparkSession, root: str) -> DataFrame:
+    """Flights per origin continent and airline, with continent subtotals and a grand total."""
     return traffic.airline_continent_rollup(
         landed.flight_days(spark, root), landed.airport_feed(spark, root), landed.airport_details(spark, root)
     )
 
 
 def flight_duration_anomalies(spark: SparkSession, root: str) -> DataFrame:
+    """Flights whose duration is far from their route's median."""
     return traffic.flight_duration_anomalies(landed.flight_days(spark, root))
 
 
 def flight_listing_spans(spark: SparkSession, root: str) -> DataFrame:
+    """Per listed flight: polls, first and last listing, callsigns and most listed airline."""
     return traffic.flight_listing_spans(landed.flight_list(spark, root))
 
 
 def flights_on_several_days(spark: SparkSession, root: str) -> DataFrame:
+    """Flights stored under more than one ingest day."""
     return traffic.flights_on_several_days(landed.flight_days(spark, root))
 
 
 # -- data quality ----------------------------------------------------------
 
 def unknown_airline_codes(spark: SparkSession, root: str) -> DataFrame:
+    """Airline designators of stored records unknown to the airline list."""
     return quality.unknown_airline_codes(landed.flight_days(spark, root), landed.airline_feed(spark, root))
 
 
 def unknown_airport_codes(spark: SparkSession, root: str) -> DataFrame:
+    """Airport codes of stored records unknown to the airport list, by role."""
     return quality.unknown_airport_codes(landed.flight_days(spark, root), landed.airport_feed(spark, root))
 
 
 def resent_messages(spark: SparkSession, root: str) -> DataFrame:
+    """Per flight key, messages repeating an earlier message's value."""
     return quality.resent_messages(landed.flight_messages(spark, root))
 
 
 def late_messages(spark: SparkSession, root: str) -> DataFrame:
+    """Messages created over an hour before the newest earlier message of their partition."""
     return quality.late_messages(landed.flight_messages(spark, root))
 
 
 def listed_without_details(spark: SparkSession, root: str) -> DataFrame:
+    """Listed flights without a landed detail document."""
     return quality.listed_without_details(landed.flight_list(spark, root), landed.flight_details(spark, root))
 
 
 def poll_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """Per poll, listed flights, those with a document, and those complete enough to publish."""
     return quality.poll_coverage(landed.flight_list(spark, root), landed.flight_details(spark, root))
 
 
 def store_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    """Per UTC day, flights published on the topic against flights in the store."""
     return quality.store_reconciliation(landed.flight_messages(spark, root), landed.flight_days(spark, root))
 
 
 # -- approximate statistics ------------------------------------------------
 
 def approx_distinct_flights_by_airline(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate distinct flights per airline (HyperLogLog)."""
     return approx.approx_distinct_flights_by_airline(landed.flight_days(spark, root))
 
 
 def approx_duration_quantiles_by_continent(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile duration per origin continent."""
     return approx.approx_duration_quantiles_by_continent(
         landed.flight_days(spark, root), landed.airport_feed(spark, root), landed.airport_details(spark, root)
     )
 
 
 def approx_top_routes(spark: SparkSession, root: str) -> DataFrame:
+    """Routes carrying at least 0.1% of the routed messages, with their counts."""
     return approx.approx_top_routes(landed.flight_messages(spark, root))
 
 
@@ -292,34 +338,41 @@ def _topic_stream(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stream_flights_per_hour(spark: SparkSession, root: str) -> DataFrame:
+    """Streaming: distinct flights per airline and hour of message time."""
     return _monitor(spark, monitors.flights_per_hour(_topic_stream(spark, root)),
                     ["window_start", "airline_icao"], monitors.HOURLY_FLIGHTS)
 
 
 def stream_departures_sliding(spark: SparkSession, root: str) -> DataFrame:
+    """Streaming: departing flights per origin in one-hour windows sliding every 15 minutes."""
     return _monitor(spark, monitors.departures_sliding(_topic_stream(spark, root)),
                     ["window_start", "origin_icao"], monitors.SLIDING_DEPARTURES)
 
 
 def stream_flight_sessions(spark: SparkSession, root: str) -> DataFrame:
+    """Streaming: tracking sessions per flight, split by silences of 30 minutes or more."""
     return _monitor(spark, monitors.flight_sessions(_topic_stream(spark, root)),
                     ["flight_id"], monitors.SESSIONS, groups=True)
 
 
 def stream_latest_flight_state(spark: SparkSession, root: str) -> DataFrame:
+    """Streaming: latest state per flight, upserted as messages arrive."""
     return _monitor(spark, monitors.latest_flight_state(_topic_stream(spark, root)), ["flight_id"], monitors.FLIGHT_STATE)
 
 
 def stream_live_flights_by_airline(spark: SparkSession, root: str) -> DataFrame:
+    """Per airline, flights whose latest message says they are live."""
     return monitors.live_flights_by_airline(stream_latest_flight_state(spark, root))
 
 
 def stream_dedupe_messages(spark: SparkSession, root: str) -> DataFrame:
+    """Streaming: the first copy of every distinct message."""
     return _monitor(spark, monitors.first_copies(_topic_stream(spark, root)), ["flight_id", "value_text"],
                     monitors.FIRST_COPIES)
 
 
 def stream_rejected_per_hour(spark: SparkSession, root: str) -> DataFrame:
+    """Streaming: rejected messages per hour and reason."""
     return _monitor(spark, monitors.rejected_per_hour(_topic_stream(spark, root)), ["window_start", "reason"],
                     monitors.REJECTED_HOURLY)
 
@@ -328,6 +381,7 @@ WATERMARK_DELAY_S = 3600
 
 
 def stream_watermark_drops(spark: SparkSession, root: str) -> DataFrame:
+    """Streaming: messages per hour and those a one-hour watermark would drop as late."""
     folder = scratch_folder(spark, "topic")
     source = topic.land(landed.flight_messages(spark, root), folder, BATCH_CAP)
     path, ck = scratch_folder(spark, "watermark"), scratch_folder(spark, "monitor-checkpoint")
@@ -343,30 +397,37 @@ def stream_watermark_drops(spark: SparkSession, root: str) -> DataFrame:
 # -- route network and models ----------------------------------------------
 
 def airport_components(spark: SparkSession, root: str) -> DataFrame:
+    """Connected networks of airports linked by any flown route."""
     return network.airport_components(landed.flight_days(spark, root))
 
 
 def airport_pagerank(spark: SparkSession, root: str) -> DataFrame:
+    """PageRank of airports in the directed route network."""
     return network.airport_pagerank(landed.flight_days(spark, root))
 
 
 def hops_from_hub(spark: SparkSession, root: str, hub: str = DEFAULT_HUB_ICAO) -> DataFrame:
+    """Fewest flights from the hub airport to every reachable airport."""
     return network.hops_from_hub(landed.flight_days(spark, root), hub)
 
 
 def duration_vs_distance_fit(spark: SparkSession, root: str) -> DataFrame:
+    """Least-squares fit of duration on great-circle distance."""
     return models.duration_vs_distance_fit(landed.flight_days(spark, root), landed.airport_feed(spark, root))
 
 
 def duration_prediction(spark: SparkSession, root: str) -> DataFrame:
+    """Predicted duration of every flight from its route and airline."""
     return models.duration_prediction(landed.flight_days(spark, root))
 
 
 def airport_clusters(spark: SparkSession, root: str) -> DataFrame:
+    """K-means regions of airports by position."""
     return models.airport_clusters(landed.airport_feed(spark, root))
 
 
 def report_snapshot(spark: SparkSession, root: str, as_of: int = REPORT_AS_OF) -> DataFrame:
+    """The four classic reports written as tables partitioned by as_of."""
     return reports.report_snapshot(
         landed.flight_days(spark, root), landed.airport_feed(spark, root), landed.airport_details(spark, root),
         landed.airline_feed(spark, root), as_of, scratch_folder(spark, "reports"),
@@ -376,8 +437,10 @@ def report_snapshot(spark: SparkSession, root: str, as_of: int = REPORT_AS_OF) -
 # -- feed operations -------------------------------------------------------
 
 def fetch_latency_by_poll(spark: SparkSession, root: str) -> DataFrame:
+    """Per poll, documents fetched and the delay between listing and fetching."""
     return quality.fetch_latency_by_poll(landed.flight_list(spark, root), landed.flight_details(spark, root))
 
 
 def arrival_delay_by_airline(spark: SparkSession, root: str) -> DataFrame:
+    """Per airline, real against estimated arrival times."""
     return traffic.arrival_delay_by_airline(landed.flight_list(spark, root), landed.flight_details(spark, root))
