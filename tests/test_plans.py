@@ -49,3 +49,23 @@ def test_command_line_runs_a_job(spark, root, capsys):
 
     main(["longest_flight", root, "--as-of", str(AS_OF), "--show", "5"])
     assert "duration_hours" in capsys.readouterr().out
+
+
+def test_lookups_fall_back_to_shuffle_joins_when_too_large(spark, root):
+    keys = ["spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.autoBroadcastJoinThreshold"]
+    before = jobs.regional_leaders(spark, root, AS_OF).collect()
+    saved = {k: spark.conf.get(k, None) for k in keys}
+    try:
+        for k in keys:
+            spark.conf.set(k, "-1")
+        df = jobs.regional_leaders(spark, root, AS_OF)
+        after = df.collect()
+        text = plan_text(df)
+        assert "SortMergeJoin" in text and "BroadcastHashJoin" not in text
+    finally:
+        for k, v in saved.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
+    assert after == before

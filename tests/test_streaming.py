@@ -152,3 +152,16 @@ def test_append_mode_then_compaction_equals_upsert(spark, small, file_topic, tmp
     store.compact(spark, out, days[:1])
     store.compact(spark, out, days[1:])
     assert same_rows(store.read_store(spark, out).collect(), expected)
+
+
+def test_changelog_replay_changes_nothing(spark, tmp_path_factory):
+    from pyspark.sql import types as T
+
+    schema = T.StructType([T.StructField("k", T.StringType()), T.StructField("n", T.LongType())])
+    path = str(tmp_path_factory.mktemp("log"))
+    log = sinks.Changelog(path)
+    log(spark.createDataFrame([("a", 1), ("b", 1)], schema), 0)
+    log(spark.createDataFrame([("a", 2)], schema), 1)
+    log(spark.createDataFrame([("a", 2)], schema), 1)  # the same batch replayed
+    rows = sorted(tuple(r) for r in sinks.read_latest(spark, path, schema, ["k"]).collect())
+    assert rows == [("a", 2), ("b", 1)]
