@@ -50,7 +50,7 @@ def is_json_object(text: Column, parsed: Column) -> Column:
     parser flagged, so clean messages are parsed once.
     """
     return (
-        F.when(text.isNull() | (F.length(text) == 0), F.lit(False))
+        F.when(text.isNull() | (F.length(text) == 0) | parsed.isNull(), F.lit(False))
         .when(parsed[CORRUPT].isNull(), F.lit(True))
         .otherwise(_variant_is_object(text))
     )

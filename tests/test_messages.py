@@ -41,6 +41,8 @@ CASES = [
     (12, json.dumps(wire(departure=1778400000123, arrival=2147483648)).encode(), None),
     (13, json.dumps({k: v for k, v in wire().items() if k not in ("live", "offsetHours")}).encode(), None),
     (14, json.dumps(wire(id_flight=None)).encode(), "incomplete"),
+    (15, b"   ", "malformed"),                                                # blank text
+    (16, b"{}", "incomplete"),
 ]
 
 
