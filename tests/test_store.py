@@ -101,3 +101,16 @@ def test_feed_landed_as_json(spark, tmp_folder):
     rows = landed.read_feed_json(spark, path, "airline_feed").collect()
     assert [tuple(r) for r in rows[:2]] == [("Alpha, Inc.", "A1", "AL1"), ("Beta", None, "AL2")]
     assert tuple(rows[2]) == (None, None, None)
+
+
+def test_recent_days_prune_store_partitions(spark, tmp_folder):
+    from helpers import AS_OF
+
+    root = f"{tmp_folder}/store"
+    rows = [flight_row(i, f"f{i}", -d, "AL1", "AAAA", "BBBB", True, 0, 60, 0) for i, d in enumerate([0, 1, 2, 3, 5])]
+    store.append_by_day(flights_df(spark, rows), root)
+    recent = store.scan_recent_days(spark, root, AS_OF)
+    assert sorted(r["flight_id"] for r in recent.collect()) == ["f0", "f1"]
+    plan = recent._jdf.queryExecution().executedPlan().toString()
+    partition_filters = plan.split("PartitionFilters: [")[1].split("]")[0]
+    assert "year" in partition_filters and "day" in partition_filters
