@@ -85,6 +85,7 @@ def test_scan_flights_over_day_folders(spark, tmp_folder):
     both = union_days([store.scan_flights(spark, [d]) for d in days])
     assert both.count() == 4
     assert union_days([], schemas.FLIGHT_RECORD).count() == 0
+    assert {r["seq"] for r in store.scan_flights(spark, days).collect()} == {r[0] for r in ROWS}
 
 
 def test_feed_landed_as_json(spark, tmp_folder):
