@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from skytrack.functions.durations import duration_s, seconds_to_hours, split_duration
 from skytrack.operators import lookups
 from skytrack.operators.flights import active, day_window, latest_in_window, ongoing, recent_days
-from skytrack.operators.ranking import leader_per_group, sort_desc
+from skytrack.operators.ranking import leader_per_group, sort_desc, top_k
 
 COUNT_COLUMNS = ["airline_name", "airline_icao", "flight_count"]
 ONGOING_COLUMNS = ["live", "utc_offset_s", "arrival_s"]
@@ -134,7 +134,7 @@ def _active_flights(flights: DataFrame, as_of: int, columns: list[str]) -> DataF
 def busiest_airline(flights: DataFrame, airline_feed: DataFrame, as_of: int) -> DataFrame:
     """The one airline with the most flights active at ``as_of``."""
     counts = _active_flights(flights, as_of, ["airline_icao"]).groupBy("airline_icao").agg(F.count(F.lit(1)).alias("flight_count"))
-    top = sort_desc(counts, "flight_count", ["airline_icao"]).limit(1)
+    top = top_k(counts, "flight_count", ["airline_icao"], 1)
     names = lookups.airline_smallest_name(airline_feed)
     return top.join(names, "airline_icao", "left").select(*COUNT_COLUMNS)
 
