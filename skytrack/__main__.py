@@ -29,6 +29,7 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("job", choices=sorted(runners))
     parser.add_argument("root", help="folder holding the landed tables as <name>.parquet")
     parser.add_argument("--as-of", type=int, help="report instant, UTC epoch seconds")
+    parser.add_argument("--hub", help="hub airport ICAO code, for hops_from_hub")
     parser.add_argument("--output", help="write the result here as Parquet")
     parser.add_argument("--show", type=int, default=20, help="rows to print when not writing")
     parser.add_argument("--master", help="Spark master, for instance local[8]")
@@ -41,6 +42,10 @@ def main(argv: list[str] | None = None) -> None:
         if "as_of" not in inspect.signature(runner).parameters:
             parser.error(f"{args.job} takes no --as-of")
         kwargs["as_of"] = args.as_of
+    if args.hub is not None:
+        if "hub" not in inspect.signature(runner).parameters:
+            parser.error(f"{args.job} takes no --hub")
+        kwargs["hub"] = args.hub
     result = runner(spark, args.root, **kwargs)
     if args.output:
         result.write.mode("overwrite").parquet(args.output)

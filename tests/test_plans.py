@@ -69,3 +69,10 @@ def test_lookups_fall_back_to_shuffle_joins_when_too_large(spark, root):
             else:
                 spark.conf.set(k, v)
     assert after == before
+
+
+def test_command_line_passes_the_hub(spark, root, capsys):
+    from skytrack.__main__ import main
+
+    main(["hops_from_hub", root, "--hub", "EHB1", "--show", "3"])
+    assert "hops" in capsys.readouterr().out
