@@ -136,3 +136,23 @@ def test_snapshot_rerun_replaces_only_its_partition(spark, data_dir, tmp_folder)
     written = spark.read.parquet(f"{out}/ongoing_by_airline")
     assert {r[0] for r in written.select("as_of").distinct().collect()} == {AS_OF, AS_OF - 86400}
     assert written.where(f"as_of = {AS_OF}").count() == first["ongoing_by_airline"]
+
+
+def test_split_duration_matches_arithmetic(spark):
+    import math
+    import random
+
+    from pyspark.sql import functions as F
+
+    from skytrack.functions.durations import split_duration
+
+    rng = random.Random(3)
+    values = [rng.randrange(-200_000, 2_000_000) for _ in range(500)] + [0, -1, 3599, 3600, -3600, -3661, None]
+    df = spark.createDataFrame([(v,) for v in values], "d bigint")
+    got = [tuple(r) for r in df.select("d", *split_duration(F.col("d"))).collect()]
+    for d, h, m, s in got:
+        if d is None:
+            assert (h, m, s) == (None, None, None)
+            continue
+        rem = int(math.fmod(d, 3600))
+        assert (h, m, s) == (math.floor(d / 3600), math.floor(rem / 60), int(math.fmod(rem, 60)))
