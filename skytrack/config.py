@@ -25,6 +25,3 @@ EARTH_RADIUS_KM = 6371.0
 
 # Gap that closes a tracking session of one flight's messages, in seconds.
 SESSION_GAP_S = 1800
-
-# Largest number of rows a lookup side may have to be broadcast explicitly.
-BROADCAST_MAX_ROWS = 2_000_000
