@@ -34,10 +34,3 @@ def latest_by(
     packed = F.max(F.struct(*[F.col(c) for c in (*order, *rest)])).alias("_latest")
     return df.groupBy(*keys).agg(packed).select(*keys, "_latest.*").select(*cols)
 
-
-def first_by(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """One row per key: the row with the smallest ``order`` values."""
-    cols = df.columns
-    rest = [c for c in cols if c not in keys and c not in order]
-    packed = F.min(F.struct(*[F.col(c) for c in (*order, *rest)])).alias("_first")
-    return df.groupBy(*keys).agg(packed).select(*keys, "_first.*").select(*cols)
