@@ -76,3 +76,18 @@ def test_command_line_passes_the_hub(spark, root, capsys):
 
     main(["hops_from_hub", root, "--hub", "EHB1", "--show", "3"])
     assert "hops" in capsys.readouterr().out
+
+
+def test_readme_lists_every_job():
+    import inspect
+    import pathlib
+    import re
+
+    readme = (pathlib.Path(__file__).resolve().parent.parent / "README.md").read_text()
+    listed = set(re.findall(r"^\| `([a-z_]+)` \|", readme, re.M))
+    runners = {
+        name for name, fn in vars(jobs).items()
+        if inspect.isfunction(fn) and fn.__module__ == jobs.__name__ and not name.startswith("_")
+    }
+    assert listed == runners
+    assert all(getattr(jobs, name).__doc__ for name in runners)
