@@ -8,10 +8,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skytrack.llm.contamination import benchmark_matches
+from skytrack.llm.near_duplicates import duplicate_groups
 from skytrack.llm.passages import remove_repeated_passages
+from skytrack.llm.secrets import scan_secrets
 from skytrack.llm.tables import read_table
 
 
+def near_duplicates(spark: SparkSession, root: str) -> DataFrame:
+    """The group of copies and near copies each document belongs to; a document like no other is its own group."""
+    return duplicate_groups(read_table(spark, root, "documents").select("doc_id", "text"))
+
+
 def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
     """Words each document loses to passages of 20 words that stand earlier, and a digest of what is left."""
     docs = read_table(spark, root, "documents").select("doc_id", "text")
@@ -25,3 +32,17 @@ def benchmark_contamination(spark: SparkSession, root: str) -> DataFrame:
     return benchmark_matches(docs, read_table(spark, root, "benchmark")).select(
         "doc_id", "n_words", "n_hit", F.size("item_ids").cast("long").alias("n_items"),
         F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"), "contaminated")
+
+
+def secret_spans(spark: SparkSession, root: str) -> DataFrame:
+    """Credentials in each document: counts of the known formats and the places of all findings."""
+    def places(secrets):
+        return F.array_join(F.transform(secrets, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    def count(kind):
+        return F.size(F.filter("secrets", lambda s: s["kind"] == kind)).cast("long")
+
+    return scan_secrets(read_table(spark, root, "documents").select("doc_id", "text")).select(
+        "doc_id", count("assign").alias("n_assign"), count("access").alias("n_access"), count("hex").alias("n_hex"),
+        F.sha2(places(F.filter("secrets", lambda s: s["kind"] != "novel")), 256).alias("base_sha256"),
+        places("secrets").alias("spans"))

@@ -28,6 +28,7 @@ LOWER_ALNUM_WORDS = bytes(
 )
 
 CHUNK_BYTES = 2 << 20
+CHUNK_TEXT_BITS = 16  # a chunk has fewer than 2**16 texts
 
 
 @dataclass
@@ -51,6 +52,7 @@ def text_chunks(texts: pa.Array, limit: int = CHUNK_BYTES) -> Iterator[tuple[int
     at, done = 0, 0
     while at < len(texts):
         upto = max(at + 1, int(np.searchsorted(ends, done + limit, "right")))
+        upto = min(upto, at + (1 << CHUNK_TEXT_BITS) - 1)
         yield at, texts.slice(at, upto - at)
         done, at = int(ends[upto - 1]), upto
 
