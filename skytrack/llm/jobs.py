@@ -4,16 +4,38 @@ one row per document of the whole table ``documents``."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skytrack.llm.contamination import benchmark_matches
+from skytrack.llm.language import label_languages
+from skytrack.llm.line_quality import score_quality
 from skytrack.llm.near_duplicates import duplicate_groups
 from skytrack.llm.passages import remove_repeated_passages
 from skytrack.llm.secrets import scan_secrets
 from skytrack.llm.tables import read_table
 
 
+def in_fold(id_col: str, folds: int, fold: int) -> Column:
+    """Whether an id falls into one of ``folds`` equal parts of all ids."""
+    return F.crc32(F.col(id_col).cast("string")) % folds == fold
+
+
+def language_labels(spark: SparkSession, root: str) -> DataFrame:
+    """The language of each document, learnt from the languages known for three quarters of them."""
+    held_out = in_fold("doc_id", 4, 2)
+    docs = read_table(spark, root, "documents").select("doc_id", "text", "lang")
+    return label_languages(docs, ~held_out).select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def quality_scores(spark: SparkSession, root: str) -> DataFrame:
+    """The quality of each document, learnt from two thirds of the labels."""
+    held_out = in_fold("doc_id", 3, 1)
+    labels = read_table(spark, root, "labels").where(~held_out)
+    return score_quality(read_table(spark, root, "documents").select("doc_id", "text"), labels).select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
 def near_duplicates(spark: SparkSession, root: str) -> DataFrame:
     """The group of copies and near copies each document belongs to; a document like no other is its own group."""
     return duplicate_groups(read_table(spark, root, "documents").select("doc_id", "text"))

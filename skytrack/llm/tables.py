@@ -65,3 +65,11 @@ def append_arrow(df: DataFrame, compute, fields: str) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([*batch.columns, *new], [*batch.schema.names, *added.names])
 
     return kept.mapInArrow(run, StructType(kept.schema.fields + added.fields))
+
+
+def bounded_sample(df: DataFrame, most: int, id_col: str, seed: int = 1) -> DataFrame:
+    """At most ``most`` rows, chosen by a hash of their id. The hash alone
+    cuts the table to about that size, so only the sample leaves the scan."""
+    share = 1.1 * most / max(df.select(id_col).count(), 1)
+    chosen = F.pmod(F.xxhash64(F.col(id_col), F.lit(seed)), F.lit(1 << 30)) < F.lit(int(share * (1 << 30)))
+    return (df if share >= 1 else df.where(chosen)).limit(most)

@@ -87,13 +87,21 @@ def powers(base: int, count: int) -> np.ndarray:
     return _powers(base, max(1 << 16, 1 << max(count - 1, 1).bit_length()))[:count]
 
 
-def range_hashes(values: np.ndarray, start: np.ndarray, end: np.ndarray, base: int = BASE) -> np.ndarray:
+class RangeHash:
     """Rabin-Karp hashes of values[start:end] for many ranges: differences of
     one running polynomial sum, shifted back to the range's own origin."""
-    total = np.zeros(len(values) + 1, np.uint64)
-    np.cumsum(values * powers(base, len(values)), out=total[1:])
-    inverse = pow(base, -1, 1 << 64)
-    return mix((total[end] - total[start]) * powers(inverse, len(values) + 1)[start])
+
+    def __init__(self, values: np.ndarray, base: int = BASE):
+        self.total = np.zeros(len(values) + 1, np.uint64)
+        np.cumsum(values * powers(base, len(values)), out=self.total[1:])
+        self.back = powers(pow(base, -1, 1 << 64), len(values) + 1)
+
+    def __call__(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+        return mix((self.total[end] - self.total[start]) * self.back[start])
+
+
+def range_hashes(values: np.ndarray, start: np.ndarray, end: np.ndarray, base: int = BASE) -> np.ndarray:
+    return RangeHash(values, base)(start, end)
 
 
 BYTE_VALUES = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(BASE))
