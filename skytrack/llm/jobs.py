@@ -10,9 +10,12 @@ from pyspark.sql import functions as F
 from skytrack.llm.contamination import benchmark_matches
 from skytrack.llm.language import label_languages
 from skytrack.llm.line_quality import score_quality
+from skytrack.llm.mixing import mix_sources
 from skytrack.llm.near_duplicates import duplicate_groups
 from skytrack.llm.passages import remove_repeated_passages
+from skytrack.llm.quality_rules import quality_verdicts
 from skytrack.llm.secrets import scan_secrets
+from skytrack.llm.site_lines import drop_site_lines
 from skytrack.llm.tables import read_table
 
 
@@ -68,3 +71,20 @@ def secret_spans(spark: SparkSession, root: str) -> DataFrame:
         "doc_id", count("assign").alias("n_assign"), count("access").alias("n_access"), count("hex").alias("n_hex"),
         F.sha2(places(F.filter("secrets", lambda s: s["kind"] != "novel")), 256).alias("base_sha256"),
         places("secrets").alias("spans"))
+
+
+def source_mix(spark: SparkSession, root: str) -> DataFrame:
+    """How many words of each document enter a mix whose sources weigh 5, 2 and 1 in turn."""
+    docs = read_table(spark, root, "documents").select("doc_id", "source", "text")
+    return mix_sources(docs).select("doc_id", "size", "source_size", "target", "taken", "copies", "rate")
+
+
+def site_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Documents without the lines that more than a tenth of their source's pages share."""
+    docs = read_table(spark, root, "documents").select("doc_id", "source", "text")
+    return drop_site_lines(docs).select("doc_id", "n_lines_removed", "text")
+
+
+def quality_rules(spark: SparkSession, root: str) -> DataFrame:
+    """Counts that quality rules look at, and whether the rules together keep the document."""
+    return quality_verdicts(read_table(spark, root, "documents").select("doc_id", "text")).drop("row_hash", "votes")
