@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from skytrack.llm.contamination import benchmark_matches
 from skytrack.llm.language import label_languages
+from skytrack.llm.licenses import detect_licenses
 from skytrack.llm.line_quality import score_quality
 from skytrack.llm.mixing import mix_sources
 from skytrack.llm.near_duplicates import duplicate_groups
@@ -88,3 +89,14 @@ def site_lines(spark: SparkSession, root: str) -> DataFrame:
 def quality_rules(spark: SparkSession, root: str) -> DataFrame:
     """Counts that quality rules look at, and whether the rules together keep the document."""
     return quality_verdicts(read_table(spark, root, "documents").select("doc_id", "text")).drop("row_hash", "votes")
+
+
+def license_labels(spark: SparkSession, root: str) -> DataFrame:
+    """License phrases in each document, where they stand, and the labels of all license wording found."""
+    found = detect_licenses(read_table(spark, root, "documents").select("doc_id", "text"))
+    starts = F.transform("phrases", lambda s: s["start"].cast("long"))
+    return found.select(
+        "doc_id", "n_words", F.size("phrases").cast("long").alias("n_base"),
+        F.array_min(starts).alias("first_word"), F.array_max(starts).alias("last_word"),
+        F.array_join(F.array_sort(F.array_distinct(F.transform("phrases", lambda s: s["label"]))), ",").alias("base_labels"),
+        F.array_join("labels", ",").alias("labels"), "score")
