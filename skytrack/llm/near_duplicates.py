@@ -22,6 +22,7 @@ from skytrack.llm.texts import (
 )
 
 BANDS, ROWS = 24, 5  # a pair at 0.8 shares no band with probability 0.00007
+PIVOTS = 4  # per bucket, once most copies are joined
 SECOND_BASE = 0xC2B2AE3D27D4EB4F
 
 
@@ -170,8 +171,9 @@ def duplicate_groups(
     copies = sketches.where("bands is not null").groupBy("one", "two").agg(F.min("id").alias("node"))
     # Any copy has the bands of the representative.
     keys = sketches.where("bands is not null").join(copies.select(F.col("node").alias("id")), "id", "left_semi")
-    keys = keys.dropDuplicates(["id"]).select(F.col("id").alias("node"), F.explode("bands").alias("band"))
-    shared = keys.groupBy("band").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("band")
+    keys = keys.dropDuplicates(["id"]).select(
+        F.col("id").alias("node"), F.posexplode("bands").alias("slot", "band"))
+    shared = keys.groupBy("band").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
     buckets = stable(keys.join(shared, "band"))
     members = buckets.select(F.col("node").alias("id")).distinct()
     lists = stable(append_arrow(
@@ -179,26 +181,32 @@ def duplicate_groups(
     ).drop("text"))
     nodes, turn = stable(members.select(F.col("id").alias("node"), F.col("id").alias("label"))), 0
     while True:
-        # XOR with the turn's number orders the ids anew and can be undone.
-        salt = F.lit(0) if not turn else F.xxhash64(F.lit(turn))
-        labelled = buckets.join(nodes, "node")
+        # XOR with a number orders the ids anew and can be undone. In the first
+        # turn a few bands share one order, so that a document meets few
+        # pivots and most copies join; then each band has a pivot of its own,
+        # and at last several. Buckets of two are done after one comparison.
+        open_buckets = buckets.where("slot < 8" if turn == 0 else "true" if turn == 1 else "n > 2")
+        labelled = open_buckets.join(nodes, "node")
+        orders = [F.col("node").bitwiseXOR(F.xxhash64(F.lit(turn), F.lit(k), F.col("slot")) if turn else F.lit(0))
+                  for k in range(PIVOTS if turn > 1 else 1)]
         pivots = labelled.groupBy("band").agg(
-            F.min(F.col("node").bitwiseXOR(salt)).alias("pivot"), F.min("label").alias("low"), F.max("label").alias("high")
-        ).where("low < high").select("band", F.col("pivot").bitwiseXOR(salt).alias("pivot"))
-        pairs = labelled.join(pivots, "band").where("node != pivot").select("node", "pivot", "label").distinct()
-        pairs = pairs.join(nodes.select(F.col("node").alias("pivot"), F.col("label").alias("other")), "pivot").where(
-            "label != other").select("node", "pivot")
+            F.min("label").alias("low"), F.max("label").alias("high"),
+            *[c for k, o in enumerate(orders) for c in (F.min_by("node", o).alias(f"p{k}"), F.min_by("label", o).alias(f"l{k}"))]
+        ).where("low < high").select("band", F.inline(F.array_distinct(F.array(*[
+            F.struct(F.col(f"p{k}").alias("pivot"), F.col(f"l{k}").alias("other")) for k in range(len(orders))]))))
+        pairs = labelled.withColumnRenamed("band", "own").join(
+            pivots, (F.col("own") == F.col("band")) & (F.col("label") != F.col("other"))
+        ).select("node", "pivot").distinct()
         compared = append_arrow(
             pairs.join(lists.select(F.col("id").alias("node"), F.col("shingles").alias("left_shingles")), "node")
             .join(lists.select(F.col("id").alias("pivot"), F.col("shingles").alias("right_shingles")), "pivot"),
             _similarity, "similarity double")
         links = stable(compared.where(F.col("similarity") >= threshold).select(
             F.col("node").alias("a"), F.col("pivot").alias("b")))
-        if links.isEmpty():
-            if turn:
-                break
-        else:
+        if not links.isEmpty():
             nodes = connect(nodes, links)
+        elif turn > 1:
+            break
         turn += 1
     grouped = copies.join(nodes, "node", "left").select(
         "one", "two", F.coalesce("label", "node").alias("group_id"))
