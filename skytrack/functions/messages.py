@@ -14,10 +14,6 @@ from pyspark.sql import types as T
 
 from skytrack import schemas
 
-CORRUPT = "_corrupt_record"
-_PARSE_SCHEMA = T.StructType(schemas.WIRE_RECORD.fields + [T.StructField(CORRUPT, T.StringType(), True)])
-_PARSE_OPTIONS = {"columnNameOfCorruptRecord": CORRUPT, "mode": "PERMISSIVE"}
-
 # The four wire fields a record needs before it may be stored.
 REQUIRED_WIRE_FIELDS = ["id_flight", "airline_icao", "aeroport_origin_iata", "aeroport_destination_iata"]
 REQUIRED_FIELDS = ["flight_id", "airline_icao", "origin_iata", "dest_iata"]
@@ -34,30 +30,18 @@ def decode_text(col: Column | str) -> Column:
 
 
 def parse_wire(text: Column) -> Column:
-    """Parse message text into the wire struct plus a corrupt-record column.
+    """Parse message text as the first of two elements of a JSON array.
 
-    The corrupt-record column is set when the text is not a JSON object, and
-    also when some field has a JSON type that does not fit; ``is_json_object``
-    tells the two apart.
+    The array is closed by a null of its own, so it has exactly two elements
+    only if the text is one JSON value with nothing before or after it. A
+    field whose JSON type does not fit becomes null and leaves the others.
     """
-    return F.from_json(text, _PARSE_SCHEMA, _PARSE_OPTIONS)
-
-
-def is_json_object(text: Column, parsed: Column) -> Column:
-    """True when the text is exactly one JSON object.
-
-    The strict check (``try_parse_json``) runs only for the few rows the fast
-    parser flagged, so clean messages are parsed once.
-    """
-    return (
-        F.when(text.isNull() | (F.length(text) == 0) | parsed.isNull(), F.lit(False))
-        .when(parsed[CORRUPT].isNull(), F.lit(True))
-        .otherwise(_variant_is_object(text))
-    )
+    return F.from_json(F.concat(F.lit("["), text, F.lit(",null]")), T.ArrayType(schemas.WIRE_RECORD))
 
 
-def _variant_is_object(text: Column) -> Column:
-    return F.coalesce(F.schema_of_variant(F.try_parse_json(text)).startswith("OBJECT"), F.lit(False))
+def is_json_object(parsed: Column) -> Column:
+    """True when the text given to ``parse_wire`` is exactly one JSON object."""
+    return F.coalesce((F.size(parsed) == 2) & F.get(parsed, F.lit(0)).isNotNull(), F.lit(False))
 
 
 def non_empty(col: Column) -> Column:
@@ -84,7 +68,7 @@ def with_parsed_message(messages: DataFrame) -> DataFrame:
     text = decode_text(F.col("value"))
     parsed = F.transform(
         F.array(parse_wire(text)),
-        lambda wire: F.struct(wire.alias("_wire"), is_json_object(text, wire).alias("_is_object")),
+        lambda both: F.struct(F.get(both, F.lit(0)).alias("_wire"), is_json_object(both).alias("_is_object")),
     )
     return messages.select("*", text.alias("_text"), F.inline(parsed))
 

@@ -73,12 +73,12 @@ def longest_flight(spark: SparkSession, root: str, as_of: int = REPORT_AS_OF) ->
 # Jobs with a sink write into a new folder under the cluster's checkpoint
 # folder and return what they wrote, read back.
 
-MESSAGES_GLOB = "flight_messages.parquet"
 BATCH_CAP = 1000
 
 
 def _landed_topic(root: str) -> topic.TopicSource:
-    return topic.TopicSource(path=root, glob=MESSAGES_GLOB)
+    # As a pattern, the path may be one file or a folder of part files.
+    return topic.TopicSource(path=f"{root.rstrip('/')}/flight_messages.parque[t]")
 
 
 def parse_flight_messages(spark: SparkSession, root: str) -> DataFrame:
@@ -91,7 +91,8 @@ def quarantine_bad_messages(spark: SparkSession, root: str) -> DataFrame:
     rejected = ingest.quarantine_bad_messages(landed.flight_messages(spark, root))
     out = scratch_folder(spark, "quarantine")
     rejected.write.mode("overwrite").partitionBy("reason").parquet(out)
-    return spark.read.parquet(out).select(*ingest.QUARANTINE_COLUMNS)
+    # With a schema, a table without bad messages reads as an empty one.
+    return spark.read.schema(rejected.schema).parquet(out).select(*ingest.QUARANTINE_COLUMNS)
 
 
 def append_flights_by_day(spark: SparkSession, root: str) -> DataFrame:

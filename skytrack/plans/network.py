@@ -16,8 +16,6 @@ from pyspark.sql import functions as F
 from skytrack.config import DEFAULT_HUB_ICAO
 from skytrack.session import checkpoint_root
 
-MAX_ROUNDS = 10_000
-
 
 def _stable(df: DataFrame) -> DataFrame:
     checkpoint_root(df.sparkSession)
@@ -60,7 +58,7 @@ def airport_components(flights: DataFrame) -> DataFrame:
     r = routes(pairs).where(F.col("src") != F.col("dst"))
     edges = _stable(r.unionByName(r.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct())
     labels = _stable(verts.select("airport_icao", F.col("airport_icao").alias("label")))
-    for _ in range(MAX_ROUNDS):
+    while True:
         offered = edges.join(labels.withColumnRenamed("airport_icao", "src"), "src").select(
             F.col("dst").alias("airport_icao"), "label"
         )
@@ -124,6 +122,8 @@ def airport_pagerank(
         dangling_mass = stats["dangling_mass"] or 0.0
         if stats["delta"] < tolerance:
             break
+    else:
+        raise RuntimeError(f"ranks still change by {stats['delta']} after {max_rounds} rounds")
     return ranks.select("airport_icao", "rank")
 
 

@@ -191,19 +191,16 @@ def report_snapshot(
             "continent_mean_duration": continent_mean_duration(recent, airport_feed, airport_details, as_of),
         }
         for name, report in produced.items():
-            (
-                report.withColumn("as_of", F.lit(as_of).cast("bigint"))
-                .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-                .partitionBy("as_of").parquet(f"{root.rstrip('/')}/{name}")
-            )
+            # Written into its own folder, so that an empty report also
+            # replaces the rows of an earlier run.
+            report.write.mode("overwrite").parquet(f"{root.rstrip('/')}/{name}/as_of={as_of}")
     finally:
         recent.unpersist()
     spark = flights.sparkSession
     counts = None
     for name in produced:
         part = (
-            spark.read.parquet(f"{root.rstrip('/')}/{name}")
-            .where(F.col("as_of") == F.lit(as_of))
+            spark.read.parquet(f"{root.rstrip('/')}/{name}/as_of={as_of}")
             .agg(F.count(F.lit(1)).alias("rows"))
             .select(F.lit(name).alias("report"), F.lit(as_of).cast("bigint").alias("as_of"), "rows")
         )

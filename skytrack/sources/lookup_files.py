@@ -18,7 +18,7 @@ CSV_OPTIONS = {
     "sep": ",",
     "quote": '"',
     "escape": '"',
-    "nullValue": "\\N",
+    "nullValue": "\x01",  # a control character, so no name or code equals it
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "encoding": "UTF-8",
@@ -27,11 +27,11 @@ CSV_OPTIONS = {
 
 def _write(df: DataFrame, header: list[str], path: str) -> None:
     renamed = df.toDF(*header)
-    renamed.coalesce(1).write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
+    renamed.repartition(1).write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
 
 
 def _read(spark: SparkSession, schema, path: str) -> DataFrame:
-    return spark.read.schema(schema).options(**CSV_OPTIONS, emptyValue="").csv(path)
+    return spark.read.schema(schema).options(**CSV_OPTIONS, emptyValue="", multiLine=True).csv(path)
 
 
 def write_airlines(airlines: DataFrame, path: str) -> None:

@@ -43,6 +43,13 @@ CASES = [
     (14, json.dumps(wire(id_flight=None)).encode(), "incomplete"),
     (15, b"   ", "malformed"),                                                # blank text
     (16, b"{}", "incomplete"),
+    (17, json.dumps(wire()).encode() + b" trailing", "malformed"),
+    (18, json.dumps(wire()).encode() * 2, "malformed"),
+    (19, json.dumps(wire()).encode() + b"}", "malformed"),
+    (20, json.dumps(wire()).encode() + b"<html>", "malformed"),
+    (21, json.dumps(wire()).encode() + b"], {}", "malformed"),
+    (22, json.dumps(wire()).encode() + b",null", "malformed"),
+    (0, b" " + json.dumps(wire()).encode() + b"\n", None),
 ]
 
 

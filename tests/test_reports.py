@@ -3,7 +3,9 @@
 import pytest
 
 from helpers import AS_OF, airlines_df, airports_dfs, flight_row, flights_df, normalise
+from skytrack.config import REPORT_AS_OF
 from skytrack.plans import reports
+from skytrack.sources import landed
 
 # seq, flight, ingest day, airline, origin, dest, live, departure, arrival, offset
 ROWS = [
@@ -156,3 +158,12 @@ def test_split_duration_matches_arithmetic(spark):
             continue
         rem = int(math.fmod(d, 3600))
         assert (h, m, s) == (math.floor(d / 3600), math.floor(rem / 60), int(math.fmod(rem, 60)))
+
+
+def test_snapshot_of_no_flights_replaces_the_old_one(spark, data_dir, tmp_path_factory):
+    root, out = f"{data_dir}/sf0.001", str(tmp_path_factory.mktemp("snapshot"))
+    flights = landed.flight_days(spark, root)
+    tables = [landed.airport_feed(spark, root), landed.airport_details(spark, root), landed.airline_feed(spark, root)]
+    for rows, empty in ((flights, False), (flights.limit(0), True)):
+        counts = reports.report_snapshot(rows, *tables, REPORT_AS_OF, out).collect()
+        assert len(counts) == 4 and all((r["rows"] == 0) == empty for r in counts)

@@ -115,3 +115,11 @@ def test_recent_days_prune_store_partitions(spark, tmp_folder):
     plan = recent._jdf.queryExecution().executedPlan().toString()
     partition_filters = plan.split("PartitionFilters: [")[1].split("]")[0]
     assert "year" in partition_filters and "day" in partition_filters
+
+
+def test_lookup_values_with_newlines_and_backslashes(spark, tmp_folder):
+    rows = [("Two\nlines", "A1", "AAA"), ("\\N", "A2", "AAB"), (None, "", None), ('"quoted", name', "A3", "AAC")]
+    airlines = spark.createDataFrame(rows, schemas.AIRLINES)
+    lookup_files.write_airlines(airlines, f"{tmp_folder}/airlines")
+    assert sorted(map(str, lookup_files.read_airlines(spark, f"{tmp_folder}/airlines").collect())) == sorted(
+        map(str, airlines.collect()))

@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from helpers import same_rows
+from skytrack import jobs
 from skytrack.plans import ingest
 from skytrack.sources import landed, store, topic
 from skytrack.streaming import ingest as stream_ingest
@@ -165,3 +166,12 @@ def test_changelog_replay_changes_nothing(spark, tmp_path_factory):
     log(spark.createDataFrame([("a", 2)], schema), 1)  # the same batch replayed
     rows = sorted(tuple(r) for r in sinks.read_latest(spark, path, schema, ["k"]).collect())
     assert rows == [("a", 2), ("b", 1)]
+
+
+def test_a_folder_of_part_files_streams_like_one_file(spark, data_dir, tmp_path_factory):
+    folder = str(tmp_path_factory.mktemp("tables"))
+    table = spark.read.parquet(f"{data_dir}/sf0.001/flight_messages.parquet")
+    table.repartition(3).write.parquet(f"{folder}/flight_messages.parquet")
+    for job in (jobs.stream_flights_per_hour, jobs.ingest_flight_stream):
+        one, parts = (job(spark, root).collect() for root in (f"{data_dir}/sf0.001", folder))
+        assert one and sorted(map(str, one)) == sorted(map(str, parts))
