@@ -23,6 +23,13 @@ class Chains:
         return Chains(self.at[low:high] - start, self.feature[low:high], self.first[start:end])
 
 
+def join_chains(parts: list[Chains]) -> Chains:
+    """The chains of all parts, one after another."""
+    before = np.cumsum([0] + [len(p.first) for p in parts])
+    return Chains(np.concatenate([p.at + b for p, b in zip(parts, before, strict=False)]),
+                  np.concatenate([p.feature for p in parts]), np.concatenate([p.first for p in parts]))
+
+
 @dataclass
 class ChainModel:
     weights: np.ndarray  # labels x features

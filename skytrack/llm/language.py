@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skytrack.llm.crf import ChainModel, Chains, fit
+from skytrack.llm.crf import ChainModel, Chains, fit, join_chains
 from skytrack.llm.tables import append_arrow, bounded_sample
 from skytrack.llm.texts import BYTE_VALUES, SPACE, RangeHash, Words, mix, split_words, text_chunks
 
@@ -76,12 +76,16 @@ def train(texts: list[str], langs: list[str], seed: int = 0) -> tuple[list[str],
     """Fit lexicon and model. The documents are in one language each, so
     snippets of several are strung together to show what switches look like."""
     names = sorted(set(langs))
-    words = _split(pa.array(texts, pa.large_string()))
-    label = np.array([names.index(x) for x in langs], np.int64)[words.text]
-    lexicon = Lexicon(words.hash, label, len(names))
-    at, feature = word_features(words, lexicon)
-    snippet = (np.arange(len(label)) - words.first[words.text]) // SNIPPET
-    begins = np.flatnonzero(np.diff(snippet, prepend=-1) | np.diff(words.text, prepend=-1))
+    lang = np.array([names.index(x) for x in langs], np.int64)
+    split = [(at, _split(chunk)) for at, chunk in text_chunks(pa.array(texts, pa.large_string()), 1 << 19)]
+    label = np.concatenate([lang[at + w.text] for at, w in split])
+    lexicon = Lexicon(np.concatenate([w.hash for _, w in split]), label, len(names))
+    text = np.concatenate([at + w.text for at, w in split])
+    whole = join_chains([Chains(*word_features(w, lexicon), np.zeros(len(w.hash), bool)) for _, w in split])
+    at, feature = whole.at, whole.feature
+    starts = np.searchsorted(text, np.arange(len(texts)))
+    snippet = (np.arange(len(label)) - starts[text]) // SNIPPET
+    begins = np.flatnonzero(np.diff(snippet, prepend=-1) | np.diff(text, prepend=-1))
     sizes = np.diff(np.append(begins, len(label)))
     order = np.random.default_rng(seed).permutation(len(begins))
     place = np.empty(len(begins), np.int64)

@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skytrack.llm.crf import ChainModel, Chains, fit
+from skytrack.llm.crf import ChainModel, Chains, fit, join_chains
 from skytrack.llm.tables import append_arrow, bounded_sample
 from skytrack.llm.texts import WHITESPACE_WORDS, byte_buffer, split_words, text_chunks
 
@@ -107,10 +107,14 @@ def calibrate(score: np.ndarray, label: np.ndarray, turns: int = 50) -> np.ndarr
 
 
 def train(texts: list[str], label: list[int]) -> tuple[ChainModel, np.ndarray]:
-    column, label = pa.array(texts, pa.large_string()).cast(pa.large_binary()), np.array(label)
-    chains, text, _ = line_features(column)
-    model = fit(chains, label[text], 2, FEATURES, epochs=15, batch=2000, rate=0.1, decay=1e-4)
-    return model, calibrate(raw_scores(model, column), label)
+    column, label = pa.array(texts, pa.large_string()), np.array(label)
+    parts, of_line = [], []
+    for at, chunk in text_chunks(column):
+        chains, text, _ = line_features(chunk)
+        parts.append(chains)
+        of_line.append(label[at + text])
+    model = fit(join_chains(parts), np.concatenate(of_line), 2, FEATURES, epochs=15, batch=2000, rate=0.1, decay=1e-4)
+    return model, calibrate(np.concatenate([raw_scores(model, chunk) for _, chunk in text_chunks(column)]), label)
 
 
 def _score(text_col: str, shared):
