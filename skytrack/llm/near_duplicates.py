@@ -22,7 +22,8 @@ from skytrack.llm.texts import (
 )
 
 BANDS, ROWS = 24, 5  # a pair at 0.8 shares no band with probability 0.00007
-PIVOTS = 4  # per bucket, once most copies are joined
+PIVOTS = 4  # per large bucket, once most copies are joined
+SMALL = 16  # documents in a bucket that are all compared with each other
 SECOND_BASE = 0xC2B2AE3D27D4EB4F
 
 
@@ -153,6 +154,12 @@ def connect(nodes: DataFrame, links: DataFrame) -> DataFrame:
             return nodes
 
 
+def _pairs_within(labelled: DataFrame) -> DataFrame:
+    """(node, pivot): all pairs of a bucket that are not in one group yet."""
+    other = labelled.select(F.col("band").alias("own"), F.col("node").alias("pivot"), F.col("label").alias("other"))
+    return labelled.join(other, F.expr("band = own and node < pivot and label != other")).select("node", "pivot")
+
+
 def duplicate_groups(
     docs: DataFrame, threshold: float = 0.8, shingle: int = 5, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
@@ -160,11 +167,12 @@ def duplicate_groups(
     the smallest id of the group.
 
     Exact copies (equal words) are one document for the search. In each band
-    bucket all documents are compared with one pivot, never with each other;
-    further turns take other pivots in buckets whose documents are still in
-    different groups, until a turn finds no new link. Texts that are null or
-    without words, and rows without an id, stay alone (the latter are left
-    out). Rows repeating an id count as one document.
+    bucket all documents are first compared with one pivot, which joins most
+    copies. What is still apart in a bucket of up to ``SMALL`` documents is
+    then compared pair by pair. Larger buckets never are: they take further
+    pivots until a turn finds no new link. Texts that are null or without
+    words, and rows without an id, stay alone (the latter are left out). Rows
+    repeating an id count as one document.
     """
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")).where("id is not null")
     sketches = stable(append_arrow(texts, _sketch(shingle), "one long, two long, bands array<long>").drop("text"))
@@ -184,8 +192,8 @@ def duplicate_groups(
         # XOR with a number orders the ids anew and can be undone. In the first
         # turn a few bands share one order, so that a document meets few
         # pivots and most copies join; then each band has a pivot of its own,
-        # and at last several. Buckets of two are done after one comparison.
-        open_buckets = buckets.where("slot < 8" if turn == 0 else "true" if turn == 1 else "n > 2")
+        # and at last several.
+        open_buckets = buckets.where("slot < 8" if turn == 0 else "true" if turn == 1 else f"n > {SMALL}")
         labelled = open_buckets.join(nodes, "node")
         orders = [F.col("node").bitwiseXOR(F.xxhash64(F.lit(turn), F.lit(k), F.col("slot")) if turn else F.lit(0))
                   for k in range(PIVOTS if turn > 1 else 1)]
@@ -196,9 +204,11 @@ def duplicate_groups(
             F.struct(F.col(f"p{k}").alias("pivot"), F.col(f"l{k}").alias("other")) for k in range(len(orders))]))))
         pairs = labelled.withColumnRenamed("band", "own").join(
             pivots, (F.col("own") == F.col("band")) & (F.col("label") != F.col("other"))
-        ).select("node", "pivot").distinct()
+        ).select("node", "pivot")
+        if turn == 2:  # buckets of two were done by their pivot
+            pairs = pairs.union(_pairs_within(buckets.where(f"n between 3 and {SMALL}").join(nodes, "node")))
         compared = append_arrow(
-            pairs.join(lists.select(F.col("id").alias("node"), F.col("shingles").alias("left_shingles")), "node")
+            pairs.distinct().join(lists.select(F.col("id").alias("node"), F.col("shingles").alias("left_shingles")), "node")
             .join(lists.select(F.col("id").alias("pivot"), F.col("shingles").alias("right_shingles")), "pivot"),
             _similarity, "similarity double")
         links = stable(compared.where(F.col("similarity") >= threshold).select(
