@@ -9,6 +9,8 @@ take ``as_of`` (UTC epoch seconds) and default to
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from skytrack.config import DEFAULT_HUB_ICAO, REPORT_AS_OF
@@ -18,6 +20,8 @@ from skytrack.sources import landed, lookup_files, store, topic
 from skytrack.streaming import ingest as stream_ingest
 from skytrack.streaming import monitors, sinks, watermark
 
+log = logging.getLogger(__name__)
+
 
 # -- reports ---------------------------------------------------------------
 
@@ -92,7 +96,10 @@ def quarantine_bad_messages(spark: SparkSession, root: str) -> DataFrame:
     out = scratch_folder(spark, "quarantine")
     rejected.write.mode("overwrite").partitionBy("reason").parquet(out)
     # With a schema, a table without bad messages reads as an empty one.
-    return spark.read.schema(rejected.schema).parquet(out).select(*ingest.QUARANTINE_COLUMNS)
+    stored = spark.read.schema(rejected.schema).parquet(out).select(*ingest.QUARANTINE_COLUMNS)
+    for row in ingest.rejected_per_reason(stored).collect():
+        log.info("%s messages rejected as %s", row["rejected"], row["reason"])
+    return stored
 
 
 def append_flights_by_day(spark: SparkSession, root: str) -> DataFrame:
@@ -111,8 +118,14 @@ def compact_flight_days(spark: SparkSession, root: str) -> DataFrame:
 
 
 def produce_flight_messages(spark: SparkSession, root: str) -> DataFrame:
-    """Listed flights with their detail documents, flattened into complete records to publish."""
-    return ingest.produce_flight_messages(landed.flight_list(spark, root), landed.flight_details(spark, root))
+    """Listed flights with their detail documents, flattened into complete records and published as messages."""
+    records = ingest.feed_records(landed.flight_list(spark, root), landed.flight_details(spark, root))
+    out = scratch_folder(spark, "records")
+    records.write.mode("overwrite").parquet(out)
+    published = spark.read.schema(records.schema).parquet(out)
+    target = topic.TopicSource(path=scratch_folder(spark, "topic"))
+    topic.publish(ingest.records_to_messages(published), target)
+    return published.drop("_fetched_s")
 
 
 def carry_forward_fields(spark: SparkSession, root: str) -> DataFrame:

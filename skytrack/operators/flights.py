@@ -31,7 +31,7 @@ def recent_days(flights: DataFrame, as_of: int, days: int = 2) -> DataFrame:
     Calendar days, not a rolling window. The predicate is on ``ingest_date``
     and on the ``year/month/day`` partition columns, so a day-partitioned
     store is pruned to those folders and a flat file is pruned by row-group
-    statistics.
+    statistics. Rows read from single day folders have only the date.
     """
     dates = as_of_days(as_of, days)
     by_date = F.col("ingest_date").isin([F.lit(d).cast("date") for d in dates])
@@ -40,7 +40,8 @@ def recent_days(flights: DataFrame, as_of: int, days: int = 2) -> DataFrame:
         y, m, dd = (int(x) for x in d.split("-"))
         one = (F.col("year") == y) & (F.col("month") == m) & (F.col("day") == dd)
         parts = one if parts is None else parts | one
-    return flights.where(by_date & parts)
+    foldered = {"year", "month", "day"} <= set(flights.columns)
+    return flights.where(by_date & parts if foldered else by_date)
 
 
 def day_window(flights: DataFrame, as_of: int, days: int = 2, columns: list[str] | None = None) -> DataFrame:

@@ -26,13 +26,16 @@ def zone_by_iata(airport_details: DataFrame) -> DataFrame:
     return usable.groupBy("iata").agg(latest).select("iata", F.col("_z.zone_name").alias("zone_name"))
 
 
-def airport_dimension(airport_feed: DataFrame, airport_details: DataFrame) -> DataFrame:
+def airport_dimension(airport_feed: DataFrame, airport_details: DataFrame | None) -> DataFrame:
     """Airport rows enriched with their continent.
 
     One row per airport feed row whose IATA code exactly matches a code with
     a usable zone; feed rows with a null or unmatched code are dropped, and
-    repeated feed rows stay repeated.
+    repeated feed rows stay repeated. Without details, ``airport_feed`` is a
+    refreshed airport lookup, which has the continents already.
     """
+    if airport_details is None:
+        return airport_feed
     zones = zone_by_iata(airport_details)
     return airport_feed.join(zones, "iata", "inner").select(
         "iata", "icao", F.col("name").alias("airport_name"), "country",
@@ -53,7 +56,10 @@ def icao_continent_set(airports: DataFrame) -> DataFrame:
 
 
 def airline_names(airline_feed: DataFrame) -> DataFrame:
-    """(airline_icao, airline_name): every feed row, repeats included."""
+    """(airline_icao, airline_name): every row of the airline feed or of a
+    refreshed airline lookup, repeats included."""
+    if "airline_icao" in airline_feed.columns:
+        return airline_feed.where(F.col("airline_icao").isNotNull()).select("airline_icao", "airline_name")
     return airline_feed.where(F.col("icao").isNotNull()).select(
         F.col("icao").alias("airline_icao"), F.col("name").alias("airline_name")
     )

@@ -50,12 +50,14 @@ def approx_duration_quantiles_by_continent(
 
 def route_message_counts(messages: DataFrame) -> DataFrame:
     """(origin_icao, dest_icao, message_count) over accepted messages with a route."""
-    parsed = msg.with_parsed_message(distinct_messages(messages.select("partition", "offset", "value")))
+    parsed = msg.with_parsed_message(messages.select("partition", "offset", "value"))
     routed = parsed.where(msg.rejection_reason().isNull()).select(
+        "partition", "offset",
         F.col("_wire.aeroport_origin_icao").alias("origin_icao"),
         F.col("_wire.aeroport_destination_icao").alias("dest_icao"),
     ).where(F.col("origin_icao").isNotNull() & F.col("dest_icao").isNotNull())
-    return routed.groupBy("origin_icao", "dest_icao").agg(F.count(F.lit(1)).alias("message_count"))
+    # Copies are removed from the narrow rows, so no message body is shuffled.
+    return distinct_messages(routed).groupBy("origin_icao", "dest_icao").agg(F.count(F.lit(1)).alias("message_count"))
 
 
 def approx_top_routes(messages: DataFrame, share: float = 0.001) -> DataFrame:

@@ -13,10 +13,11 @@ from skytrack.plans.ingest import distinct_messages
 
 def unknown_airline_codes(flights: DataFrame, airline_feed: DataFrame) -> DataFrame:
     """Designators of stored records that the airline list does not know."""
-    records = flights.select("seq", "airline_icao", "flight_id").dropDuplicates(["seq"])
+    records = flights.select("seq", "airline_icao", "flight_id")
     known = airline_feed.where(F.col("icao").isNotNull()).select(F.col("icao").alias("airline_icao")).distinct()
     return (
         records.join(known, "airline_icao", "left_anti")
+        .dropDuplicates(["seq"])
         .groupBy("airline_icao")
         .agg(F.count(F.lit(1)).alias("record_count"), F.count_distinct("flight_id").alias("flight_count"))
     )
@@ -24,20 +25,20 @@ def unknown_airline_codes(flights: DataFrame, airline_feed: DataFrame) -> DataFr
 
 def unknown_airport_codes(flights: DataFrame, airport_feed: DataFrame) -> DataFrame:
     """ICAO codes of stored records unknown to the airport list, by role."""
-    records = flights.select("seq", "flight_id", "origin_icao", "dest_icao").dropDuplicates(["seq"])
-    uses = records.select(
-        "flight_id",
+    uses = flights.select(
+        "seq", "flight_id",
         F.explode(
             F.array(
                 F.struct(F.col("origin_icao").alias("code"), F.lit(1).alias("o"), F.lit(0).alias("d")),
                 F.struct(F.col("dest_icao").alias("code"), F.lit(0).alias("o"), F.lit(1).alias("d")),
             )
         ).alias("u"),
-    ).select("flight_id", F.col("u.code").alias("airport_icao"), "u.o", "u.d")
+    ).select("seq", "flight_id", F.col("u.code").alias("airport_icao"), "u.o", "u.d")
     known = airport_feed.where(F.col("icao").isNotNull()).select(F.col("icao").alias("airport_icao")).distinct()
     return (
         uses.where(F.col("airport_icao").isNotNull())
         .join(known, "airport_icao", "left_anti")
+        .dropDuplicates(["seq", "o"])
         .groupBy("airport_icao")
         .agg(
             F.sum("o").cast("bigint").alias("as_origin"),
@@ -105,8 +106,8 @@ def poll_coverage(flight_list: DataFrame, flight_details: DataFrame) -> DataFram
 def store_reconciliation(messages: DataFrame, flights: DataFrame) -> DataFrame:
     """Per UTC day: flights published on the topic, flights stored, and those
     only on one side. Computed by grouping a union of both sides, so no
-    outer join is needed."""
-    parsed = msg.with_parsed_message(distinct_messages(messages.select("partition", "offset", "timestamp", "value")))
+    outer join is needed; repeated messages do not change a flight's maximum."""
+    parsed = msg.with_parsed_message(messages.select("timestamp", "value"))
     published = parsed.where(msg.rejection_reason().isNull()).select(
         utc_date(epoch_seconds(F.col("timestamp"))).alias("day"),
         F.col("_wire.id_flight").alias("flight_id"), F.lit(1).alias("p"), F.lit(0).alias("s"),

@@ -58,7 +58,7 @@ def ongoing_by_airline(flights: DataFrame, airline_feed: DataFrame, as_of: int)
 
 
 def regional_by_airline(
-    flights: DataFrame, airport_feed: DataFrame, airport_details: DataFrame, airline_feed: DataFrame, as_of: int
+    flights: DataFrame, airport_feed: DataFrame, airport_details: DataFrame | None, airline_feed: DataFrame, as_of: int
 ) -> DataFrame:
     """Same-continent counts per (continent, airline), continent dropped.
 
@@ -103,7 +103,7 @@ def ongoing_by_duration(flights: DataFrame, as_of: int) -> DataFrame:
 
 
 def continent_mean_duration(
-    flights: DataFrame, airport_feed: DataFrame, airport_details: DataFrame, as_of: int
+    flights: DataFrame, airport_feed: DataFrame, airport_details: DataFrame | None, as_of: int
 ) -> DataFrame:
     """Mean duration in hours per continent touched by a flight.
 
@@ -140,7 +140,7 @@ def busiest_airline(flights: DataFrame, airline_feed: DataFrame, as_of: int) ->
 
 
 def regional_leaders(
-    flights: DataFrame, airport_feed: DataFrame, airport_details: DataFrame, airline_feed: DataFrame, as_of: int
+    flights: DataFrame, airport_feed: DataFrame, airport_details: DataFrame | None, airline_feed: DataFrame, as_of: int
 ) -> DataFrame:
     """Per continent, the airline with the most active flights whose origin
     and destination both lie in it."""
@@ -173,7 +173,7 @@ def longest_flight(flights: DataFrame, as_of: int) -> DataFrame:
 
 
 def report_snapshot(
-    flights: DataFrame, airport_feed: DataFrame, airport_details: DataFrame, airline_feed: DataFrame,
+    flights: DataFrame, airport_feed: DataFrame, airport_details: DataFrame | None, airline_feed: DataFrame,
     as_of: int, root: str,
 ) -> DataFrame:
     """Evaluate the four classic reports at ``as_of`` and write each under

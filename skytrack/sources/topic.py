@@ -18,6 +18,9 @@ from skytrack import schemas
 from skytrack.functions.messages import encode_record
 
 
+BATCH_BYTES = 1 << 30  # of files in one micro-batch, unless a cap is given
+
+
 @dataclass
 class TopicSource:
     """Where a stream reads the topic from.
@@ -41,7 +44,8 @@ def read_stream(spark: SparkSession, source: TopicSource, max_per_batch: int | N
 
     ``max_per_batch`` caps a micro-batch: in messages for Kafka, in files for
     a file topic (whose files are written with at most that many messages,
-    see :func:`land`).
+    see :func:`land`). Without it, files make batches of ``BATCH_BYTES``, so
+    a backlog is never taken as one batch.
     """
     if source.is_kafka:
         reader = spark.readStream.format("kafka").options(**source.kafka).option("startingOffsets", "earliest")
@@ -53,6 +57,8 @@ def read_stream(spark: SparkSession, source: TopicSource, max_per_batch: int | N
         reader = reader.option("pathGlobFilter", source.glob)
     if max_per_batch:
         reader = reader.option("maxFilesPerTrigger", "1")
+    else:
+        reader = reader.option("maxBytesPerTrigger", str(BATCH_BYTES))
     return reader.parquet(source.path)
 
 
@@ -82,11 +88,11 @@ def envelope(
 
 
 def publish(messages: DataFrame, source: TopicSource, max_per_file: int | None = None) -> None:
-    """Send envelope rows to the topic: Kafka (key, value, topic, partition)
-    or appended Parquet files of at most ``max_per_file`` messages."""
+    """Send envelope rows to the topic: Kafka, which places
+    messages by their key, or appended Parquet files of at most ``max_per_file`` messages."""
     if source.is_kafka:
         opts = {k: v for k, v in source.kafka.items() if k.startswith("kafka.")}
-        messages.select("key", "value", "topic", "partition").write.format("kafka").options(**opts).save()
+        messages.select("key", "value", "topic").write.format("kafka").options(**opts).save()
         return
     writer = messages.select(*schemas.MESSAGE_ENVELOPE.fieldNames()).write.mode("append")
     if max_per_file:

@@ -4,8 +4,8 @@ import pytest
 
 from helpers import AS_OF, airlines_df, airports_dfs, flight_row, flights_df, normalise
 from skytrack.config import REPORT_AS_OF
-from skytrack.plans import reports
-from skytrack.sources import landed
+from skytrack.plans import dimensions, reports
+from skytrack.sources import landed, lookup_files, store
 
 # seq, flight, ingest day, airline, origin, dest, live, departure, arrival, offset
 ROWS = [
@@ -167,3 +167,19 @@ def test_snapshot_of_no_flights_replaces_the_old_one(spark, data_dir, tmp_path_f
     for rows, empty in ((flights, False), (flights.limit(0), True)):
         counts = reports.report_snapshot(rows, *tables, REPORT_AS_OF, out).collect()
         assert len(counts) == 4 and all((r["rows"] == 0) == empty for r in counts)
+
+
+def test_reports_over_day_folders_and_refreshed_lookups(spark, inputs, tmp_path_factory):
+    flights, feed, details, airlines = inputs
+    root = str(tmp_path_factory.mktemp("files"))
+    store.append_by_day(flights, f"{root}/store")
+    lookup_files.write_airports(dimensions.refresh_airports(feed, details), f"{root}/airports")
+    lookup_files.write_airlines(dimensions.refresh_airlines(airlines), f"{root}/airlines")
+    stored = store.scan_flights(spark, [f"{root}/store/year=*/month=*/day=*"])
+    airports, names = lookup_files.read_airports(spark, f"{root}/airports"), lookup_files.read_airlines(spark, f"{root}/airlines")
+    for report, lookups, files in (
+        (reports.continent_mean_duration, (feed, details), (airports, None)),
+        (reports.ongoing_by_airline, (airlines,), (names,)),
+        (reports.regional_by_airline, (feed, details, airlines), (airports, None, names)),
+    ):
+        assert report(stored, *files, AS_OF).collect() == report(flights, *lookups, AS_OF).collect()

@@ -2,6 +2,8 @@
 
 import os
 
+from pyspark.sql import functions as F
+
 from helpers import flight_row, flights_df, normalise
 from skytrack import schemas
 from skytrack.sources import lookup_files, store
@@ -123,3 +125,19 @@ def test_lookup_values_with_newlines_and_backslashes(spark, tmp_folder):
     lookup_files.write_airlines(airlines, f"{tmp_folder}/airlines")
     assert sorted(map(str, lookup_files.read_airlines(spark, f"{tmp_folder}/airlines").collect())) == sorted(
         map(str, airlines.collect()))
+
+
+def test_equal_offsets_of_two_partitions_across_batches(spark, tmp_folder):
+    root = f"{tmp_folder}/store"
+
+    def batch(airline, partition):
+        row = (5, "f1", 0, airline, "AAAA", "BBBB", True, -3600, 3600, 0)
+        return flights_df(spark, [flight_row(*row)]).withColumn(store.TIE, F.lit(partition))
+
+    store.upsert(batch("AL1", 1), root)
+    store.upsert(batch("AL2", 0), root)
+    kept = store.read_store(spark, root)
+    assert kept.columns == schemas.STORE_COLUMNS
+    assert [r["airline_icao"] for r in kept.collect()] == ["AL1"]
+    store.upsert(batch("AL3", 2), root)
+    assert [r["airline_icao"] for r in store.read_store(spark, root).collect()] == ["AL3"]
