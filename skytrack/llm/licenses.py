@@ -1,14 +1,16 @@
 """License detection by ordered signature rules.
 
 A rule is a pattern over words, a label and a priority. Texts without any
-license word are passed over after one scan, and each rule also needs its own
-keyword. Where findings overlap, one that lies inside another of at least its
+piece that some rule requires are passed over early, and each rule also needs
+its own keyword. Where findings overlap, one that lies inside another of at least its
 priority is dropped: "apache license" inside "licensed under the apache
 license version 2 0" says nothing more.
 """
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -120,11 +122,6 @@ gpl | redistribute | 0.8 | you can redistribute it and or modify it under the te
 unlicense | unencumbered | 0.9 | free and unencumbered software released into the public domain
 """
 TAG = 1.0, "spdx license identifier "
-
-GATE = (r"(?i)licen[cs]e|copyright|spdx|creative|\bcc0?\b|reserved|public domain|permission|redistribut|altered source"
-        r"|unencumbered")
-
-
 def rules() -> list[tuple[str, str, float, str]]:
     """(label, keyword, priority, pattern), highest priority first."""
     out = []
@@ -139,6 +136,26 @@ def rules() -> list[tuple[str, str, float, str]]:
     return sorted(out, key=lambda r: -r[2])
 
 
+def required(pattern: str) -> str:
+    """The longest piece of text that every match of ``pattern`` contains."""
+    before = None
+    while before != pattern:
+        before, pattern = pattern, re.sub(r"\([^()]*\)\??", "\n", pattern)
+    return max(re.split(r"\n|\[[^]]*\]|.\?", pattern), key=len)
+
+
+def gate() -> list[str]:
+    """Pieces of text of which every phrase and every finding has one."""
+    pieces = {p: p for p in PHRASES}
+    for line in [*NAMES.strip().splitlines(), *TEXTS.strip().splitlines()]:
+        keyword, pattern = line.split("|")[1].strip(), re.split(r" \| (?:[\d.]+ \| )?", line, maxsplit=2)[2]
+        # A choice between whole names has only the keyword in common.
+        plain = re.sub(r"\([^()]*\)", "", re.sub(r"\([^()]*\)", "", pattern))
+        pieces[pattern] = keyword if "|" in plain else required(pattern)
+    words = {"licen" if "licen" in p else p for p in pieces.values()}
+    return sorted(w for w in words if not any(o != w and o in w for o in words))
+
+
 def spaces(text: Column) -> Column:
     return F.length(text) - F.length(F.replace(text, F.lit(" "), F.lit("")))
 
@@ -203,7 +220,7 @@ def detect_licenses(docs: DataFrame, text_col: str = "text") -> DataFrame:
         phrases = F.flatten(F.array(*[labelled(places(words, F.lit(p)), label) for p, label in PHRASES.items()]))
         return F.struct(phrases.alias("phrases"), detections(words).alias("detections"))
 
-    found = F.when(text.rlike(GATE), let(F.translate("_words", UPPER, LOWER), scanned))
+    found = F.when(F.col("_words").rlike("(?i)" + "|".join(gate())), let(F.translate("_words", UPPER, LOWER), scanned))
     kinds = "array<struct<start:int,end:int,label:string>>", "array<struct<start:int,end:int,label:string,priority:double,rule:int>>"
     out = spaced.withColumn("_found", found).withColumns({
         "n_words": F.greatest(spaces(F.col("_words")) - 1, F.lit(0)).cast("long"),

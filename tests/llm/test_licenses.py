@@ -1,7 +1,7 @@
 import re
 
 from skytrack.llm import jobs
-from skytrack.llm.licenses import PHRASES, detect_licenses, rules
+from skytrack.llm.licenses import PHRASES, detect_licenses, gate, rules
 
 LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
 
@@ -39,6 +39,22 @@ def test_rules_add_versions_and_suppress_inner_findings(spark):
     assert got[4].score == 0.0 and detect_licenses(docs.limit(0)).count() == 0
 
 
+def shortest_match(pattern):
+    pattern = re.sub(r"[^)\]]\?", "", pattern)
+    while "(" in pattern:
+        pattern = re.sub(r"\(([^()]*)\)(\??)", lambda m: "" if m[2] else min(m[1].split("|"), key=len), pattern)
+    return re.sub(r"\[(.)[^]]*\]", r"\1", min(pattern.split("|"), key=len))
+
+
+def test_no_finding_is_passed_over(spark):
+    pieces = re.compile("|".join(gate()))
+    assert [p for p in [*PHRASES, *[shortest_match(r[3]) for r in rules()]] if not pieces.search(p)] == []
+    texts = {"see CC_BY": ["cc-by"], "3-Clause BSD": ["bsd-3-clause"], "MIT No Attribution": ["mit-0"],
+             "in the public\ndomain": ["public-domain"]}
+    docs = spark.createDataFrame([(t,) for t in texts], "text string")
+    assert {r.text: r.labels for r in detect_licenses(docs).collect()} == texts
+
+
 def test_whole_table(spark, data_dir):
     folder = f"{data_dir}/sf0.01"
     texts = {r.doc_id: r.text for r in spark.read.parquet(f"{folder}/documents.parquet").collect()}
