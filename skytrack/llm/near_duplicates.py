@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from skytrack.llm.tables import append_arrow, stable
@@ -24,6 +24,7 @@ from skytrack.llm.texts import (
 BANDS, ROWS = 24, 5  # a pair at 0.8 shares no band with probability 0.00007
 PIVOTS = 4  # per large bucket, once most copies are joined
 SMALL = 16  # documents in a bucket that are all compared with each other
+CELL = 1000  # documents with one shingle that a task pairs with each other
 SECOND_BASE = 0xC2B2AE3D27D4EB4F
 
 
@@ -160,6 +161,44 @@ def _pairs_within(labelled: DataFrame) -> DataFrame:
     return labelled.join(other, F.expr("band = own and node < pivot and label != other")).select("node", "pivot")
 
 
+def _shares(batch: pa.RecordBatch):
+    """Different shingles of a text, and the share of its weight each has."""
+    found = [np.unique(np.frombuffer(s.as_buffer(), np.uint32), return_counts=True) for s in batch.column("shingles")]
+    return [v.view(np.int32) for v, _ in found], [n / n.sum() for _, n in found]
+
+
+def _pairs_by_rare_shingles(apart: DataFrame, lists: DataFrame, threshold: float) -> DataFrame:
+    """(node, pivot): all pairs of different groups that can be similar by
+    ``threshold``, given (node, label) and the documents' shingle lists.
+
+    If shares u and v of two documents' weights are not in the other one,
+    their index is at most 1 / (1 + u / (1 - u) + v / (1 - v)). With all
+    shingles in one order, rarest first, nothing ahead of the first shingle
+    that two documents share is in both. So they only have to meet at shingles
+    where the shares ahead still allow the threshold; what is common to
+    thousands of pages rarely is among them.
+    """
+    room = 1 / threshold - 1 + 1e-9
+    parts = append_arrow(
+        apart.join(lists.withColumnRenamed("id", "node"), "node"), _shares, "shingle array<int>, part array<double>"
+    ).select("node", "label", F.inline(F.arrays_zip("shingle", "part")))
+    # Shingles of one group only are in no pair, so they come first of all.
+    shared = parts.groupBy("shingle").agg(
+        F.count(F.lit(1)).alias("n"), F.min("label").alias("low"), F.max("label").alias("high")
+    ).where("low < high").select("shingle", "n")
+    own = Window.partitionBy("node")
+    rest = F.sum("part").over(own.orderBy(F.desc("n"), F.desc("shingle")).rowsBetween(Window.unboundedPreceding, 0))
+    # A shingle that occurs often is dealt over a grid of side x side tasks.
+    met = stable(parts.join(shared, "shingle").withColumn("room", room + 1 - 1 / rest).where("room >= 0").select(
+        "shingle", "node", "label", "room", F.ceil(F.sqrt(F.col("n") / CELL)).cast("int").alias("side")))
+    place, every = F.pmod(F.xxhash64("node"), F.col("side")).cast("int"), F.explode(F.sequence(F.lit(0), F.col("side") - 1))
+    left = met.select("shingle", "node", "label", "room", place.alias("row"), every.alias("column"))
+    right = met.select("shingle", F.col("node").alias("pivot"), F.col("label").alias("other"), F.col("room").alias("left_over"),
+                       every.alias("row"), place.alias("column"))
+    return left.join(right, ["shingle", "row", "column"]).where(
+        f"node < pivot and label != other and room + left_over >= {room!r}").select("node", "pivot")
+
+
 def duplicate_groups(
     docs: DataFrame, threshold: float = 0.8, shingle: int = 5, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
@@ -169,8 +208,9 @@ def duplicate_groups(
     Exact copies (equal words) are one document for the search. In each band
     bucket all documents are first compared with one pivot, which joins most
     copies. What is still apart in a bucket of up to ``SMALL`` documents is
-    then compared pair by pair. Larger buckets never are: they take further
-    pivots until a turn finds no new link. Texts that are null or without
+    then compared pair by pair. Larger buckets take further pivots until a turn
+    finds no new link; documents still apart in them are then compared with all
+    that share enough of their rare shingles. Texts that are null or without
     words, and rows without an id, stay alone (the latter are left out). Rows
     repeating an id count as one document.
     """
@@ -187,6 +227,15 @@ def duplicate_groups(
     lists = stable(append_arrow(
         texts.join(members, "id", "left_semi").dropDuplicates(["id"]), _shingle_lists(shingle), "shingles binary"
     ).drop("text"))
+
+    def links_among(pairs: DataFrame) -> DataFrame:
+        compared = append_arrow(
+            pairs.distinct().join(lists.select(F.col("id").alias("node"), F.col("shingles").alias("left_shingles")), "node")
+            .join(lists.select(F.col("id").alias("pivot"), F.col("shingles").alias("right_shingles")), "pivot"),
+            _similarity, "similarity double")
+        return stable(compared.where(F.col("similarity") >= threshold).select(
+            F.col("node").alias("a"), F.col("pivot").alias("b")))
+
     nodes, turn = stable(members.select(F.col("id").alias("node"), F.col("id").alias("label"))), 0
     while True:
         # XOR with a number orders the ids anew and can be undone. In the first
@@ -207,17 +256,19 @@ def duplicate_groups(
         ).select("node", "pivot")
         if turn == 2:  # buckets of two were done by their pivot
             pairs = pairs.union(_pairs_within(buckets.where(f"n between 3 and {SMALL}").join(nodes, "node")))
-        compared = append_arrow(
-            pairs.distinct().join(lists.select(F.col("id").alias("node"), F.col("shingles").alias("left_shingles")), "node")
-            .join(lists.select(F.col("id").alias("pivot"), F.col("shingles").alias("right_shingles")), "pivot"),
-            _similarity, "similarity double")
-        links = stable(compared.where(F.col("similarity") >= threshold).select(
-            F.col("node").alias("a"), F.col("pivot").alias("b")))
+        links = links_among(pairs)
         if not links.isEmpty():
             nodes = connect(nodes, links)
         elif turn > 1:
             break
         turn += 1
+    large = buckets.where(f"n > {SMALL}").join(nodes, "node")
+    mixed = large.groupBy("band").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low < high")
+    apart = stable(large.join(mixed, "band", "left_semi").select("node", "label").distinct())
+    if not apart.isEmpty():
+        links = links_among(_pairs_by_rare_shingles(apart, lists, threshold))
+        if not links.isEmpty():
+            nodes = connect(nodes, links)
     grouped = copies.join(nodes, "node", "left").select(
         "one", "two", F.coalesce("label", "node").alias("group_id"))
     found = sketches.join(grouped, ["one", "two"], "left").select(

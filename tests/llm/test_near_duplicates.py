@@ -72,6 +72,18 @@ def test_groups_match_brute_force(spark):
     assert len(got) == len(texts) and all(r.group_size == sizes[r.group_id] for r in got)
 
 
+def test_copies_among_many_pages_of_one_template(spark):
+    # All pages share the template only. Two with little else are alike enough.
+    template = [f"t{k}" for k in range(200)]
+    texts = {i: template + [f"p{i}x{k}" for k in range(16 if i in (123, 321) else 40)] for i in range(500)}
+    sets = {i: set(zip(*(words[k:] for k in range(5)), strict=False)) for i, words in texts.items()}
+    links = [(i, j) for i in sets for j in sets if i < j and len(sets[i] & sets[j]) >= 0.8 * len(sets[i] | sets[j])]
+    assert links == [(123, 321)]
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in texts.items()], "doc_id long, text string")
+    got = {r.doc_id: r.group_id for r in duplicate_groups(docs).collect()}
+    assert got == {i: i for i in texts} | {321: 123}
+
+
 def test_one_document_of_each_group_stays(spark):
     rows = [(5, "a b c d e f", "x"), (2, "a b c d e f", "y"), (2, "a b c d e f", "y"), (None, "a b c d e f", "z"),
             (None, None, "z"), (7, None, "x"), (8, None, "x")]
