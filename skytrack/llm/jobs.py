@@ -14,6 +14,7 @@ from skytrack.llm.line_quality import score_quality
 from skytrack.llm.mixing import mix_sources
 from skytrack.llm.near_duplicates import duplicate_groups
 from skytrack.llm.passages import remove_repeated_passages
+from skytrack.llm.prefix_trie import end_digests, prefix_trie
 from skytrack.llm.quality_rules import quality_verdicts
 from skytrack.llm.secrets import scan_secrets
 from skytrack.llm.site_lines import drop_site_lines
@@ -100,3 +101,14 @@ def license_labels(spark: SparkSession, root: str) -> DataFrame:
         F.array_min(starts).alias("first_word"), F.array_max(starts).alias("last_word"),
         F.array_join(F.array_sort(F.array_distinct(F.transform("phrases", lambda s: s["label"]))), ",").alias("base_labels"),
         F.array_join("labels", ",").alias("labels"), "score")
+
+
+def prefix_nodes(conversations: DataFrame, ids: DataFrame | None = None) -> DataFrame:
+    """Nodes of the conversations' prefix trie, each with a digest of the conversations that end there."""
+    nodes, ends = prefix_trie(conversations, ids)
+    shown = ["conv_id", "depth", "parent_conv_id", "n_convs", "n_children", "n_leaves", F.col("saved_chars").alias("saved_tokens")]
+    # A node of one conversation is its end if nothing follows.
+    alone = nodes.where("n_convs = 1").select(*shown, F.sha2(
+        F.when(F.col("n_children") == 0, F.col("conv_id").cast("string")).otherwise(""), 256).alias("ends_sha256"))
+    joined = nodes.where("n_convs > 1").join(end_digests(ends), ["a", "b"], "left")
+    return alone.unionByName(joined.select(*shown, F.coalesce("digest", F.sha2(F.lit(""), 256)).alias("ends_sha256")))
