@@ -14,6 +14,7 @@ from skytrack.llm.line_quality import score_quality
 from skytrack.llm.mixing import mix_sources
 from skytrack.llm.near_duplicates import duplicate_groups
 from skytrack.llm.passages import remove_repeated_passages
+from skytrack.llm.periodic_runs import collapse_runs
 from skytrack.llm.prefix_trie import end_digests, prefix_trie
 from skytrack.llm.quality_rules import quality_verdicts
 from skytrack.llm.secrets import scan_secrets
@@ -112,3 +113,16 @@ def prefix_nodes(conversations: DataFrame, ids: DataFrame | None = None) -> Data
         F.when(F.col("n_children") == 0, F.col("conv_id").cast("string")).otherwise(""), 256).alias("ends_sha256"))
     joined = nodes.where("n_convs > 1").join(end_digests(ends), ["a", "b"], "left")
     return alone.unionByName(joined.select(*shown, F.coalesce("digest", F.sha2(F.lit(""), 256)).alias("ends_sha256")))
+
+
+def periodic_runs(docs: DataFrame) -> DataFrame:
+    """Runs of repeating words in each document: the one with most periods, and digests of all and of the collapsed text."""
+    # Runs are ordered by start and period, so the first of equal ones stays.
+    top = F.reduce("runs", F.get("runs", F.lit(0)), lambda a, b: F.when(
+        b["length"] * a["period"] > a["length"] * b["period"], b).otherwise(a))
+    lines = F.array_join(F.transform("runs", lambda r: F.concat(
+        F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n"))), "")
+    return collapse_runs(docs.select("doc_id", "text")).withColumn("top", top).select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), "top.start", "top.length", "top.period",
+        F.expr("1000 * top.length div top.period").alias("exponent_milli"), F.sha2(lines, 256).alias("runs_sha256"),
+        F.sha2("collapsed_text", 256).alias("collapsed_sha256"))

@@ -105,6 +105,26 @@ def range_hashes(values: np.ndarray, start: np.ndarray, end: np.ndarray, base: i
 
 
 BYTE_VALUES = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(BASE))
+BLOCK_BYTES = 4 << 20
+
+
+def _byte_range_hashes(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """``range_hashes`` of the bytes' values, for ranges sorted by start and
+    end. Only one block of bytes is widened to numbers at a time, so a very
+    long text needs a few bytes of memory per byte."""
+    low, high, back = (np.empty(len(start), np.uint64) for _ in range(3))
+    total, inverse = np.zeros(1, np.uint64), pow(BASE, -1, 1 << 64)
+    for at in range(0, len(data), BLOCK_BYTES):
+        block = data[at : at + BLOCK_BYTES]
+        begun, ended = np.searchsorted(start, (at, at + len(block))), np.searchsorted(end, (at + 1, at + len(block) + 1))
+        shift = np.array([pow(BASE, at, 1 << 64)], np.uint64)
+        sums = np.concatenate((total, total + np.cumsum(BYTE_VALUES[block] * powers(BASE, len(block)) * shift)))
+        places = start[slice(*begun)] - at
+        low[slice(*begun)] = sums[places]
+        back[slice(*begun)] = powers(inverse, len(block))[places] * np.array([pow(inverse, at, 1 << 64)], np.uint64)
+        high[slice(*ended)] = sums[end[slice(*ended)] - at]
+        total = sums[-1:]
+    return mix((high - low) * back)
 
 
 def split_words(texts: pa.Array, table: bytes) -> Words:
@@ -123,7 +143,7 @@ def split_words(texts: pa.Array, table: bytes) -> Words:
     first = np.searchsorted(start, offsets)
     return Words(
         data, start, end, np.repeat(np.arange(len(texts)), np.diff(first)),
-        range_hashes(BYTE_VALUES[data], start, end), first,
+        _byte_range_hashes(data, start, end), first,
     )
 
 
