@@ -15,6 +15,7 @@ from skytrack.llm.mixing import mix_sources
 from skytrack.llm.near_duplicates import duplicate_groups
 from skytrack.llm.passages import remove_repeated_passages
 from skytrack.llm.periodic_runs import collapse_runs
+from skytrack.llm.personal_data import FORMS, personal_spans
 from skytrack.llm.prefix_trie import end_digests, prefix_trie
 from skytrack.llm.quality_rules import quality_verdicts
 from skytrack.llm.secrets import scan_secrets
@@ -126,3 +127,14 @@ def periodic_runs(docs: DataFrame) -> DataFrame:
         "doc_id", F.size("runs").cast("long").alias("n_runs"), "top.start", "top.length", "top.period",
         F.expr("1000 * top.length div top.period").alias("exponent_milli"), F.sha2(lines, 256).alias("runs_sha256"),
         F.sha2("collapsed_text", 256).alias("collapsed_sha256"))
+
+
+def personal_data(spark: SparkSession, root: str) -> DataFrame:
+    """Personal data in each document: counts of the kinds with a proven form and the places of all findings."""
+    def places(spans):
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    counts = [F.size(F.filter("personal", lambda s, k=kind: s["kind"] == k)).cast("long").alias(f"n_{kind}") for kind in FORMS]
+    return personal_spans(read_table(spark, root, "documents").select("doc_id", "text")).select(
+        "doc_id", *counts, F.sha2(places(F.filter("personal", lambda s: s["proven"])), 256).alias("base_sha256"),
+        places("personal").alias("spans"))

@@ -16,7 +16,7 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skytrack.llm.tables import append_arrow
+from skytrack.llm.tables import append_arrow, masked
 from skytrack.llm.texts import text_chunks
 
 ASSIGN = re.compile(
@@ -109,12 +109,4 @@ def mask_secrets(docs: DataFrame, mask: str = "[SECRET]", text_col: str = "text"
     """The documents with every secret replaced by ``mask``; overlapping
     secrets are replaced once."""
     found = scan_secrets(docs, text_col=text_col, **options)
-    cut = F.aggregate(
-        "secrets", F.struct(F.lit("").alias("done"), F.lit(0).alias("at")),
-        lambda a, s: F.struct(
-            F.when(s["start"] >= a["at"], F.concat(
-                a["done"], F.substring(F.col(text_col), a["at"] + 1, s["start"] - a["at"]), F.lit(mask)
-            )).otherwise(a["done"]).alias("done"),
-            F.greatest(a["at"], s["end"]).alias("at")),
-        lambda a: F.concat(a["done"], F.substring(F.col(text_col), a["at"] + 1, F.length(text_col))))
-    return found.withColumn(text_col, cut).drop("secrets")
+    return found.withColumn(text_col, masked(F.col(text_col), F.col("secrets"), mask)).drop("secrets")

@@ -32,6 +32,19 @@ def let(value: Column, body) -> Column:
     return F.element_at(F.transform(F.array(value), body), 1)
 
 
+def masked(text: Column, spans: Column, mask: str) -> Column:
+    """``text`` with each of its ``spans`` (start, end; sorted by start)
+    replaced by ``mask``; overlapping ones are replaced once."""
+    return F.aggregate(
+        spans, F.struct(F.lit("").alias("done"), F.lit(0).alias("at")),
+        lambda a, s: F.struct(
+            F.when(s["start"] >= a["at"], F.concat(
+                a["done"], F.substring(text, a["at"] + 1, s["start"] - a["at"]), F.lit(mask)
+            )).otherwise(a["done"]).alias("done"),
+            F.greatest(a["at"], s["end"]).alias("at")),
+        lambda a: F.concat(a["done"], F.substring(text, a["at"] + 1, F.length(text))))
+
+
 def free_name(df: DataFrame, name: str) -> str:
     """``name``, with underscores added until no column of ``df`` has it."""
     taken = {c.lower() for c in df.columns}
