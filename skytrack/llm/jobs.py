@@ -134,7 +134,9 @@ def personal_data(spark: SparkSession, root: str) -> DataFrame:
     def places(spans):
         return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
-    counts = [F.size(F.filter("personal", lambda s, k=kind: s["kind"] == k)).cast("long").alias(f"n_{kind}") for kind in FORMS]
+    def count(kind):
+        return F.size(F.filter("personal", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
     return personal_spans(read_table(spark, root, "documents").select("doc_id", "text")).select(
-        "doc_id", *counts, F.sha2(places(F.filter("personal", lambda s: s["proven"])), 256).alias("base_sha256"),
+        "doc_id", *map(count, FORMS), F.sha2(places(F.filter("personal", lambda s: s["proven"])), 256).alias("base_sha256"),
         places("personal").alias("spans"))
