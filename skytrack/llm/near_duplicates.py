@@ -16,13 +16,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from skytrack.llm.tables import append_arrow, stable
+from skytrack.llm.tables import append_arrow, free_name, stable
 from skytrack.llm.texts import (
     BASE, CHUNK_TEXT_BITS, WHITESPACE_WORDS, Words, mix, range_hashes, split_words, text_chunks, window_hashes, window_starts,
 )
 
 BANDS, ROWS = 24, 5  # a pair at 0.8 shares no band with probability 0.00007
-PIVOTS = 4  # per large bucket, once most copies are joined
 SMALL = 16  # documents in a bucket that are all compared with each other
 CELL = 1000  # documents with one shingle that a task pairs with each other
 SECOND_BASE = 0xC2B2AE3D27D4EB4F
@@ -137,22 +136,31 @@ def _similarity(batch: pa.RecordBatch):
 
 def connect(nodes: DataFrame, links: DataFrame) -> DataFrame:
     """(node, label): the smallest node each node is connected to, given
-    (node, label) so far and links (a, b). Every turn a node takes its
-    neighbours' smallest label and then that label's own label, so labels
-    travel far in few turns; it ends when a turn changes nothing."""
-    both = stable(links.select("a", "b").union(links.select("b", "a")))
+    (node, label) so far and links (a, b).
+
+    Only groups that a link joins take part in the search. Every turn a group
+    takes its neighbours' smallest label and then that label's own label, so
+    labels travel far in few turns; it ends when a turn changes nothing."""
+    def group_of(side: str, name: str) -> DataFrame:
+        return nodes.select(F.col("node").alias(side), F.col("label").alias(name))
+
+    joined = links.join(group_of("a", "x"), "a").join(group_of("b", "y"), "b").where("x != y").select("x", "y")
+    both = stable(joined.union(joined.select("y", "x")).distinct())
+    groups = both.groupBy(F.col("x").alias("old")).agg(F.min("y").alias("y")).select("old", F.least("old", "y").alias("label"))
     while True:
-        offered = both.join(nodes.select(F.col("node").alias("b"), "label"), "b").groupBy(
-            F.col("a").alias("node")).agg(F.min("label").alias("offer"))
-        lower = nodes.join(offered, "node", "left").select("node", "label", F.least("label", "offer").alias("new"))
-        # The label's own node has to follow too, or groups joined by a link
-        # between two non-root members would stay apart.
+        offered = both.join(groups.select(F.col("old").alias("y"), "label"), "y").groupBy(
+            F.col("x").alias("old")).agg(F.min("label").alias("offer"))
+        lower = groups.join(offered, "old").select("old", "label", F.least("label", "offer").alias("new"))
+        # The label's own group has to follow too, or groups joined by a link
+        # between two others would stay apart.
         roots = lower.where("new < label").groupBy("label").agg(F.min("new").alias("root"))
         turned = stable(lower.join(roots, "label", "left").select(
-            "node", F.least("new", "root").alias("label"), F.col("label").alias("old")))
-        nodes = turned.select("node", "label")
-        if turned.where("label < old").isEmpty():
-            return nodes
+            "old", F.least("new", "root").alias("label"), F.col("label").alias("before")))
+        groups = turned.select("old", "label")
+        if turned.where("label < before").isEmpty():
+            break
+    renamed = groups.select(F.col("old").alias("label"), F.col("label").alias("new"))
+    return stable(nodes.join(renamed, "label", "left").select("node", F.coalesce("new", "label").alias("label")))
 
 
 def _pairs_within(labelled: DataFrame) -> DataFrame:
@@ -206,11 +214,11 @@ def duplicate_groups(
     the smallest id of the group.
 
     Exact copies (equal words) are one document for the search. In each band
-    bucket all documents are first compared with one pivot, which joins most
-    copies. What is still apart in a bucket of up to ``SMALL`` documents is
-    then compared pair by pair. Larger buckets take further pivots until a turn
-    finds no new link; documents still apart in them are then compared with all
-    that share enough of their rare shingles. Texts that are null or without
+    bucket all documents are first compared with its most typical one, which
+    joins most copies. What is still apart in a bucket of up to ``SMALL``
+    documents is then compared pair by pair. Larger buckets take one more
+    pivot; documents still apart in them are then compared with all that share
+    enough of their rare shingles. Texts that are null or without
     words, and rows without an id, stay alone (the latter are left out). Rows
     repeating an id count as one document.
     """
@@ -222,7 +230,7 @@ def duplicate_groups(
     keys = keys.dropDuplicates(["id"]).select(
         F.col("id").alias("node"), F.posexplode("bands").alias("slot", "band"))
     shared = keys.groupBy("band").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-    buckets = stable(keys.join(shared, "band"))
+    buckets = stable(keys.join(shared, "band").withColumn("weight", F.sum("n").over(Window.partitionBy("node"))))
     members = buckets.select(F.col("node").alias("id")).distinct()
     lists = stable(append_arrow(
         texts.join(members, "id", "left_semi").dropDuplicates(["id"]), _shingle_lists(shingle), "shingles binary"
@@ -236,32 +244,19 @@ def duplicate_groups(
         return stable(compared.where(F.col("similarity") >= threshold).select(
             F.col("node").alias("a"), F.col("pivot").alias("b")))
 
-    nodes, turn = stable(members.select(F.col("id").alias("node"), F.col("id").alias("label"))), 0
-    while True:
-        # XOR with a number orders the ids anew and can be undone. In the first
-        # turn a few bands share one order, so that a document meets few
-        # pivots and most copies join; then each band has a pivot of its own,
-        # and at last several.
-        open_buckets = buckets.where("slot < 8" if turn == 0 else "true" if turn == 1 else f"n > {SMALL}")
-        labelled = open_buckets.join(nodes, "node")
-        orders = [F.col("node").bitwiseXOR(F.xxhash64(F.lit(turn), F.lit(k), F.col("slot")) if turn else F.lit(0))
-                  for k in range(PIVOTS if turn > 1 else 1)]
-        pivots = labelled.groupBy("band").agg(
-            F.min("label").alias("low"), F.max("label").alias("high"),
-            *[c for k, o in enumerate(orders) for c in (F.min_by("node", o).alias(f"p{k}"), F.min_by("label", o).alias(f"l{k}"))]
-        ).where("low < high").select("band", F.inline(F.array_distinct(F.array(*[
-            F.struct(F.col(f"p{k}").alias("pivot"), F.col(f"l{k}").alias("other")) for k in range(len(orders))]))))
-        pairs = labelled.withColumnRenamed("band", "own").join(
-            pivots, (F.col("own") == F.col("band")) & (F.col("label") != F.col("other"))
-        ).select("node", "pivot")
-        if turn == 2:  # buckets of two were done by their pivot
-            pairs = pairs.union(_pairs_within(buckets.where(f"n between 3 and {SMALL}").join(nodes, "node")))
-        links = links_among(pairs)
-        if not links.isEmpty():
-            nodes = connect(nodes, links)
-        elif turn > 1:
-            break
-        turn += 1
+    # What an edited copy doesn't share with its original is rare, so the
+    # original is in the larger buckets. Taken as pivot, it finds all its copies.
+    central = F.min_by("node", F.struct(-F.col("weight"), "node")).alias("pivot")
+    pairs = buckets.join(buckets.groupBy("band").agg(central), "band").where("node != pivot").select("node", "pivot")
+    nodes = connect(members.select(F.col("id").alias("node"), F.col("id").alias("label")), links_among(pairs))
+
+    # XOR with a number orders the ids anew, so each band has a pivot of its own.
+    labelled = stable(buckets.select("band", "slot", "n", "node").join(nodes, "node"))
+    other = F.min_by(F.struct(F.col("node").alias("pivot"), F.col("label").alias("other")),
+                     F.col("node").bitwiseXOR(F.xxhash64("slot"))).alias("p")
+    mixed = labelled.where(f"n > {SMALL}").groupBy("band").agg(F.min("label").alias("low"), F.max("label").alias("high"), other)
+    pairs = labelled.join(mixed.where("low < high").select("band", "p.*"), "band").where("label != other").select("node", "pivot")
+    nodes = connect(nodes, links_among(pairs.union(_pairs_within(labelled.where(f"n <= {SMALL}")))))
     large = buckets.where(f"n > {SMALL}").join(nodes, "node")
     mixed = large.groupBy("band").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low < high")
     apart = stable(large.join(mixed, "band", "left_semi").select("node", "label").distinct())
@@ -282,7 +277,8 @@ def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", **options) ->
     """Keep the document with the smallest id of each group, once, and every
     document without an id. Options are those of ``duplicate_groups``."""
     groups = duplicate_groups(docs, id_col=id_col, **options)
-    extra = groups.where(F.col(id_col) != F.col("group_id")).select(F.col(id_col).alias("_extra"))
-    kept = docs.join(extra, F.col(id_col) == F.col("_extra"), "left_anti")
-    alone = F.when(F.col(id_col).isNull(), F.monotonically_increasing_id())
-    return kept.withColumn("_alone", alone).dropDuplicates([id_col, "_alone"]).drop("_alone")
+    gone, alone = free_name(docs, "gone"), free_name(docs, "alone")
+    extra = groups.where(F.col(id_col) != F.col("group_id")).select(F.col(id_col).alias(gone))
+    kept = docs.join(extra, F.col(id_col) == F.col(gone), "left_anti")
+    number = F.when(F.col(id_col).isNull(), F.monotonically_increasing_id())
+    return kept.withColumn(alone, number).dropDuplicates([id_col, alone]).drop(alone)

@@ -15,7 +15,9 @@ def shingle_counts(text, size=5):
 
 
 def similarity(x, y):
-    """The defining double sum."""
+    """The defining double sum; the plain Jaccard index if no shingle repeats."""
+    if max([*x.values(), *y.values()]) == 1:
+        return len(x.keys() & y.keys()) / len(x.keys() | y.keys())
     keys = set(x) | set(y)
     return sum(1 / sum(max(x[j] / x[i], y[j] / y[i]) for j in keys) for i in set(x) & set(y))
 
@@ -84,6 +86,19 @@ def test_copies_among_many_pages_of_one_template(spark):
     assert got == {i: i for i in texts} | {321: 123}
 
 
+def test_edited_copies_of_one_original(spark):
+    # Copies are alike through the original only, and its id says nothing.
+    rng = random.Random(8)
+    original = [f"o{k}" for k in range(100)]
+    texts = {i: list(original) for i in range(400)}
+    for i in texts:
+        for _ in range(0 if i == 222 else rng.randint(1, 3)):
+            texts[i][rng.randrange(100)] = f"e{rng.randrange(10**6)}"
+    texts = {i: " ".join(words) for i, words in texts.items()}
+    got = {r.doc_id: r.group_id for r in duplicate_groups(spark.createDataFrame(list(texts.items()), "doc_id long, text string")).collect()}
+    assert got == groups_by_hand(texts)
+
+
 def test_one_document_of_each_group_stays(spark):
     rows = [(5, "a b c d e f", "x"), (2, "a b c d e f", "y"), (2, "a b c d e f", "y"), (None, "a b c d e f", "z"),
             (None, None, "z"), (7, None, "x"), (8, None, "x")]
