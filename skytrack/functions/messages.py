@@ -29,19 +29,30 @@ def decode_text(col: Column | str) -> Column:
     return F.col(col).cast("string") if isinstance(col, str) else col.cast("string")
 
 
+# Only what the JSON standard allows.
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+
+def _seal(text: Column) -> Column:
+    return F.hex(F.xxhash64(text))
+
+
 def parse_wire(text: Column) -> Column:
     """Parse message text as the first of two elements of a JSON array.
 
-    The array is closed by a null of its own, so it has exactly two elements
-    only if the text is one JSON value with nothing before or after it. A
-    field whose JSON type does not fit becomes null and leaves the others.
+    The second one carries a hash of the text. It is only found in its place
+    if the text is one JSON value: text that closes the array by itself can't
+    hold its own hash. A field whose JSON type does not fit becomes null and
+    leaves the others.
     """
-    return F.from_json(F.concat(F.lit("["), text, F.lit(",null]")), T.ArrayType(schemas.WIRE_RECORD))
+    sealed = F.concat(F.lit("["), text, F.lit(',{"id_flight":"'), _seal(text), F.lit('"}]'))
+    return F.from_json(sealed, T.ArrayType(schemas.WIRE_RECORD), STRICT_JSON)
 
 
-def is_json_object(parsed: Column) -> Column:
-    """True when the text given to ``parse_wire`` is exactly one JSON object."""
-    return F.coalesce((F.size(parsed) == 2) & F.get(parsed, F.lit(0)).isNotNull(), F.lit(False))
+def is_json_object(parsed: Column, text: Column) -> Column:
+    """True when ``text``, given to ``parse_wire``, is exactly one JSON object in UTF-8."""
+    whole = (F.size(parsed) == 2) & F.get(parsed, F.lit(0)).isNotNull() & (F.get(parsed, F.lit(1))["id_flight"] == _seal(text))
+    return F.coalesce(whole & F.is_valid_utf8(text), F.lit(False))
 
 
 def non_empty(col: Column) -> Column:
@@ -68,7 +79,7 @@ def with_parsed_message(messages: DataFrame) -> DataFrame:
     text = decode_text(F.col("value"))
     parsed = F.transform(
         F.array(parse_wire(text)),
-        lambda both: F.struct(F.get(both, F.lit(0)).alias("_wire"), is_json_object(both).alias("_is_object")),
+        lambda both: F.struct(F.get(both, F.lit(0)).alias("_wire"), is_json_object(both, text).alias("_is_object")),
     )
     return messages.select("*", text.alias("_text"), F.inline(parsed))
 

@@ -49,6 +49,11 @@ CASES = [
     (20, json.dumps(wire()).encode() + b"<html>", "malformed"),
     (21, json.dumps(wire()).encode() + b"], {}", "malformed"),
     (22, json.dumps(wire()).encode() + b",null", "malformed"),
+    (23, json.dumps(wire()).encode() + b",null] junk", "malformed"),
+    (24, json.dumps(wire()).encode() + b',{"id_flight":"0"}] junk', "malformed"),
+    (25, json.dumps(wire()).replace('"', "'").encode(), "malformed"),
+    (26, json.dumps(wire(offsetHours="\xe9"), ensure_ascii=False).encode("latin-1"), "malformed"),
+    (27, json.dumps(wire(departure=float("nan"))).encode(), "malformed"),
     (0, b" " + json.dumps(wire()).encode() + b"\n", None),
 ]
 
