@@ -8,6 +8,16 @@ All instants are UTC epoch seconds.
 # other instant.
 REPORT_AS_OF = 1778414400
 
+# Days that ``reports_from_files`` reads unless it is given others.
+REPORT_DAYS = ("2026-05-08", "2026-05-09", "2026-05-10")
+
+# When the two landed refreshes of the lookups were fetched.
+REFRESH_DATES = ("2026-05-03", "2026-05-10")
+
+# Arrival predictions learn from flights that arrived before this instant, and
+# are made for those that departed later: 2026-05-14 00:00 UTC.
+PREDICTION_CUTOFF_S = 1778716800
+
 # Start of the tracked fortnight (2026-05-04 00:00 UTC) and its length in
 # hours; ``hourly_active_flights`` reports one row per hour of it.
 TRACKING_START_S = 1777852800

@@ -37,7 +37,7 @@ def _seal(text: Column) -> Column:
     return F.hex(F.xxhash64(text))
 
 
-def parse_wire(text: Column) -> Column:
+def parse_wire(text: Column, record: T.StructType = schemas.WIRE_RECORD) -> Column:
     """Parse message text as the first of two elements of a JSON array.
 
     The second one carries a hash of the text. It is only found in its place
@@ -46,7 +46,7 @@ def parse_wire(text: Column) -> Column:
     leaves the others.
     """
     sealed = F.concat(F.lit("["), text, F.lit(',{"id_flight":"'), _seal(text), F.lit('"}]'))
-    return F.from_json(sealed, T.ArrayType(schemas.WIRE_RECORD), STRICT_JSON)
+    return F.from_json(sealed, T.ArrayType(record), STRICT_JSON)
 
 
 def is_json_object(parsed: Column, text: Column) -> Column:
@@ -67,7 +67,7 @@ def complete(*cols: Column) -> Column:
     return out
 
 
-def with_parsed_message(messages: DataFrame) -> DataFrame:
+def with_parsed_message(messages: DataFrame, record: T.StructType = schemas.WIRE_RECORD) -> DataFrame:
     """Add ``_text`` (decoded value), ``_wire`` (parsed struct) and ``_is_object``.
 
     The parse runs exactly once per message. It is produced through a
@@ -78,7 +78,7 @@ def with_parsed_message(messages: DataFrame) -> DataFrame:
     """
     text = decode_text(F.col("value"))
     parsed = F.transform(
-        F.array(parse_wire(text)),
+        F.array(parse_wire(text, record)),
         lambda both: F.struct(F.get(both, F.lit(0)).alias("_wire"), is_json_object(both, text).alias("_is_object")),
     )
     return messages.select("*", text.alias("_text"), F.inline(parsed))

@@ -13,12 +13,12 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
-from skytrack.config import DEFAULT_HUB_ICAO, REPORT_AS_OF
-from skytrack.plans import approx, dimensions, ingest, models, network, quality, reports, traffic
+from skytrack.config import DEFAULT_HUB_ICAO, PREDICTION_CUTOFF_S, REFRESH_DATES, REPORT_AS_OF, REPORT_DAYS
+from skytrack.plans import approx, dimensions, ingest, models, network, positions, quality, reports, schedules, traffic
 from skytrack.session import scratch_folder
 from skytrack.sources import landed, lookup_files, store, topic
 from skytrack.streaming import ingest as stream_ingest
-from skytrack.streaming import monitors, sinks, watermark
+from skytrack.streaming import live, monitors, sinks, watermark
 
 log = logging.getLogger(__name__)
 
@@ -73,6 +73,22 @@ def longest_flight(spark: SparkSession, root: str, as_of: int = REPORT_AS_OF) ->
     return reports.longest_flight(landed.flight_days(spark, root), as_of)
 
 
+def reports_from_files(
+    spark: SparkSession, root: str, days: tuple[str, ...] = REPORT_DAYS, as_of: int = REPORT_AS_OF
+) -> DataFrame:
+    """The reports run on chosen day folders and refreshed lookup files; returns the mean duration per continent."""
+    folder = scratch_folder(spark, "files")
+    lookup_files.write_airlines(dimensions.refresh_airlines(landed.airline_feed(spark, root)), f"{folder}/airlines")
+    airports = dimensions.refresh_airports(landed.airport_feed(spark, root), landed.airport_details(spark, root))
+    lookup_files.write_airports(airports, f"{folder}/airports")
+    store.upsert(landed.flight_days(spark, root), f"{folder}/flights")
+    found = reports.reports_from_files(spark, f"{folder}/flights", f"{folder}/airlines", f"{folder}/airports", days, as_of)
+    returned = found.pop("continent_mean_duration")
+    for name, report in found.items():
+        report.write.parquet(f"{folder}/reports/{name}")
+    return returned
+
+
 # -- ingest ----------------------------------------------------------------
 # Jobs with a sink write into a new folder under the cluster's checkpoint
 # folder and return what they wrote, read back.
@@ -128,6 +144,11 @@ def produce_flight_messages(spark: SparkSession, root: str) -> DataFrame:
     return published.drop("_fetched_s")
 
 
+def flight_master_table(spark: SparkSession, root: str) -> DataFrame:
+    """One clean record per flight from all its messages, repaired and with gaps filled from earlier ones."""
+    return ingest.flight_master_table(landed.flight_messages(spark, root))
+
+
 def carry_forward_fields(spark: SparkSession, root: str) -> DataFrame:
     """As the producer, with absent field groups inheriting the previous document's values within a poll."""
     return ingest.carry_forward_fields(landed.flight_list(spark, root), landed.flight_details(spark, root))
@@ -209,6 +230,52 @@ def dimension_key_conflicts(spark: SparkSession, root: str) -> DataFrame:
     return dimensions.dimension_key_conflicts(landed.airline_feed(spark, root), landed.airport_feed(spark, root))
 
 
+def airport_lookup_history(spark: SparkSession, root: str) -> DataFrame:
+    """Every version of the airport lookup's rows, with the dates between which it was valid."""
+    folder, history = scratch_folder(spark, "history"), None
+    for name, date in zip(("airport_feed", "airport_feed_next"), REFRESH_DATES, strict=True):
+        refresh = landed.read_landed(spark, root, name).withColumnRenamed("name", "airport_name")
+        dimensions.updated_history(history, refresh, date).write.parquet(f"{folder}/{date}")
+        history = spark.read.parquet(f"{folder}/{date}")
+    return history
+
+
+def airline_lookup_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Airline names and codes that only one of two refreshes of the lookup file has, per designator."""
+    path, seen = scratch_folder(spark, "airlines"), scratch_folder(spark, "airlines-before")
+    lookup_files.write_airlines(dimensions.refresh_airlines(landed.airline_feed(spark, root)), path)
+    lookup_files.read_airlines(spark, path).write.parquet(seen)  # what the next refresh is about to replace
+    lookup_files.write_airlines(dimensions.refresh_airlines(landed.read_landed(spark, root, "airline_feed_next")), path)
+    return dimensions.airline_lookup_changes(spark.read.parquet(seen), lookup_files.read_airlines(spark, path))
+
+
+# -- positions and schedules -----------------------------------------------
+
+def close_approaches(spark: SparkSession, root: str) -> DataFrame:
+    """Pairs of flights that came closer than the separation minimum in the same poll."""
+    return positions.close_approaches(landed.flight_positions(spark, root))
+
+
+def flown_distance(spark: SparkSession, root: str) -> DataFrame:
+    """Per flight, the distance flown along its reports and the direct one."""
+    return positions.flown_distance(landed.flight_positions(spark, root))
+
+
+def callsign_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Every change of callsign during a flight."""
+    return positions.callsign_changes(landed.flight_positions(spark, root))
+
+
+def arrival_prediction(spark: SparkSession, root: str, cutoff_s: int = PREDICTION_CUTOFF_S) -> DataFrame:
+    """Arrival of each flight, predicted at its departure from earlier flights and schedules."""
+    return schedules.arrival_prediction(landed.flight_days(spark, root), landed.flight_schedules(spark, root), cutoff_s)
+
+
+def departure_delay_by_airport(spark: SparkSession, root: str) -> DataFrame:
+    """Per origin airport, flights, their mean delay at departure and the share over 15 minutes late."""
+    return schedules.departure_delay_by_airport(landed.flight_details(spark, root), landed.flight_schedules(spark, root))
+
+
 # -- traffic statistics ----------------------------------------------------
 
 def daily_flights_by_airline(spark: SparkSession, root: str) -> DataFrame:
@@ -333,18 +400,23 @@ def approx_top_routes(spark: SparkSession, root: str) -> DataFrame:
 
 # -- streaming monitors ----------------------------------------------------
 # Each monitor runs as a stream over the landed topic until it has read all
-# of it, writing its updates to a changelog table that is then read back.
+# of it, writing its updates to a table that is then read back.
+
+def _run(spark: SparkSession, stream: DataFrame, sink, mode: str = "append") -> None:
+    """Run a stream through ``sink`` until it has read all there is."""
+    checkpoint = scratch_folder(spark, "monitor-checkpoint")
+    stream.writeStream.outputMode(mode).foreachBatch(sink).option("checkpointLocation", checkpoint).trigger(
+        availableNow=True).start().awaitTermination()
+
 
 def _monitor(spark: SparkSession, stream: DataFrame, keys: list[str], schema, groups: bool = False) -> DataFrame:
-    path, ck = scratch_folder(spark, "monitor"), scratch_folder(spark, "monitor-checkpoint")
-    query = (
-        stream.writeStream.outputMode("update").foreachBatch(sinks.Changelog(path))
-        .option("checkpointLocation", ck).trigger(availableNow=True).start()
-    )
-    query.awaitTermination()
+    path = scratch_folder(spark, "monitor")
     if groups:
+        _run(spark, stream, sinks.Changelog(path), "update")
         return sinks.read_latest_groups(spark, path, schema, keys)
-    return sinks.read_latest(spark, path, schema, keys)
+    table = sinks.KeyedTable(path, schema, keys)
+    _run(spark, stream, table, "update")
+    return table.read(spark)
 
 
 def _topic_stream(spark: SparkSession, root: str) -> DataFrame:
@@ -391,6 +463,20 @@ def stream_rejected_per_hour(spark: SparkSession, root: str) -> DataFrame:
                     monitors.REJECTED_HOURLY)
 
 
+def stream_live_map(spark: SparkSession, root: str) -> DataFrame:
+    """Streaming: each flight's latest position with its airline and route, from two streams."""
+    table = live.map_table(scratch_folder(spark, "map"))
+    _run(spark, live.map_news(landed.positions_stream(spark, root), _topic_stream(spark, root)), table)
+    return live.live_map(table.read(spark))
+
+
+def stream_delay_alerts(spark: SparkSession, root: str) -> DataFrame:
+    """Streaming: one alert per flight that departed more than 15 minutes behind its schedule."""
+    table = live.alert_table(scratch_folder(spark, "alerts"))
+    _run(spark, _topic_stream(spark, root), live.DelayWatch(table, lambda session: landed.flight_schedules(session, root)))
+    return table.read(spark)
+
+
 WATERMARK_DELAY_S = 3600
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -25,26 +27,27 @@ def union_days(frames: list[DataFrame], schema=None) -> DataFrame:
     return out
 
 
-def recent_days(flights: DataFrame, as_of: int, days: int = 2) -> DataFrame:
-    """Rows stored on the UTC day of ``as_of`` or the ``days - 1`` days before.
+def recent_days(flights: DataFrame, as_of: int, days: int | Sequence[str] = 2) -> DataFrame:
+    """Rows stored on the UTC day of ``as_of`` or the ``days - 1`` days before,
+    or on the given dates.
 
     Calendar days, not a rolling window. The predicate is on ``ingest_date``
     and on the ``year/month/day`` partition columns, so a day-partitioned
     store is pruned to those folders and a flat file is pruned by row-group
     statistics. Rows read from single day folders have only the date.
     """
-    dates = as_of_days(as_of, days)
+    dates = as_of_days(as_of, days) if isinstance(days, int) else days
     by_date = F.col("ingest_date").isin([F.lit(d).cast("date") for d in dates])
-    parts = None
+    parts = F.lit(False)
     for d in dates:
         y, m, dd = (int(x) for x in d.split("-"))
         one = (F.col("year") == y) & (F.col("month") == m) & (F.col("day") == dd)
-        parts = one if parts is None else parts | one
+        parts = parts | one
     foldered = {"year", "month", "day"} <= set(flights.columns)
     return flights.where(by_date & parts if foldered else by_date)
 
 
-def day_window(flights: DataFrame, as_of: int, days: int = 2, columns: list[str] | None = None) -> DataFrame:
+def day_window(flights: DataFrame, as_of: int, days: int | Sequence[str] = 2, columns: list[str] | None = None) -> DataFrame:
     """The reports' input: the latest record per (ingest_date, flight_id),
     restricted to the recent days. A flight stored on both days keeps a row
     for each. ``columns`` names the fields the caller needs."""

@@ -84,3 +84,36 @@ def dimension_key_conflicts(airline_feed: DataFrame, airport_feed: DataFrame) ->
         )
 
     return conflicts(airline_feed, "airline").unionByName(conflicts(airport_feed, "airport"))
+
+
+def updated_history(history: DataFrame | None, refresh: DataFrame, date: str) -> DataFrame:
+    """The history of a lookup after its ``refresh`` of ``date`` (ISO).
+
+    A version is a distinct row of the lookup, with the date of the first
+    refresh that had it (``valid_from``) and of the first one that lacked it
+    (``valid_to``, null while it is valid). A version that comes back later is
+    opened anew.
+    """
+    columns, day = refresh.columns, F.lit(date).cast("date")
+    now = refresh.distinct().select(*columns, F.lit(None).cast("date").alias("valid_from"), F.lit(True).alias("here"))
+    if history is None:
+        return now.select(*columns, day.alias("valid_from"), F.lit(None).cast("date").alias("valid_to"))
+    valid = history.where("valid_to is null").select(*columns, "valid_from", F.lit(False).alias("here"))
+    # Grouping takes nulls as equal, which a join on the columns would not.
+    merged = valid.unionByName(now).groupBy(*columns).agg(F.min("valid_from").alias("valid_from"), F.max("here").alias("here"))
+    return merged.select(*columns, F.coalesce("valid_from", day).alias("valid_from"), F.when(~F.col("here"), day).alias(
+        "valid_to")).unionByName(history.where("valid_to is not null"))
+
+
+def airline_lookup_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Listings (designator, name, code) that only one of two refreshed airline
+    lookups has, for designators that both know."""
+    def listings(lookup: DataFrame, side: str) -> DataFrame:
+        return lookup.where(F.col("airline_icao").isNotNull()).select(
+            "airline_icao", "airline_name", "airline_code", F.lit(side).alias("change"))
+
+    rows = listings(before, "removed").unionByName(listings(after, "added"))
+    sides = F.size(F.collect_set("change"))
+    both = rows.groupBy("airline_icao").agg(sides.alias("n")).where("n = 2").select("airline_icao")
+    return rows.groupBy("airline_icao", "airline_name", "airline_code").agg(sides.alias("n"), F.min("change").alias("change")).where(
+        "n = 1").join(both, "airline_icao", "left_semi").select("airline_icao", "change", "airline_name", "airline_code")

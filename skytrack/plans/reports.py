@@ -20,14 +20,18 @@ one row per airline rather than one per flight.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skytrack.functions.durations import duration_s, seconds_to_hours, split_duration
 from skytrack.operators import lookups
 from skytrack.operators.flights import active, day_window, latest_in_window, ongoing, recent_days
 from skytrack.operators.ranking import leader_per_group, sort_desc, top_k
+from skytrack.sources import lookup_files, store
 
+Days = int | Sequence[str]  # so many days up to as_of, or these dates
 COUNT_COLUMNS = ["airline_name", "airline_icao", "flight_count"]
 ONGOING_COLUMNS = ["live", "utc_offset_s", "arrival_s"]
 DURATION_COLUMNS = ["flight_id", "duration_hours", "duration_minutes", "duration_seconds"]
@@ -46,9 +50,9 @@ def _name_counts(counts: DataFrame, airline_feed: DataFrame) -> DataFrame:
     return counts.join(names, "airline_icao", "left").select(*COUNT_COLUMNS)
 
 
-def ongoing_by_airline(flights: DataFrame, airline_feed: DataFrame, as_of: int) -> DataFrame:
-    """Airlines ranked by their ongoing rows in the two-day window."""
-    window = day_window(flights, as_of, columns=["airline_icao", *ONGOING_COLUMNS])
+def ongoing_by_airline(flights: DataFrame, airline_feed: DataFrame, as_of: int, days: Days = 2) -> DataFrame:
+    """Airlines ranked by their ongoing rows in the window, two days by default."""
+    window = day_window(flights, as_of, days, columns=["airline_icao", *ONGOING_COLUMNS])
     counts = (
         window.where(ongoing(as_of))
         .groupBy("airline_icao")
@@ -58,7 +62,8 @@ def ongoing_by_airline(flights: DataFrame, airline_feed: DataFrame, as_of: int)
 
 
 def regional_by_airline(
-    flights: DataFrame, airport_feed: DataFrame, airport_details: DataFrame | None, airline_feed: DataFrame, as_of: int
+    flights: DataFrame, airport_feed: DataFrame, airport_details: DataFrame | None, airline_feed: DataFrame, as_of: int,
+    days: Days = 2,
 ) -> DataFrame:
     """Same-continent counts per (continent, airline), continent dropped.
 
@@ -68,7 +73,7 @@ def regional_by_airline(
     is counted by airline and the destination side in total, and the join of
     the two counts multiplies them.
     """
-    window = day_window(flights, as_of, columns=["airline_icao", "origin_icao", "dest_icao"]).select(
+    window = day_window(flights, as_of, days, columns=["airline_icao", "origin_icao", "dest_icao"]).select(
         "flight_id", "airline_icao", "origin_icao", "dest_icao"
     )
     continents = lookups.icao_continents(lookups.airport_dimension(airport_feed, airport_details))
@@ -91,9 +96,9 @@ def regional_by_airline(
     return sort_desc(_name_counts(counts, airline_feed), "flight_count", ["airline_icao", "airline_name"])
 
 
-def ongoing_by_duration(flights: DataFrame, as_of: int) -> DataFrame:
+def ongoing_by_duration(flights: DataFrame, as_of: int, days: Days = 2) -> DataFrame:
     """Every ongoing row of the window with its duration split, longest first."""
-    window = day_window(flights, as_of, columns=[*ONGOING_COLUMNS, "departure_s"]).where(ongoing(as_of))
+    window = day_window(flights, as_of, days, columns=[*ONGOING_COLUMNS, "departure_s"]).where(ongoing(as_of))
     d = duration_s()
     return (
         window.select("flight_id", d.alias("_d"))
@@ -103,7 +108,7 @@ def ongoing_by_duration(flights: DataFrame, as_of: int) -> DataFrame:
 
 
 def continent_mean_duration(
-    flights: DataFrame, airport_feed: DataFrame, airport_details: DataFrame | None, as_of: int
+    flights: DataFrame, airport_feed: DataFrame, airport_details: DataFrame | None, as_of: int, days: Days = 2
 ) -> DataFrame:
     """Mean duration in hours per continent touched by a flight.
 
@@ -111,7 +116,7 @@ def continent_mean_duration(
     continent of its origin and of its destination (null when a code has
     none); identical triples count once.
     """
-    window = day_window(flights, as_of, columns=["origin_icao", "dest_icao", "departure_s", "arrival_s"])
+    window = day_window(flights, as_of, days, columns=["origin_icao", "dest_icao", "departure_s", "arrival_s"])
     endpoints = window.select(
         "flight_id",
         duration_s().alias("d"),
@@ -206,3 +211,19 @@ def report_snapshot(
         )
         counts = part if counts is None else counts.unionByName(part)
     return counts
+
+
+def reports_from_files(
+    spark: SparkSession, store_root: str, airlines_path: str, airports_path: str, days: Sequence[str], as_of: int
+) -> dict[str, DataFrame]:
+    """The four classic reports over chosen days (ISO dates), from the stored
+    flights and the refreshed lookup files. Only those days' folders are read;
+    a day without a folder adds nothing."""
+    flights = store.read_days(spark, store_root, [tuple(map(int, d.split("-"))) for d in days])
+    airlines, airports = lookup_files.read_airlines(spark, airlines_path), lookup_files.read_airports(spark, airports_path)
+    return {
+        "ongoing_by_airline": ongoing_by_airline(flights, airlines, as_of, days),
+        "regional_by_airline": regional_by_airline(flights, airports, None, airlines, as_of, days),
+        "ongoing_by_duration": ongoing_by_duration(flights, as_of, days),
+        "continent_mean_duration": continent_mean_duration(flights, airports, None, as_of, days),
+    }

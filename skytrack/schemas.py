@@ -91,6 +91,17 @@ FLIGHT_DAYS = _struct(*[(f.name, f.dataType) for f in FLIGHT_RECORD.fields], *ST
 STORE_COLUMNS = FLIGHT_DAYS.fieldNames()
 PARTITION_COLUMNS = ["year", "month", "day"]
 
+# One row per schedule notice of a flight; the highest notice is its valid one.
+FLIGHT_SCHEDULES = _struct(
+    ("notice_id", L), ("flight_id", S), ("published_at", TS), ("scheduled_departure_s", L), ("scheduled_arrival_s", L),
+)
+
+# Position reports of airborne flights; rows with the same seq are copies.
+FLIGHT_POSITIONS = _struct(
+    ("poll_id", L), ("seq", L), ("flight_id", S), ("reported_at", TS), ("callsign", S),
+    ("latitude", D), ("longitude", D), ("altitude", I),
+)
+
 # Lookup tables as the refresh jobs publish them.
 AIRLINES = _struct(("airline_name", S), ("airline_code", S), ("airline_icao", S))
 AIRPORTS = _struct(
@@ -110,4 +121,8 @@ LANDED = {
     "flight_details": FLIGHT_DETAILS,
     "flight_messages": MESSAGE_ENVELOPE,
     "flight_days": FLIGHT_DAYS,
+    "airline_feed_next": AIRLINE_FEED,
+    "airport_feed_next": AIRPORT_FEED,
+    "flight_schedules": FLIGHT_SCHEDULES,
+    "flight_positions": FLIGHT_POSITIONS,
 }

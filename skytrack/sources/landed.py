@@ -53,3 +53,17 @@ def flight_messages(spark: SparkSession, root: str) -> DataFrame:
 
 def flight_days(spark: SparkSession, root: str) -> DataFrame:
     return read_landed(spark, root, "flight_days")
+
+
+def flight_schedules(spark: SparkSession, root: str) -> DataFrame:
+    return read_landed(spark, root, "flight_schedules")
+
+
+def flight_positions(spark: SparkSession, root: str) -> DataFrame:
+    return read_landed(spark, root, "flight_positions")
+
+
+def positions_stream(spark: SparkSession, root: str) -> DataFrame:
+    """The position reports as a stream. As a pattern, the path may be one file or a folder of part files."""
+    path = f"{root.rstrip('/')}/flight_positions.parque[t]"
+    return spark.readStream.schema(schemas.FLIGHT_POSITIONS).option("maxBytesPerTrigger", str(1 << 30)).parquet(path)

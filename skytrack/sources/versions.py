@@ -15,9 +15,10 @@ New versions of rows are written beside the old ones and merged when read; a
 partition of more than ``MERGE_AFTER`` pieces is merged on disk. So a small
 batch costs its own size, not that of the partitions it touches.
 
-One writer at a time may change a table. Readers see the last commit; they
-may go on reading replaced pieces, which stay on disk. Other tools that read
-the folders directly see every piece, replaced ones too.
+One writer at a time may change a table. Readers see the last commit. Pieces
+that a merge replaced stay until the partition is merged again, so that readers
+can finish; then the writer removes those of them that it wrote itself. Other
+tools that read the folders directly see every piece, replaced ones too.
 """
 
 from __future__ import annotations
@@ -66,6 +67,8 @@ class VersionedTable:
     partitions: Sequence[str]
     keys: Sequence[str]
     order: Sequence[str]
+    _written: set[str] = field(default_factory=set, repr=False)
+    _replaced: dict[str, list[str]] = field(default_factory=dict, repr=False)
 
     def _folder(self, values: Iterable[int]) -> str:
         return "/".join(f"{name}={value}" for name, value in zip(self.partitions, values, strict=True))
@@ -76,13 +79,17 @@ class VersionedTable:
 
     def content(self, spark: SparkSession) -> dict[str, Content]:
         """What each partition folder holds as of the last commit."""
+        return self._content(self._commits(spark))
+
+    @staticmethod
+    def _content(commits: list) -> dict[str, Content]:
         found: dict[str, Content] = {}
-        for commit in self._commits(spark):
-            if commit.kind == MERGED:
-                found[commit.folder] = Content()
-            here = found.setdefault(commit.folder, Content())
-            here.pieces.append(commit.piece)
-            here.unmerged |= commit.kind == UPDATED
+        for _, folder, piece, kind in commits:
+            if kind == MERGED:
+                found[folder] = Content()
+            here = found.setdefault(folder, Content())
+            here.pieces.append(piece)
+            here.unmerged |= kind == UPDATED
         return found
 
     def _scan(self, spark: SparkSession, content: dict[str, Content]) -> DataFrame:
@@ -103,23 +110,26 @@ class VersionedTable:
         unmerged = {folder: c for folder, c in content.items() if c.unmerged}
         return rows.unionByName(latest_by(self._scan(spark, unmerged), self.keys, self.order)) if unmerged else rows
 
-    def _write(self, rows: DataFrame, kind: str) -> list[str]:
-        """Write one piece per partition, then the commit that makes them count."""
+    def _write(self, rows: DataFrame, kind: str) -> tuple[list[str], dict[str, Content]]:
+        """Write one piece per partition, then the commit that makes them
+        count. Returns the folders written and what the table holds now."""
         spark, piece = rows.sparkSession, uuid.uuid4().hex
         rows.select(*self.schema.fieldNames(), F.lit(piece).alias(PIECE)).write.mode("append").partitionBy(
             *self.partitions, PIECE).parquet(self.root)
         places = f"{self.root}/{'/'.join(f'{name}=*' for name in self.partitions)}/{PIECE}={piece}"
         written = _read_or_none(spark, [places], self.schema, self.root)
+        commits = self._commits(spark)
         if written is None:
-            return []
+            return [], self._content(commits)
         folders = sorted(self._folder(r) for r in written.select(*self.partitions).distinct().collect())
-        self._commit(spark, [(folder, piece, kind) for folder in folders])
-        return folders
+        number = commits[-1].number + 1 if commits else 1
+        new = [(number, folder, piece, kind) for folder in folders]
+        self._commit(spark, new)
+        self._written |= {f"{self.root}/{folder}/{PIECE}={piece}" for folder in folders}
+        return folders, self._content([*commits, *new])
 
-    def _commit(self, spark: SparkSession, pieces: list[tuple[str, str, str]]) -> None:
-        number = max((c.number for c in self._commits(spark)), default=0) + 1
-        spark.createDataFrame([(number, *p) for p in pieces], COMMITS).coalesce(1).write.mode("append").parquet(
-            f"{self.root}/_commits")
+    def _commit(self, spark: SparkSession, pieces: list[tuple[int, str, str, str]]) -> None:
+        spark.createDataFrame(pieces, COMMITS).coalesce(1).write.mode("append").parquet(f"{self.root}/_commits")
 
     def append(self, rows: DataFrame) -> None:
         """Add rows that are all kept, whatever their keys."""
@@ -128,8 +138,7 @@ class VersionedTable:
     def upsert(self, rows: DataFrame) -> list[tuple[int, ...]]:
         """Add rows that replace those with the same keys and a lower order.
         Returns the partitions touched."""
-        folders = self._write(latest_by(rows.select(*self.schema.fieldNames()), self.keys, self.order), UPDATED)
-        content = self.content(rows.sparkSession)
+        folders, content = self._write(latest_by(rows.select(*self.schema.fieldNames()), self.keys, self.order), UPDATED)
         full = [folder for folder in folders if len(content[folder].pieces) > MERGE_AFTER]
         if full:
             self._merge(rows.sparkSession, {folder: content[folder] for folder in full})
@@ -144,3 +153,10 @@ class VersionedTable:
 
     def _merge(self, spark: SparkSession, content: dict[str, Content]) -> None:
         self._write(latest_by(self._scan(spark, content), self.keys, self.order), MERGED)
+        for folder, c in content.items():
+            for path in self._replaced.pop(folder, []):
+                place = spark._jvm.org.apache.hadoop.fs.Path(path)
+                place.getFileSystem(spark._jsc.hadoopConfiguration()).delete(place, True)
+            paths = {f"{self.root}/{folder}/{PIECE}={p}" for p in c.pieces}
+            self._replaced[folder] = sorted(paths & self._written)
+            self._written -= paths
