@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skytrack.llm.crf import ChainModel, Chains, fit, join_chains
-from skytrack.llm.tables import append_arrow, bounded_sample
+from skytrack.llm.tables import append_arrow, sample_per_value
 from skytrack.llm.texts import BYTE_VALUES, SPACE, RangeHash, Words, mix, split_words, text_chunks
 
 LETTER_WORDS = bytes(b if chr(b) in "abcdefghijklmnopqrstuvwxyz" or b >= 0x80 else SPACE for b in range(256))
@@ -140,16 +140,17 @@ def label_languages(
     1) and ``lang_runs`` (stretches of words in one language; words are runs
     of letters).
 
-    The model learns from at most ``sample_docs`` rows, chosen by id, where
-    ``labelled`` holds, the language is known and the text has at most
-    ``sample_chars`` characters. A text that is null or has no letter is
+    The model learns from about ``sample_docs`` rows, chosen by id and spread
+    evenly over the languages, where ``labelled`` holds and the language is
+    known; of long texts it reads the first ``sample_chars`` characters. All
+    texts are labelled whole. A text that is null or has no letter is
     ``und`` with score 0; so is every text if there is nothing to learn from.
     Input columns named like the new ones are replaced.
     """
     known = docs.where(labelled & F.col(lang_col).isNotNull() & F.col(text_col).isNotNull())
-    rows = bounded_sample(
-        known.select(id_col, F.col(text_col).alias("text"), F.col(lang_col).cast("string").alias("lang")),
-        sample_docs, id_col).where(F.length("text") <= sample_chars).collect()
+    excerpt = F.substring(F.col(text_col), 1, sample_chars)
+    rows = sample_per_value(known.select(id_col, excerpt.alias("text"), F.col(lang_col).cast("string").alias("lang")),
+                            "lang", sample_docs, id_col).collect()
     kinds = "lang_pred string, score double, lang_runs array<struct<start:int,end:int,lang:string>>"
     letters = F.coalesce(F.col(text_col).rlike(r"\p{L}"), F.lit(False))
     if not any(r.text.strip() for r in rows):

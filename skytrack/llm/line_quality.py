@@ -136,16 +136,19 @@ def score_quality(
     label is 1. Null texts are scored like empty ones.
 
     The model learns from at most ``sample_docs`` rows of ``labels`` (0 or 1;
-    others are ignored), chosen by id, whose text has at most
-    ``sample_chars`` characters. With nothing to learn from, or one label
+    others are ignored), chosen by id; of texts longer than ``sample_chars``
+    characters it reads the whole lines up to there. All texts are scored
+    whole. With nothing to learn from, or one label
     only, every document gets the mean label (0.5 if there is none). An input
     column ``score`` is replaced.
     """
     chosen = bounded_sample(labels.where(F.col(label_col).isin(0, 1)).select(
         F.col(id_col).alias("_label_id"), F.col(label_col).cast("int").alias("label")), sample_docs, "_label_id")
     # Bounded by sample_docs, so it can go to every task.
-    rows = docs.join(F.broadcast(chosen), F.col(id_col) == F.col("_label_id")).where(
-        F.length(text_col) <= sample_chars).select(F.col(text_col).alias("text"), "label").collect()
+    text = F.col(text_col)
+    lines = F.regexp_replace(F.substring(text, 1, sample_chars), r"\n[^\n]*+\z", "")
+    rows = docs.join(F.broadcast(chosen), F.col(id_col) == F.col("_label_id")).where(text.isNotNull()).select(
+        F.when(F.length(text) > sample_chars, lines).otherwise(text).alias("text"), "label").collect()
     if len({r.label for r in rows}) < 2:
         mean = float(rows[0].label) if rows else 0.5
         return append_arrow(docs, lambda b: ([mean] * len(b),), "score double")

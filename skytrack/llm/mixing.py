@@ -9,13 +9,15 @@ to whole copies.
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skytrack.llm.tables import let, stable
 
 WEIGHTS = (5, 2, 1)
-CORRECTIONS = 8  # documents per size class that may be adjusted by one copy
+SLICES = 64  # parts that the documents which may close a gap are dealt into
 STEPS = 50  # enough to halve the first bracket below the rounding
 WORD = r"[^ \t-\r]++"
 
@@ -92,28 +94,44 @@ def solve_tilts(sizes: DataFrame, targets: DataFrame, most: int) -> DataFrame:
     return known.select("of", F.round(solved, 6).alias("tilt"))
 
 
-def corrections(rounded: DataFrame, most: int) -> DataFrame:
-    """(id, change): documents to take once more or once less, so that each
-    source's words come close to its target. From a few candidates per source
-    and size class, the largest that still fit the gap are taken in turn."""
+def size_class() -> Column:
+    return F.length(F.bin("size"))
+
+
+def can_change(most: int) -> Column:
+    """Whether taking a document once more or once less brings its source closer to the target."""
+    return F.col("id").isNotNull() & (F.col("size") > 0) & (F.col("size") <= F.abs("gap")) & F.when(
+        F.col("gap") > 0, F.col("copies") < most).otherwise(F.col("copies") > 0)
+
+
+def gap_closers(rounded: DataFrame, most: int, turn: int) -> DataFrame:
+    """(of, in_class, gap, slices, chosen): groups of documents to take once
+    more or once less, so that each source's words come closer to its target.
+
+    In every size class, documents with twice the words of the gap are dealt
+    into slices by their id. The largest slices that still fit the gap are
+    taken in turn. That leaves about a thirtieth of it, or less than any
+    document that could close it.
+    """
     gaps = rounded.groupBy("source").agg(
         (F.first("target") - F.sum(F.col("copies") * F.col("size"))).alias("gap")).withColumnRenamed("source", "of")
-    able = rounded.join(F.broadcast(gaps), F.col("source").eqNullSafe(F.col("of"))).where(
-        F.col("id").isNotNull() & (F.col("size") > 0) & (F.col("size") <= F.abs("gap"))
-        & F.when(F.col("gap") > 0, F.col("copies") < most).otherwise(F.col("copies") > 0)
-    ).withColumn("class", F.length(F.bin("size")))
-    counts = able.groupBy("source", "class").agg(F.count(F.lit(1)).alias("n")).select(
-        F.col("source").alias("_source"), F.col("class").alias("_class"), "n")
-    chosen = able.join(F.broadcast(counts), F.col("source").eqNullSafe(F.col("_source")) & (
-        F.col("class") == F.col("_class"))).where(uniform("id", 2) * F.col("n") < CORRECTIONS)
+    able = rounded.join(gaps, F.col("source").eqNullSafe(F.col("of"))).where(can_change(most)).select(
+        "of", "gap", "id", "size", size_class().alias("in_class"))
+    words = able.groupBy(F.col("of").alias("of_"), F.col("in_class").alias("in_class_")).agg(F.sum("size").alias("words"))
+    slices = F.ceil(F.greatest(F.col("words") / (2 * F.abs("gap")), F.lit(1.0)) * SLICES)
+    dealt = able.join(words, F.col("of").eqNullSafe(F.col("of_")) & (F.col("in_class") == F.col("in_class_"))).withColumn(
+        "slices", slices).withColumn("slice", F.floor(uniform("id", turn) * F.col("slices"))).where(F.col("slice") < SLICES)
+    parts = dealt.groupBy("of", "in_class", "slice", "slices").agg(F.sum("size").alias("words"), F.first("gap").alias("gap"))
+    part = F.struct("words", "in_class", "slice", "slices")
     pick = F.aggregate(
-        F.reverse(F.array_sort(F.collect_set(F.struct("size", "id")))),
-        F.struct(F.abs(F.first("gap")).alias("left"), F.array().cast("array<bigint>").alias("ids")),
-        lambda a, d: F.when(d["size"] <= a["left"], F.struct(
-            (a["left"] - d["size"]).alias("left"), F.array_append(a["ids"], d["id"]).alias("ids"))).otherwise(a),
-        lambda a: a["ids"])
-    return chosen.groupBy("source").agg(pick.alias("ids"), F.signum(F.first("gap")).cast("int").alias("change")).select(
-        F.explode("ids").alias("changed_id"), "change")
+        F.reverse(F.array_sort(F.collect_list(part))),
+        F.struct(F.abs(F.first("gap")).alias("left"), F.array().cast(
+            "array<struct<words:bigint,in_class:int,slice:bigint,slices:bigint>>").alias("taken")),
+        lambda a, d: F.when(d["words"] <= a["left"], F.struct(
+            (a["left"] - d["words"]).alias("left"), F.array_append(a["taken"], d).alias("taken"))).otherwise(a),
+        lambda a: a["taken"])
+    return parts.groupBy("of").agg(F.first("gap").alias("gap"), pick.alias("taken")).select("of", "gap", F.inline("taken")).groupBy(
+        "of", "in_class", "gap", "slices").agg(F.collect_list("slice").alias("chosen"))
 
 
 def uniform(id_col: str, seed: int) -> Column:
@@ -144,8 +162,14 @@ def mix_sources(
     rated = sizes.join(solved, F.col("source").eqNullSafe(F.col("of"))).withColumn("rate", exact)
     rounded = stable(rated.withColumn(
         "copies", F.floor(F.col("rate") + uniform("id", 1)).cast("long")).drop("of", "tilt", "full", "docs"))
-    changes = corrections(rounded, most)
-    copies = F.col("copies") + F.coalesce("change", F.lit(0))
-    return rounded.join(changes, F.col("id") == F.col("changed_id"), "left").select(
-        F.col("id").alias(id_col), "size", "source_size", "target", "rate", copies.alias("copies"),
-        (copies * F.col("size")).alias("taken"))
+    for turn in count(2):
+        changes = stable(gap_closers(rounded, most, turn))
+        if changes.isEmpty():
+            break
+        chosen = can_change(most) & F.array_contains("chosen", F.floor(uniform("id", turn) * F.col("slices")))
+        change = F.when(chosen, F.signum("gap").cast("long")).otherwise(0)
+        rounded = stable(rounded.join(
+            changes, F.col("source").eqNullSafe(F.col("of")) & (size_class() == F.col("in_class")), "left"
+        ).withColumn("copies", F.col("copies") + change).select(*rounded.columns))
+    return rounded.select(
+        F.col("id").alias(id_col), "size", "source_size", "target", "rate", "copies", (F.col("copies") * F.col("size")).alias("taken"))

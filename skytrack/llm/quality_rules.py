@@ -14,7 +14,7 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skytrack.llm.tables import let, stable
+from skytrack.llm.tables import free_name, let, stable
 
 SPACES = r"[ \t-\r]+"
 SYMBOLS = "#*$%&|<>"
@@ -25,24 +25,44 @@ def count_char(text: Column, char: str) -> Column:
     return F.length(text) - F.length(F.replace(text, F.lit(char), F.lit("")))
 
 
+PACKED_WORDS = 1 << 16  # up to here, a window's hash keeps 48 bits beside its place
+
+
 def repeated_words(words: Column) -> Column:
     """Number of words inside a 3-word window that occurs at least twice.
 
-    Each window is one number: its hash above, its position in the low bits.
-    Sorting brings equal windows together.
+    Sorting brings equal windows together. Each window is one number: its hash
+    above, its position in the low bits. In longer texts too few bits would be
+    left for the hash, so there it stands beside the position.
     """
-    def marked(bits: Column) -> Column:
-        windows = F.sort_array(F.transform(
-            F.sequence(F.lit(0), F.size(words) - 3), lambda i: _numbered(words, i, bits)))
-        return let(windows, lambda w: let(repeated_places(w, bits), lambda p: F.size(
-            F.array_union(F.array_union(p, F.transform(p, lambda x: x + 1)), F.transform(p, lambda x: x + 2)))))
+    def covered(places: Column) -> Column:
+        return let(places, lambda p: F.size(
+            F.array_union(F.array_union(p, F.transform(p, lambda x: x + 1)), F.transform(p, lambda x: x + 2))))
+
+    def windows(value) -> Column:
+        return F.sort_array(F.transform(F.sequence(F.lit(0), F.size(words) - 3), value))
+
+    def packed(bits: Column) -> Column:
+        return covered(let(windows(lambda i: _numbered(words, i, bits)), lambda w: repeated_places(w, bits)))
+
+    def paired(sorted_windows: Column) -> Column:
+        def equal(x: Column, y: Column) -> Column:
+            return F.coalesce(x["hash"] == y["hash"], F.lit(False))
+
+        return F.transform(F.filter(sorted_windows, lambda x, i: equal(x, F.get(sorted_windows, i + 1)) | equal(
+            x, F.get(sorted_windows, i - 1))), lambda x: x["place"])
+
+    long_text = let(windows(lambda i: F.struct(_window(words, i).alias("hash"), i.alias("place"))), paired)
+    return F.when(F.size(words) < 4, 0).when(F.size(words) > PACKED_WORDS, covered(long_text)).otherwise(
+        let(F.length(F.bin(F.size(words))), packed))
+
 
-    return F.when(F.size(words) < 4, 0).otherwise(let(F.length(F.bin(F.size(words))), marked))
+def _window(words: Column, i: Column) -> Column:
+    return F.xxhash64(F.get(words, i), F.get(words, i + 1), F.get(words, i + 2))
 
 
 def _numbered(words: Column, i: Column, bits: Column) -> Column:
-    window = F.xxhash64(F.get(words, i), F.get(words, i + 1), F.get(words, i + 2))
-    return F.call_function("shiftleft", F.call_function("shiftright", window, bits), bits).bitwiseOR(i.cast("long"))
+    return F.call_function("shiftleft", F.call_function("shiftright", _window(words, i), bits), bits).bitwiseOR(i.cast("long"))
 
 
 def repeated_places(windows: Column, bits: Column) -> Column:
@@ -156,6 +176,6 @@ def quality_verdicts(docs: DataFrame, least: float = 0.5, id_col: str = "doc_id"
 
 def keep_good(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **options) -> DataFrame:
     """The rows that ``quality_verdicts`` keeps, with their own columns."""
-    kept = quality_verdicts(docs, id_col=id_col, text_col=text_col, **options).where("kept").select("row_hash")
-    row_hash = F.xxhash64(F.col(id_col), F.col(text_col))
-    return docs.join(kept.withColumnRenamed("row_hash", "_kept_row"), row_hash == F.col("_kept_row"), "left_semi")
+    name = free_name(docs, "kept_row")
+    kept = quality_verdicts(docs, id_col=id_col, text_col=text_col, **options).where("kept").select(F.col("row_hash").alias(name))
+    return docs.join(kept, F.xxhash64(F.col(id_col), F.col(text_col)) == F.col(name), "left_semi")

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skytrack.llm.tables import let, stable, without
+from skytrack.llm.tables import free_name, let, stable, without
 
 BROADCAST_HASHES = 1_000_000  # 8 MB of line hashes
 
@@ -45,17 +45,18 @@ def drop_site_lines(
     ``n_lines_removed``. Documents without a host form one site. Null texts
     stay null; a text of boilerplate only becomes empty. An input column named
     ``n_lines_removed`` is replaced."""
+    host, lines, kept_lines = (free_name(docs, name) for name in ("site_key", "site_lines", "site_kept"))
     found = stable(boilerplate_lines(docs, ratio, min_pages, host_col, text_col).select(
-        F.col("host_key").alias("_host_key"), F.col("lines").alias("_lines")))
+        F.col("host_key").alias(host), F.col("lines").alias(lines)))
     # Sites can be many; the list goes to every task only while it is short.
-    if (found.agg(F.sum(F.size("_lines"))).first()[0] or 0) <= BROADCAST_HASHES:
+    if (found.agg(F.sum(F.size(lines))).first()[0] or 0) <= BROADCAST_HASHES:
         found = F.broadcast(found)
-    joined = without(docs, "n_lines_removed").join(found, F.xxhash64(host_col) == F.col("_host_key"), "left")
+    joined = without(docs, "n_lines_removed").join(found, F.xxhash64(host_col) == F.col(host), "left")
     text = F.col(text_col)
     kept = let(F.split(text, "\n"), lambda x: let(
-        F.filter(x, lambda line: ~F.array_contains("_lines", line_key(line))),
+        F.filter(x, lambda line: ~F.array_contains(lines, line_key(line))),
         lambda left: F.struct(F.array_join(left, "\n").alias("text"), (F.size(x) - F.size(left)).alias("n"))))
-    joined = joined.withColumn("_kept", F.when(F.col("_lines").isNotNull() & text.isNotNull(), kept))
+    joined = joined.withColumn(kept_lines, F.when(F.col(lines).isNotNull() & text.isNotNull(), kept))
     return joined.withColumns({
-        text_col: F.coalesce("_kept.text", text), "n_lines_removed": F.coalesce("_kept.n", F.lit(0)).cast("long"),
-    }).drop("_host_key", "_lines", "_kept")
+        text_col: F.coalesce(f"{kept_lines}.text", text), "n_lines_removed": F.coalesce(f"{kept_lines}.n", F.lit(0)).cast("long"),
+    }).drop(host, lines, kept_lines)

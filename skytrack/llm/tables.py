@@ -86,3 +86,12 @@ def bounded_sample(df: DataFrame, most: int, id_col: str, seed: int = 1) -> Data
     share = 1.1 * most / max(df.select(id_col).count(), 1)
     chosen = F.pmod(F.xxhash64(F.col(id_col), F.lit(seed)), F.lit(1 << 30)) < F.lit(int(share * (1 << 30)))
     return (df if share >= 1 else df.where(chosen)).limit(most)
+
+
+def sample_per_value(df: DataFrame, column: str, most: int, id_col: str, seed: int = 1) -> DataFrame:
+    """About ``most`` rows, chosen by a hash of their id, and as many of each
+    value of ``column`` where it has them; so rare values are in the sample."""
+    counts = df.groupBy(column).agg(F.count(F.lit(1)).alias("rows_of_value"))
+    each = max(most // max(counts.count(), 1), 1)
+    place = F.pmod(F.xxhash64(F.col(id_col), F.lit(seed)), F.lit(1 << 30)) / float(1 << 30)
+    return df.join(counts, column).where(place * F.col("rows_of_value") < each).drop("rows_of_value")

@@ -34,3 +34,12 @@ def test_nothing_to_learn_from(spark):
     docs = spark.createDataFrame([(1, "text", None)], "doc_id long, text string, lang string")
     assert label_languages(docs, F.lit(True)).first().lang_pred == "und"
     assert label_languages(docs.limit(0), F.lit(True)).count() == 0
+
+
+def test_learns_from_long_texts_and_rare_languages(spark):
+    north = "the weather in the north is cold and the river is frozen "
+    south = "el tiempo en el sur es bueno y la playa está llena "
+    rows = [(i, north * 500, "en") for i in range(300)] + [(1000 + i, south * 500, "es") for i in range(3)] + [(2000, south, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    got = {r.doc_id: r.lang_pred for r in label_languages(docs, F.lit(True), sample_docs=40).collect()}
+    assert got[2000] == got[1001] == "es" and got[5] == "en"

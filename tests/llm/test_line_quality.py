@@ -34,3 +34,13 @@ def test_odd_rows_and_labels(spark):
     labels = spark.createDataFrame([(1, 1), (2, 0)], "doc_id long, quality int")
     assert all(0 <= r.score <= 1 for r in score_quality(docs, labels).collect())
     assert score_quality(docs.limit(0), labels).count() == 0
+
+
+def test_learns_from_long_texts(spark):
+    # Made-up lines: prose counts as good, shouting as bad.
+    good, bad = "The river was calm that morning, and nobody spoke.\n", "BUY NOW!!! $$$ CLICK HERE >>> FREE\n"
+    rows = [(i, (good if i % 2 else bad) * 2000) for i in range(60)] + [(100, good * 5), (101, bad * 5)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    labels = spark.createDataFrame([(i, i % 2) for i in range(60)], "doc_id long, quality int")
+    got = {r.doc_id: r.score for r in score_quality(docs, labels).collect()}
+    assert got[100] > 0.7 and got[101] < 0.3

@@ -66,3 +66,11 @@ def test_whole_table(spark, data_dir):
     folder = f"{data_dir}/sf0.01"
     table = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "source", "text")
     check([tuple(r) for r in table.collect()], jobs.source_mix(spark, folder).collect(), 0.01)
+
+
+def test_short_documents_close_the_gap_of_a_long_one(spark):
+    # The long document is taken once or twice, half a million words off its share.
+    rows = [(0, "a", "w " * 1_000_000), *[(i, "a", "w " * 300) for i in range(1, 10_001)], (20_000, "b", "w " * 800_000)]
+    docs = spark.createDataFrame(rows, "doc_id long, source string, text string").repartition(6)
+    got = [r for r in mix_sources(docs, weights=(15, 1)).collect() if r.doc_id <= 10_000]
+    assert abs(sum(r.taken for r in got) - got[0].target) <= 300

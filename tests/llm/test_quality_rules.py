@@ -42,3 +42,20 @@ def test_whole_table_and_labels(spark, data_dir):
     kept = keep_good(docs)
     assert kept.columns == docs.columns
     assert {r.doc_id for r in kept.collect()} == {r.doc_id for r in got if r.kept}
+
+
+def test_repeated_words_of_very_long_texts(spark):
+    from pyspark.sql import functions as F
+
+    from skytrack.llm.quality_rules import repeated_words
+    from skytrack.llm.tables import let
+
+    words = [str(i) for i in range(3_000_000)]
+    texts = [(1, " ".join(words)), (2, " ".join(words[:70_000] + words[5:10])), (3, " ".join(words[:60_000] + words[5:10]))]
+    got = spark.createDataFrame(texts, "id long, text string").select("id", let(F.split("text", " "), repeated_words).alias("n"))
+    assert {r.id: r.n for r in got.collect()} == {1: 0, 2: 10, 3: 10}
+
+
+def test_keeps_columns_named_like_helpers(spark):
+    docs = spark.createDataFrame([(1, "a b", 5)], "doc_id long, text string, kept_row int")
+    assert keep_good(docs).columns == docs.columns and keep_good(docs).count() == 0
