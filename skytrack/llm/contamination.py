@@ -2,7 +2,9 @@
 
 Each task builds suffix arrays over its share of the documents and looks up
 every suffix of the benchmark items in them by binary search. Neighbouring
-finds join into the longest verbatim matches, with their locations.
+finds join into the longest verbatim matches, with their locations. Going
+through a document, a match starts where the one before it can't go on, so
+text that repeats itself has few matches and not all pairs of places.
 """
 
 from __future__ import annotations
@@ -14,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skytrack.llm.tables import append_arrow, without
+from skytrack.llm.tables import append_arrow, free_name, without
 from skytrack.llm.texts import LOWER_ALNUM_WORDS, split_words, text_chunks, window_starts
 
 # Benchmark text sent to the executors at a time. A larger benchmark is
@@ -45,8 +47,21 @@ class TestSuffixes:
         self.length = np.minimum(sizes[self.item], window)
         self.shortest = int(self.length.min(initial=window))
         numbers = np.searchsorted(self.vocabulary, words.hash).astype(">u4") + 1
-        self.low = suffix_keys(numbers, self.start, self.length, window, 0)
-        self.high = suffix_keys(numbers, self.start, self.length, window, 0xFFFFFFFF)
+        low = suffix_keys(numbers, self.start, self.length, window, 0)
+        high = suffix_keys(numbers, self.start, self.length, window, 0xFFFFFFFF)
+        # Equal suffixes are looked up once: ``kind`` numbers the different ones.
+        self.low, first, self.kind = np.unique(low, return_index=True, return_inverse=True)
+        self.high, self.words = high[first], self.length[first]
+        # The kind one word further in the same item, -1 at its end.
+        self.after = np.full(len(self.kind), -1)
+        goes_on = (np.diff(self.start) == 1) & (np.diff(self.item) == 0)
+        self.after[:-1][goes_on] = self.kind[1:][goes_on]
+        # Suffixes by kind and item: a pair is one kind in one item.
+        self.order = np.lexsort((self.item, self.kind))
+        kind, item = self.kind[self.order], self.item[self.order]
+        begins = np.flatnonzero((np.diff(kind, prepend=-1) != 0) | (np.diff(item, prepend=-1) != 0))
+        self.pair, self.pair_item = np.append(begins, len(kind)), item[begins]
+        self.pairs_of = np.searchsorted(kind[begins], np.arange(len(self.low) + 1))
 
 
 def suffix_keys(numbers: np.ndarray, start: np.ndarray, length: np.ndarray, window: int, fill: int) -> np.ndarray:
@@ -79,23 +94,28 @@ def find_matches(texts: pa.Array, tests: TestSuffixes) -> tuple[np.ndarray, dict
     keys, suffixes = keys[order], start[order]
     low, high = np.searchsorted(keys, tests.low, "left"), np.searchsorted(keys, tests.high, "right")
     times = high - low
-    test = np.repeat(np.arange(len(low)), times)
-    if not len(test):
+    kind = np.repeat(np.arange(len(low)), times)
+    if not len(kind):
         return counts, found
-    at = suffixes[np.arange(len(test)) - np.repeat(np.cumsum(times) - times, times) + low[test]]
-    # Finds one word further on in both texts continue the same match.
-    item, shift = tests.item[test], at - tests.start[test]
-    by = np.lexsort((at, shift, item, words.text[at]))
-    at, test, item, shift = at[by], test[by], item[by], shift[by]
-    doc = words.text[at]
-    fresh = np.concatenate(([True], (np.diff(at) != 1) | (np.diff(shift) != 0) | (np.diff(item) != 0)
-                            | (np.diff(doc) != 0)))
-    first = np.flatnonzero(fresh)
-    last = np.concatenate((first[1:], [len(at)])) - 1
-    length = at[last] + tests.length[test[last]] - at[first]
-    for d, i, s, n in zip(doc[first].tolist(), item[first].tolist(), (at[first] - words.first[doc[first]]).tolist(),
-                          length.tolist(), strict=True):
-        found[d].append({"item_id": tests.ids[i], "start": s, "length": n})
+    at = suffixes[np.arange(len(kind)) - np.repeat(np.cumsum(times) - times, times) + low[kind]]
+    # Each find counts once for every item that has the suffix.
+    items = tests.pairs_of[kind + 1] - tests.pairs_of[kind]
+    pair = np.arange(items.sum()) - np.repeat(np.cumsum(items) - items - tests.pairs_of[kind], items)
+    at, kind = np.repeat(at, items), np.repeat(kind, items)
+    by = np.lexsort((at, tests.pair_item[pair], words.text[at]))
+    before, places = None, np.zeros(0, np.int64)
+    for place, k, p in zip(at[by].tolist(), kind[by].tolist(), pair[by].tolist(), strict=True):
+        doc, item = int(words.text[place]), int(tests.pair_item[p])
+        # ``places`` are those in the item where the match so far may stand. It
+        # ends when none of them goes on like the document.
+        if before == (doc, item, place - 1):
+            places = places[tests.after[places] == k] + 1
+        if before != (doc, item, place - 1) or not len(places):
+            places = tests.order[tests.pair[p] : tests.pair[p + 1]]
+            found[doc].append({"item_id": tests.ids[item], "start": int(place - words.first[doc]), "length": int(tests.words[k])})
+        else:
+            found[doc][-1]["length"] += 1
+        before = (doc, item, place)
     return counts, found
 
 
@@ -158,6 +178,6 @@ def benchmark_matches(
 def remove_contaminated(docs: DataFrame, benchmark: DataFrame, **options) -> DataFrame:
     """The documents that are not contaminated, with their own columns.
     Options are those of ``benchmark_matches``."""
-    marked = benchmark_matches(docs.withColumn("_own", F.struct(*[F.col(f"`{c}`") for c in docs.columns])),
-                               benchmark, **options)
-    return marked.where(~F.col("contaminated")).select("_own.*")
+    own = free_name(docs, "own_columns")
+    marked = benchmark_matches(docs.withColumn(own, F.struct(*[F.col(f"`{c}`") for c in docs.columns])), benchmark, **options)
+    return marked.where(~F.col("contaminated")).select(f"{own}.*")

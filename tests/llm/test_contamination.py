@@ -49,6 +49,20 @@ def test_reports_longest_match(spark):
     assert [tuple(m) for m in match] == [("q", 2, 6)]
 
 
+def test_text_that_repeats_itself(spark):
+    docs = spark.createDataFrame([(1, "0 " * 100_000), (2, "1 " + "0 " * 20)], "doc_id long, text string")
+    bench = spark.createDataFrame([("q", "0 " * 1000), ("r", "0 " * 15)], "item_id string, text string")
+    long, short = benchmark_matches(docs, bench).orderBy("doc_id").collect()
+    assert long.n_hit == 100_000 and long.item_ids == ["q", "r"] and len(long.matches) < 100_000 / 900 + 100_000 / 3
+    assert short.n_hit == 20 and (short.matches[0].start, short.matches[0].length) == (1, 20)
+
+
+def test_the_longest_of_several_places_counts(spark):
+    docs = spark.createDataFrame([(1, "x a b c d e y")], "doc_id long, text string")
+    bench = spark.createDataFrame([("q", "a b c u a b c d e v a b c w")], "item_id string, text string")
+    assert [tuple(m) for m in benchmark_matches(docs, bench, window=3).first().matches] == [("q", 1, 5)]
+
+
 def test_removal_keeps_columns_and_handles_empty_tables(spark):
     docs = spark.createDataFrame([(1, "a b c d", 5), (2, "e f g h", 6)], "doc_id long, text string, n_hit int")
     bench = spark.createDataFrame([(1, "A b. c D")], "item_id long, text string")
