@@ -1,14 +1,16 @@
 """Secret scanning by compression novelty.
 
 Known credential formats are matched by pattern. Beyond those, a string in a
-sensitive context (next to a word such as ``token`` or ``credential``) is
-reported if a zstandard compressor, primed with the text around it and with
-common identifiers, still needs almost full bytes for it: names and prose
-shrink, random keys do not.
+sensitive context (next to a word such as ``token`` or ``credential``, or to
+another such string, as in the lines of a key) is reported if a zstandard
+compressor, primed with the text around it and with common identifiers, still
+needs almost as many bytes for it as for random characters of the same kind:
+names and prose shrink, random keys do not.
 """
 
 from __future__ import annotations
 
+import random
 import re
 
 import pyarrow as pa
@@ -27,7 +29,7 @@ KINDS = ("assign", "access", "hex", "novel")
 
 # Words that make their surroundings sensitive.
 SENSITIVE = re.compile(
-    rb"password|passwd|passphrase|secret|token|api[_-]?key|credential|private[_-]?key|access[_-]?key|bearer"
+    rb"password|passwd|passphrase|secret|token|api[_-]?key|credential|private[ _-]?key|access[ _-]?key|bearer"
     rb"|authorization|signature|client[_-]?id", re.IGNORECASE)
 CANDIDATE = re.compile(rb"[A-Za-z0-9+/_=-]{16,}")
 
@@ -41,21 +43,52 @@ https://www.example.com/path/index.html getElementById addEventListener configur
 development abcdefghijklmnopqrstuvwxyz ABCDEFGHIJKLMNOPQRSTUVWXYZ 0123456789 xxxxxxxxxxxxxxxx 0000000000000000
 ----------------================________________
 """
-NEAR = 40  # bytes between a sensitive word and a candidate
+NEAR = 40  # bytes between a sensitive word and a candidate, on either side
+ADJOINING = 2  # bytes between the lines of one key
+ALPHABETS = [b"0123456789", b"0123456789abcdef", b"0123456789ABCDEF",
+             b"ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-"]
 AROUND = 400  # bytes of text on each side that prime the compressor
 KEYWORDS = (b"password", b"passwd", b"passphrase", b"secret", b"token", b"api", b"credential", b"key", b"bearer",
             b"authorization", b"signature", b"client")
 
 
 def novelty(text: bytes, start: int, end: int) -> float:
-    """Compressed bytes that text[start:end] adds, per byte, when the text
-    around it and the identifier list are known."""
+    """Compressed bytes that text[start:end] adds when the text around it and
+    the identifier list are known, against those that as many random
+    characters of its alphabet would add."""
     known = zstandard.ZstdCompressionDict(
         IDENTIFIERS + text[max(0, start - AROUND) : start] + b"\n" + text[end : end + AROUND],
         dict_type=zstandard.DICT_TYPE_RAWCONTENT)
     packer = zstandard.ZstdCompressor(level=9, dict_data=known, write_content_size=False, write_checksum=False,
                                       write_dict_id=False)
-    return (len(packer.compress(text[start:end])) - len(packer.compress(b""))) / (end - start)
+    value, empty = text[start:end], len(packer.compress(b""))
+    alphabet = next(a for a in ALPHABETS if not value.strip(a) and not value.translate(None, a))
+    chance = bytes(random.Random(end - start).choices(alphabet, k=end - start))
+    return (len(packer.compress(value)) - empty) / (len(packer.compress(chance)) - empty)
+
+
+def is_words(value: bytes) -> bool:
+    """Whether all parts between symbols are letters of one case, or with a capital in front."""
+    parts = re.findall(rb"[A-Za-z0-9]+", value)
+    return all(p.isalpha() and (p.islower() or p.isupper() or p.istitle()) for p in parts)
+
+
+def in_context(text: bytes) -> list[tuple[int, int]]:
+    """Long strings near a sensitive word, and those that adjoin one of them,
+    unless they are words."""
+    words = [m.span() for m in SENSITIVE.finditer(text)]
+    strings = [m.span() for m in CANDIDATE.finditer(text)]
+    near, at = [], 0
+    for start, end in strings:
+        while at < len(words) and words[at][1] + NEAR < start:
+            at += 1
+        near.append(at < len(words) and words[at][0] <= end + NEAR)
+    for order in (range(1, len(strings)), range(len(strings) - 2, -1, -1)):
+        for i in order:
+            j = i - 1 if order.step > 0 else i + 1
+            first, second = min(i, j), max(i, j)
+            near[i] |= near[j] and strings[second][0] - strings[first][1] <= ADJOINING
+    return [s for s, n in zip(strings, near, strict=True) if n and not is_words(text[slice(*s)])]
 
 
 def find_secrets(text: bytes, min_novelty: float) -> list[tuple[int, int, str, float]]:
@@ -66,17 +99,15 @@ def find_secrets(text: bytes, min_novelty: float) -> list[tuple[int, int, str, f
     lower = text.lower()
     if any(k in lower for k in KEYWORDS):
         spans += [(m.start(), m.end(), "assign", 1.0) for m in ASSIGN.finditer(text) if len(m[2]) >= 6]
-        known, reach = sorted(s[:2] for s in spans), 0
-        for word in SENSITIVE.finditer(text):
-            for m in CANDIDATE.finditer(text, max(word.end(), reach)):
-                if m.start() > word.end() + NEAR:
-                    break
-                reach = m.end()
-                if any(s < m.end() and m.start() < e for s, e in known):
-                    continue
-                score = novelty(text, m.start(), m.end())
+        known = sorted(s[:2] for s in spans)
+        at = 0
+        for start, end in in_context(text):
+            while at < len(known) and known[at][1] <= start:
+                at += 1
+            if at == len(known) or known[at][0] >= end:
+                score = novelty(text, start, end)
                 if score >= min_novelty:
-                    spans.append((m.start(), m.end(), "novel", min(score, 1.0)))
+                    spans.append((start, end, "novel", min(score, 1.0)))
     return sorted(spans, key=lambda s: (s[0], KINDS.index(s[2]), s[1]))
 
 
