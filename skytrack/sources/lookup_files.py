@@ -2,7 +2,7 @@
 
 Values are written exactly: leading and trailing spaces are kept, a double
 quote is escaped by doubling it, an empty string is written as ``""`` and a
-null as ``\\N``, so reading a file back gives exactly the rows written.
+null as a control character, so reading a file back gives exactly the rows written.
 Each write replaces the previous file whole. A lookup holds one row per
 airline or airport, so it is written as a single file.
 """
