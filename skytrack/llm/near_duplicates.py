@@ -170,9 +170,11 @@ def _pairs_within(labelled: DataFrame) -> DataFrame:
 
 
 def _shares(batch: pa.RecordBatch):
-    """Different shingles of a text, and the share of its weight each has."""
+    """Different shingles of a text, the share of its weight each has, and
+    their number if none repeats."""
     found = [np.unique(np.frombuffer(s.as_buffer(), np.uint32), return_counts=True) for s in batch.column("shingles")]
-    return [v.view(np.int32) for v, _ in found], [n / n.sum() for _, n in found]
+    return ([v.view(np.int32) for v, _ in found], [n / n.sum() for _, n in found],
+            [len(n) if n.max(initial=0) == 1 else None for _, n in found])
 
 
 def _pairs_by_rare_shingles(apart: DataFrame, lists: DataFrame, threshold: float) -> DataFrame:
@@ -184,12 +186,13 @@ def _pairs_by_rare_shingles(apart: DataFrame, lists: DataFrame, threshold: float
     shingles in one order, rarest first, nothing ahead of the first shingle
     that two documents share is in both. So they only have to meet at shingles
     where the shares ahead still allow the threshold; what is common to
-    thousands of pages rarely is among them.
+    thousands of pages rarely is among them. If no shingle repeats, what is left
+    of either document also has to be enough for its part of the union.
     """
     room = 1 / threshold - 1 + 1e-9
     parts = append_arrow(
-        apart.join(lists.withColumnRenamed("id", "node"), "node"), _shares, "shingle array<int>, part array<double>"
-    ).select("node", "label", F.inline(F.arrays_zip("shingle", "part")))
+        apart.join(lists.withColumnRenamed("id", "node"), "node"), _shares, "shingle array<int>, part array<double>, size int"
+    ).select("node", "label", "size", F.inline(F.arrays_zip("shingle", "part")))
     # Shingles of one group only are in no pair, so they come first of all.
     shared = parts.groupBy("shingle").agg(
         F.count(F.lit(1)).alias("n"), F.min("label").alias("low"), F.max("label").alias("high")
@@ -197,14 +200,19 @@ def _pairs_by_rare_shingles(apart: DataFrame, lists: DataFrame, threshold: float
     own = Window.partitionBy("node")
     rest = F.sum("part").over(own.orderBy(F.desc("n"), F.desc("shingle")).rowsBetween(Window.unboundedPreceding, 0))
     # A shingle that occurs often is dealt over a grid of side x side tasks.
-    met = stable(parts.join(shared, "shingle").withColumn("room", room + 1 - 1 / rest).where("room >= 0").select(
-        "shingle", "node", "label", "room", F.ceil(F.sqrt(F.col("n") / CELL)).cast("int").alias("side")))
+    met = stable(parts.join(shared, "shingle").withColumn("rest", rest).withColumn("room", room + 1 - 1 / F.col("rest")).where("room >= 0").select(
+        "shingle", "node", "label", "room", "size", (F.col("rest") * F.col("size")).alias("remains"), F.ceil(F.sqrt(F.col("n") / CELL)).cast("int").alias("side")))
     place, every = F.pmod(F.xxhash64("node"), F.col("side")).cast("int"), F.explode(F.sequence(F.lit(0), F.col("side") - 1))
-    left = met.select("shingle", "node", "label", "room", place.alias("row"), every.alias("column"))
+    left = met.select("shingle", "node", "label", "room", "size", "remains", place.alias("row"), every.alias("column"))
     right = met.select("shingle", F.col("node").alias("pivot"), F.col("label").alias("other"), F.col("room").alias("left_over"),
+                       F.col("size").alias("other_size"), F.col("remains").alias("other_remains"),
                        every.alias("row"), place.alias("column"))
+    # What two documents share is at least this part of their sizes together.
+    part = threshold / (1 + threshold)
+    enough = f"coalesce(least(remains, other_remains) + 1e-6D >= {part!r}D * (size + other_size), true)"
     return left.join(right, ["shingle", "row", "column"]).where(
-        f"node < pivot and label != other and room + left_over >= {room!r}").select("node", "pivot")
+        f"node < pivot and label != other and room + left_over >= {room!r} and {enough}"
+    ).select("node", "pivot")
 
 
 def duplicate_groups(
