@@ -249,6 +249,12 @@ def airline_lookup_changes(spark: SparkSession, root: str) -> DataFrame:
     return dimensions.airline_lookup_changes(spark.read.parquet(seen), lookup_files.read_airlines(spark, path))
 
 
+def clean_lookups(spark: SparkSession, root: str) -> DataFrame:
+    """One name per airline code and one continent per airport code."""
+    return dimensions.clean_lookups(landed.flight_details(spark, root), landed.airline_feed(spark, root),
+                                    landed.airport_feed(spark, root), landed.airport_details(spark, root))
+
+
 # -- positions and schedules -----------------------------------------------
 
 def close_approaches(spark: SparkSession, root: str) -> DataFrame:
@@ -266,6 +272,23 @@ def callsign_changes(spark: SparkSession, root: str) -> DataFrame:
     return positions.callsign_changes(landed.flight_positions(spark, root))
 
 
+def traffic_heatmap(spark: SparkSession, root: str) -> DataFrame:
+    """Minutes that flights spent over each map tile, at eleven zoom levels."""
+    return positions.traffic_heatmap(landed.flight_positions(spark, root))
+
+
+def approach_time_by_airport(spark: SparkSession, root: str) -> DataFrame:
+    """Per destination, how long flights spend within 40 nautical miles before they land."""
+    return positions.approach_time_by_airport(
+        landed.flight_positions(spark, root), landed.flight_days(spark, root), landed.airport_feed(spark, root))
+
+
+def nearest_landing_airport(spark: SparkSession, root: str) -> DataFrame:
+    """Per flight, the airport nearest to where it was last seen, beside its planned destination."""
+    return positions.nearest_landing_airport(
+        landed.flight_positions(spark, root), landed.airport_feed(spark, root), landed.flight_days(spark, root))
+
+
 def arrival_prediction(spark: SparkSession, root: str, cutoff_s: int = PREDICTION_CUTOFF_S) -> DataFrame:
     """Arrival of each flight, predicted at its departure from earlier flights and schedules."""
     return schedules.arrival_prediction(landed.flight_days(spark, root), landed.flight_schedules(spark, root), cutoff_s)
@@ -477,6 +500,13 @@ def stream_delay_alerts(spark: SparkSession, root: str) -> DataFrame:
     return table.read(spark)
 
 
+def stream_lost_flights(spark: SparkSession, root: str) -> DataFrame:
+    """Streaming: an alarm for each flight that falls silent for over 30 minutes while it should be in the air."""
+    table = live.signal_table(scratch_folder(spark, "signals"))
+    _run(spark, live.signals(landed.positions_stream(spark, root), _topic_stream(spark, root)), table)
+    return live.lost_flights(table.read(spark))
+
+
 WATERMARK_DELAY_S = 3600
 
 

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skytrack.functions.zones import ZONE_NAME_PATH
+from skytrack.functions.zones import ZONE_NAME_PATH, continent_of_zone
 from skytrack.operators.lookups import airport_dimension
 
 
@@ -117,3 +117,27 @@ def airline_lookup_changes(before: DataFrame, after: DataFrame) -> DataFrame:
     both = rows.groupBy("airline_icao").agg(sides.alias("n")).where("n = 2").select("airline_icao")
     return rows.groupBy("airline_icao", "airline_name", "airline_code").agg(sides.alias("n"), F.min("change").alias("change")).where(
         "n = 1").join(both, "airline_icao", "left_semi").select("airline_icao", "change", "airline_name", "airline_code")
+
+
+def clean_lookups(flight_details: DataFrame, airline_feed: DataFrame, airport_feed: DataFrame, airport_details: DataFrame) -> DataFrame:
+    """(kind, icao, label): one name per airline code and one continent per
+    airport code, of all codes that the lists or the flights' documents use.
+
+    The label that most documents give with a code wins. Codes without one
+    there take the smallest that the lists give. Empty strings are no values.
+    """
+    def entry(kind: str, icao: str, label: str) -> F.Column:
+        text = continent_of_zone(F.col(label)) if kind == "airport" else F.col(label)
+        return F.struct(F.lit(kind).alias("kind"), F.col(icao).alias("icao"), text.alias("label"))
+
+    said = flight_details.select("seq", F.array(
+        entry("airline", "airline.code.icao", "airline.name"),
+        entry("airport", "airport.origin.code.icao", "airport.origin.timezone.name"),
+        entry("airport", "airport.destination.code.icao", "airport.destination.timezone.name"),
+    ).alias("said")).dropDuplicates(["seq"]).select(F.inline("said"))
+    zones = airport_details.select("iata", F.col(ZONE_NAME_PATH).alias("zone")).distinct()
+    listed = airline_feed.select(F.inline(F.array(entry("airline", "icao", "name")))).unionByName(
+        airport_feed.select("iata", "icao").join(zones, "iata", "left").select(F.inline(F.array(entry("airport", "icao", "zone")))))
+    counted = said.groupBy("kind", "icao", "label").agg(F.count(F.lit(1)).alias("n")).unionByName(listed.withColumn("n", F.lit(0).cast("long")))
+    best = F.min(F.when(F.col("label") != "", F.struct(-F.col("n"), "label")))
+    return counted.where("icao != ''").groupBy("kind", "icao").agg(best.alias("best")).select("kind", "icao", "best.label")

@@ -1,19 +1,29 @@
-"""What position reports tell: near misses, distances flown, callsigns.
+"""What position reports tell: near misses, distances flown, callsigns,
+where the traffic is, and how flights come in to land.
 
 Rows that repeat a ``seq`` are copies of one report.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from skytrack.config import EARTH_RADIUS_KM
+from skytrack.config import EARTH_RADIUS_KM, MAX_VALID_EPOCH_S
 from skytrack.functions.geo import haversine_km
+from skytrack.operators.flights import latest_per_flight
+from skytrack.operators.latest import latest_by
+from skytrack.operators.lookups import icao_coordinates
 
 SEPARATION_KM = 9.26  # 5 nautical miles
 SEPARATION_FT = 1000
 CELLS = 4  # side of a grid cell, in separations
+APPROACH_KM = 74.08  # 40 nautical miles
+ZOOMS = 10  # zoom levels of the heat map below the whole world
+MINUTE_US, DAY_US = 60_000_000, 86_400_000_000
+FINEST_KM, LEVELS = 50, 5  # grid cells of 50 km, each level's four times as wide; one of the last holds the Earth
 CHUNK = 1_000_000  # of ``seq``: reports of one flight that a task reads in a row
 
 
@@ -87,3 +97,130 @@ def callsign_changes(positions: DataFrame, chunk: int = CHUNK) -> DataFrame:
     return named.withColumn("inside", inside).join(handed, ["flight_id", "chunk"]).select(
         "flight_id", "seq", F.col("reported_at").alias("changed_at"), F.coalesce("inside", "handed").alias("old_callsign"),
         F.col("callsign").alias("new_callsign")).where("old_callsign != new_callsign")
+
+
+def _located(positions: DataFrame) -> DataFrame:
+    return positions.where(F.col("latitude").isNotNull() & F.col("longitude").isNotNull())
+
+
+def _in_space(latitude: str, longitude: str) -> list[Column]:
+    """The point on the unit sphere, as three coordinates."""
+    lat, lon = F.radians(latitude), F.radians(longitude)
+    return [F.cos(lat) * F.cos(lon), F.cos(lat) * F.sin(lon), F.sin(lat)]
+
+
+def with_next(reports: DataFrame, time: str) -> DataFrame:
+    """(flight_id, here, next) from (flight_id, here): each report with the
+    flight's following one, null after its last.
+
+    ``here`` is a struct that sorts by time; ``time`` is its field with the
+    microseconds. Reports meet their next one within a day, and the days of a
+    flight are linked by their ends, so a very long track is not one task.
+    """
+    dated = reports.select("flight_id", F.floor(F.col(f"here.{time}") / DAY_US).alias("day"), "here")
+    following = F.lead("here").over(Window.partitionBy("flight_id", "day").orderBy("here")).alias("next")
+    within = dated.select("flight_id", "here", following).where("next is not null")
+    days = dated.groupBy("flight_id", "day").agg(F.max("here").alias("here"), F.min("here").alias("first"))
+    across = days.select("flight_id", "here", F.lead("first").over(Window.partitionBy("flight_id").orderBy("day")).alias("next"))
+    return within.unionByName(across)
+
+
+def minute_points(positions: DataFrame) -> DataFrame:
+    """(flight_id, minute, x, y, z): where each flight was at every full minute
+    from its first report to its last, on the unit sphere.
+
+    Between two reports a flight moves along the great circle at constant speed.
+    """
+    newest = F.max(F.struct("seq", "latitude", "longitude")).alias("p")
+    reports = _located(positions).groupBy("flight_id", F.unix_micros("reported_at").alias("at")).agg(newest).select(
+        "flight_id", F.struct("at", "p.latitude", "p.longitude").alias("here"))
+    # The next report's own minute belongs to it; a flight's last report has only its own.
+    start, stop = F.ceil(F.col("here.at") / MINUTE_US), F.ceil(F.col("next.at") / MINUTE_US) - 1
+    legs = with_next(reports, "at").select(
+        "flight_id", "here", F.coalesce("next", "here").alias("next"), start.alias("start"),
+        F.coalesce(stop, F.floor(F.col("here.at") / MINUTE_US)).alias("stop"),
+    ).where("start <= stop").withColumn("angle", _way(F.col("here"), F.col("next")) / EARTH_RADIUS_KM)
+    points = legs.withColumn("minute", F.explode(F.sequence("start", "stop")))
+    part = (F.col("minute") * MINUTE_US - F.col("here.at")) / (F.col("next.at") - F.col("here.at"))
+    still = F.col("angle") < 1e-12
+    a = F.when(still, 1.0).otherwise(F.sin((1 - part) * F.col("angle")) / F.sin("angle"))
+    b = F.when(still, 0.0).otherwise(F.sin(part * F.col("angle")) / F.sin("angle"))
+    ends = zip("xyz", _in_space("here.latitude", "here.longitude"), _in_space("next.latitude", "next.longitude"), strict=True)
+    return points.withColumns({"a": a, "b": b}).select(
+        "flight_id", "minute", *[(F.col("a") * p + F.col("b") * q).alias(n) for n, p, q in ends])
+
+
+def traffic_heatmap(positions: DataFrame, zooms: int = ZOOMS) -> DataFrame:
+    """(zoom, tile_x, tile_y, flight_minutes): minutes that flights spent over
+    each Web Mercator tile. Only the finest tiles are counted from points; the
+    others are sums of the four tiles below them."""
+    side = 1 << zooms
+    east = F.pmod(F.floor((F.degrees(F.atan2("y", "x")) + 180) / 360 * side), F.lit(side))
+    # North of the map's edge the tile would lie above its first row, and so on.
+    south = (1 - F.atanh(F.greatest(F.lit(-1.0), F.least(F.lit(1.0), F.col("z")))) / F.lit(math.pi)) / 2
+    row = F.least(F.floor(F.greatest(F.lit(0.0), F.least(F.lit(1.0), south)) * side), F.lit(side - 1))
+    tiles = minute_points(positions).groupBy(east.alias("x"), row.alias("y")).agg(F.count(F.lit(1)).alias("n"))
+    up = F.expr(f"{zooms} - zoom")
+    return tiles.withColumn("zoom", F.explode(F.sequence(F.lit(0), F.lit(zooms)))).groupBy(
+        "zoom", F.call_function("shiftright", "x", up).cast("int").alias("tile_x"),
+        F.call_function("shiftright", "y", up).cast("int").alias("tile_y")).agg(F.sum("n").alias("flight_minutes"))
+
+
+def approach_time_by_airport(
+    positions: DataFrame, flights: DataFrame, airport_feed: DataFrame, within_km: float = APPROACH_KM
+) -> DataFrame:
+    """Per destination: flights seen to come in, and the mean time from their
+    first report near it (after the last one further away) to their landing.
+
+    Both reports are found by aggregates, which each task begins on its own
+    rows, instead of a window over whole flights.
+    """
+    landed = latest_per_flight(flights, ["dest_icao", "arrival_s"]).where(F.col("arrival_s") < MAX_VALID_EPOCH_S)
+    goals = landed.join(icao_coordinates(airport_feed).toDF("dest_icao", "to_latitude", "to_longitude"), "dest_icao").select(
+        "flight_id", "dest_icao", "arrival_s", "to_latitude", "to_longitude")
+    distance = haversine_km(*map(F.col, ("latitude", "longitude", "to_latitude", "to_longitude")))
+    judged = _located(positions).select("flight_id", "seq", "reported_at", "latitude", "longitude").join(goals, "flight_id").select(
+        "flight_id", "dest_icao", "arrival_s", "seq", "reported_at", (distance <= within_km).alias("near"))
+    away = judged.where("not near").groupBy("flight_id").agg(F.max("seq").alias("away"))
+    begun = judged.where("near").join(away, "flight_id").where("seq > away").groupBy("flight_id").agg(
+        F.min(F.struct("seq", "reported_at", "dest_icao", "arrival_s")).alias("b"))
+    lasted = F.col("b.arrival_s") - F.unix_micros("b.reported_at") / 1e6
+    return begun.groupBy(F.col("b.dest_icao").alias("airport_icao")).agg(
+        F.count(F.lit(1)).alias("flights"), F.avg(lasted).alias("mean_approach_s"))
+
+
+def nearest_landing_airport(positions: DataFrame, airport_feed: DataFrame, flights: DataFrame) -> DataFrame:
+    """Per flight, its last position, the airport nearest to it, however far
+    away, and the planned destination.
+
+    Flights and airports meet in grids in space. If a cell with a flight also
+    has an airport, the nearest one lies in the cells around it on the next
+    level, whose cells are four times as wide. So each flight is compared with
+    the airports around it, and only those over empty regions look further.
+    """
+    last = latest_by(_located(positions), ["flight_id"], ["seq"], ["reported_at", "altitude", "latitude", "longitude"])
+    airports = _located(airport_feed).where(F.col("icao").isNotNull()).select(
+        "icao", F.col("latitude").alias("to_latitude"), F.col("longitude").alias("to_longitude")).distinct()
+    axes = ["x", "y", "z"]
+
+    def cells(latitude: str, longitude: str, level: Column, beside: int = 0) -> list[Column]:
+        width = FINEST_KM * F.pow(F.lit(4.0), level)
+        return [F.floor((c + 1) * EARTH_RADIUS_KM / width) + beside for c in _in_space(latitude, longitude)]
+
+    def named(columns: list[Column]) -> list[Column]:
+        return [c.alias(n) for c, n in zip(columns, axes, strict=True)]
+
+    levels, level = F.explode(F.sequence(F.lit(0), F.lit(LEVELS - 1))).alias("level"), F.col("level")
+    taken = airports.select("*", levels).select("level", *named(cells("to_latitude", "to_longitude", level))).distinct()
+    asked = last.select("flight_id", "latitude", "longitude", levels).select("*", *named(cells("latitude", "longitude", level)))
+    first = asked.join(taken, ["level", *axes], "left_semi").groupBy("flight_id", "latitude", "longitude").agg(F.min("level").alias("level"))
+    around = airports.select("*", levels).select("*", *named(cells("to_latitude", "to_longitude", level + 1)))
+    for n in axes:
+        around = around.withColumn(n, F.explode(F.array(*[F.col(n) + d for d in (-1, 0, 1)])))
+    distance = haversine_km(*map(F.col, ("latitude", "longitude", "to_latitude", "to_longitude")))
+    nearest = first.select("*", *named(cells("latitude", "longitude", level + 1))).join(around, ["level", *axes]).groupBy(
+        "flight_id").agg(F.min(F.struct(distance.alias("km"), "icao")).alias("n"))
+    planned = latest_per_flight(flights, ["dest_icao"]).select("flight_id", F.col("dest_icao").alias("planned_icao"))
+    return last.join(nearest, "flight_id", "left").join(planned, "flight_id", "left").select(
+        "flight_id", F.col("reported_at").alias("last_seen_at"), "altitude", F.col("n.icao").alias("nearest_icao"),
+        F.col("n.km").alias("distance_km"), "planned_icao")

@@ -1,5 +1,6 @@
 """The live map, delay alerts and the keyed tables behind them."""
 
+import datetime as dt
 import os
 
 import pytest
@@ -70,3 +71,25 @@ def test_a_keyed_table_grows_with_its_keys(spark, tmp_path_factory, monkeypatch)
         sizes.append(sum(len([f for f in files if f.endswith(".parquet")]) for d, _, files in os.walk(path) if "piece=" in d))
     assert max(sizes[6:]) <= max(sizes[:6])
     assert [r.rejected for r in table.read(spark).collect()] == [11] * 20
+
+
+def test_silent_flights_raise_alarms_that_late_reports_take_back(spark, tmp_path_factory):
+    """Made-up reports, at minutes after noon; all flights are due at 14:00."""
+    noon = dt.datetime(2026, 5, 10, 12, tzinfo=dt.timezone.utc)
+    due = int(noon.timestamp()) + 7200
+    messages = spark.createDataFrame([(b"", b'{"id_flight":"%s","arrival":%d}' % (f, due), "t", 0, i, None, 0) for i, f in enumerate((b"a", b"b"))]
+                                     + [(b"", b'{"id_flight":"c","arrival":"%d"}' % due, "t", 0, 9, None, 0)], schemas.MESSAGE_ENVELOPE)
+    table = live.signal_table(str(tmp_path_factory.mktemp("signals")))
+
+    def after(number, *reports):
+        rows = [(0, seq, flight, noon + dt.timedelta(minutes=m), None, None, None, 7) for seq, flight, m in reports]
+        table(live.signals(spark.createDataFrame(rows, schemas.FLIGHT_POSITIONS), messages if number == 0 else messages.limit(0)), number)
+        minutes = F.expr("(unix_seconds(lost_at) - %d) div 60" % (due - 7200)), F.expr("(unix_seconds(found_at) - %d) div 60" % (due - 7200))
+        return sorted(tuple(r) for r in live.lost_flights(table.read(spark)).select("flight_id", *minutes).collect())
+
+    assert after(0, (1, "a", 0), (2, "b", 10), (3, "c", 0), (4, "b", 30)) == []
+    assert after(1, (5, "b", 31)) == [("a", 0, None)]
+    assert after(2, (6, "a", 40), (7, "b", 50)) == [("a", 0, 40)]
+    assert after(3, (8, "a", 20)) == []
+    assert after(4, (9, "b", 95), (9, "b", 95)) == [("a", 40, None), ("b", 50, 95)]
+    assert after(5, (10, "c", 300)) == [("a", 40, None), ("b", 50, 95)]  # b was nearly due

@@ -1,8 +1,11 @@
 """Jobs over position reports, against plain arithmetic."""
 
+import datetime as dt
 import math
 import random
+from collections import Counter
 
+import numpy as np
 import pytest
 
 from skytrack import schemas
@@ -63,3 +66,61 @@ def test_tracks_do_not_depend_on_chunks(spark, chunk):
     found = positions.callsign_changes(table, chunk).collect()
     assert len(found) == len(changes)
     assert {(r.flight_id, r.seq, r.old_callsign, r.new_callsign) for r in found} == changes
+
+
+def on_sphere(place):
+    la, lo = map(math.radians, place)
+    return np.array([math.cos(la) * math.cos(lo), math.cos(la) * math.sin(lo), math.sin(la)])
+
+
+def tile(point, zoom):
+    la, lo = math.asin(max(-1, min(1, point[2]))), math.atan2(point[1], point[0])
+    down = 0.5 - math.log(math.tan(math.pi / 4 + la / 2)) / (2 * math.pi) if abs(la) < 1.57 else float(la < 0)
+    return math.floor((lo / math.pi + 1) / 2 * 2**zoom) % 2**zoom, max(0, min(2**zoom - 1, math.floor(down * 2**zoom)))
+
+
+def test_heat_map_follows_every_flight_minute_by_minute(spark):
+    """Tracks over the poles, over the 180th meridian and through gaps of days,
+    turned point by point around the axis of their great circle."""
+    rng, start, rows, expected = random.Random(4), 1_778_000_000, [], Counter()
+    seq = 0
+    for flight in range(12):
+        at, track = start + rng.randrange(86400), []
+        for _ in range(rng.choice([1, 2, 9])):
+            place = rng.choice([(rng.uniform(-90, 90), rng.uniform(-180, 180)), (rng.uniform(85, 90), rng.uniform(-180, 180))])
+            seq += 2
+            track.append((at, place))
+            rows.append((seq, f"f{flight}", at, place))
+            rows.append((seq - 1, f"f{flight}", at, (0.0, 0.0)))  # replaced by the report above
+            at += rng.choice([60, 600, 601, 4000, 200_000])
+            at -= at % 60 * rng.randrange(2)
+        for (t, a), (u, b) in zip(track, [*track[1:], (track[-1][0] + 1, track[-1][1])], strict=True):
+            p, q = on_sphere(a), on_sphere(b)
+            across = np.cross(np.cross(p, q), p)
+            for minute in range(-(-t // 60), -(-u // 60)):
+                turn = math.atan2(np.linalg.norm(np.cross(p, q)), p @ q) * (minute * 60 - t) / (u - t)
+                point = p * math.cos(turn) + (across / np.linalg.norm(across) * math.sin(turn) if turn else 0)
+                expected.update((zoom, *tile(point, zoom)) for zoom in range(11))
+    rows += [*rows[:5], (seq + 1, "f0", start, (None, None))]
+    table = spark.createDataFrame([(0, s, f, dt.datetime.fromtimestamp(t, dt.timezone.utc), None, *p, None) for s, f, t, p in rows],
+                                  schemas.FLIGHT_POSITIONS)
+    got = positions.traffic_heatmap(table).collect()
+    assert {(r.zoom, r.tile_x, r.tile_y): r.flight_minutes for r in got} == expected
+
+
+def test_nearest_airport_over_empty_regions(spark):
+    rng = random.Random(5)
+    airports = [(f"E{i:02}", rng.uniform(40, 50), rng.uniform(0, 10)) for i in range(40)]
+    airports += [("SP", -90.0, 0.0), ("W", 0.0, -179.9), ("TIE", 45.0, 30.0), ("TIA", 45.0, 30.0)]
+    places = [(rng.uniform(-90, 90), rng.uniform(-180, 180)) for _ in range(200)] + [(0.0, 179.9), (-89.0, 170.0), (45.1, 30.0)]
+    seen = reports(spark, [(0, i, f"f{i}", None, *p, None) for i, p in enumerate(places)])
+    feed = spark.createDataFrame([(None, c, "n", "c", la, lo, 0) for c, la, lo in [*airports, (None, 1.0, 1.0), ("X", None, None)]],
+                                 schemas.AIRPORT_FEED)
+    flights = spark.createDataFrame([], schemas.FLIGHT_DAYS)
+    got = positions.nearest_landing_airport(seen, feed, flights).collect()
+    assert len(got) == len(places)
+    for r in got:
+        distance, code = min((km(places[int(r.flight_id[1:])], a[1:]), a[0]) for a in airports)
+        assert r.nearest_icao == code and r.distance_km == pytest.approx(distance)
+    alone = positions.nearest_landing_airport(seen, feed.limit(0), flights).collect()
+    assert len(alone) == len(places) and {(r.nearest_icao, r.distance_km) for r in alone} == {(None, None)}
