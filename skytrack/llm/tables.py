@@ -88,10 +88,24 @@ def bounded_sample(df: DataFrame, most: int, id_col: str, seed: int = 1) -> Data
     return (df if share >= 1 else df.where(chosen)).limit(most)
 
 
+SALTS = 64  # parts in which the rows of one value are looked up
+
+
 def sample_per_value(df: DataFrame, column: str, most: int, id_col: str, seed: int = 1) -> DataFrame:
     """About ``most`` rows, chosen by a hash of their id, and as many of each
-    value of ``column`` where it has them; so rare values are in the sample."""
-    counts = df.groupBy(column).agg(F.count(F.lit(1)).alias("rows_of_value"))
-    each = max(most // max(counts.count(), 1), 1)
-    place = F.pmod(F.xxhash64(F.col(id_col), F.lit(seed)), F.lit(1 << 30)) / float(1 << 30)
-    return df.join(counts, column).where(place * F.col("rows_of_value") < each).drop("rows_of_value")
+    value of ``column`` where it has them; so rare values are in the sample.
+
+    Only hashes and values are shuffled to find the sample, and the rows of a
+    frequent value are spread over tasks. The sample's hashes are broadcast,
+    as ``most`` bounds them.
+    """
+    number = F.xxhash64(F.col(id_col), F.lit(seed))
+    narrow = df.select(F.col(column).alias("value"), number.alias("number")).where("value is not null")
+    counts = narrow.groupBy("value").agg(F.count(F.lit(1)).alias("n"))
+    each = most / max(counts.count(), 1)
+    salted = counts.withColumn("salt", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(SALTS - 1).cast("long"))))
+    place = F.pmod("number", F.lit(1 << 30)) / float(1 << 30)
+    chosen = narrow.withColumn("salt", F.pmod(F.shiftright("number", 32), F.lit(SALTS))).join(salted, ["value", "salt"]).where(
+        place * F.col("n") < each).select("number")
+    key = free_name(df, "number")
+    return df.where(F.col(column).isNotNull()).join(F.broadcast(chosen.toDF(key)), number == F.col(key), "left_semi")

@@ -1,7 +1,10 @@
+from collections import Counter
+
 from pyspark.sql import functions as F
 
 from skytrack.llm import jobs
 from skytrack.llm.language import label_languages
+from skytrack.llm.tables import sample_per_value
 
 
 def test_held_out_accuracy(spark, data_dir):
@@ -43,3 +46,12 @@ def test_learns_from_long_texts_and_rare_languages(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
     got = {r.doc_id: r.lang_pred for r in label_languages(docs, F.lit(True), sample_docs=40).collect()}
     assert got[2000] == got[1001] == "es" and got[5] == "en"
+
+
+def test_the_sample_has_rare_values_and_a_bound(spark):
+    rows = [(i, "often" if i % 100 else "rare", i) for i in range(20_000)] + [(None, "none", 1), (-1, None, 1)]
+    table = spark.createDataFrame(rows, "id long, lang string, number long")
+    found = Counter(r.lang for r in sample_per_value(table, "lang", 900, "id").collect())
+    assert found["rare"] == 200 and 200 < found["often"] < 400 and found["none"] == 1 and None not in found
+    many = spark.range(20_000).selectExpr("id", "cast(id as string) as lang")
+    assert 50 < sample_per_value(many, "lang", 100, "id").count() < 200
