@@ -299,6 +299,11 @@ def departure_delay_by_airport(spark: SparkSession, root: str) -> DataFrame:
     return schedules.departure_delay_by_airport(landed.flight_details(spark, root), landed.flight_schedules(spark, root))
 
 
+def missed_connections(spark: SparkSession, root: str) -> DataFrame:
+    """Per airport and airline, connections that the schedule offered and those that were missed."""
+    return schedules.missed_connections(landed.flight_days(spark, root), landed.flight_schedules(spark, root))
+
+
 # -- traffic statistics ----------------------------------------------------
 
 def daily_flights_by_airline(spark: SparkSession, root: str) -> DataFrame:

@@ -112,13 +112,16 @@ def predict_durations(flights: DataFrame, model: dict) -> DataFrame:
 
 
 def duration_prediction(flights: DataFrame) -> DataFrame:
-    """Train on every flight with known times and predict every flight."""
+    """Predict every flight from the other half of all flights, split by a hash
+    of their ids, so no flight's own duration is in its prediction."""
+    half = F.pmod(F.xxhash64("flight_id"), F.lit(2))
     latest = latest_per_flight(flights, PREDICTION_COLUMNS)
-    return predict_durations(flights, fit_duration_model(latest))
+    first, second = (predict_durations(flights.where(half == i), fit_duration_model(latest.where(half != i))) for i in (0, 1))
+    return first.unionByName(second)
 
 
 def airport_clusters(airport_feed: DataFrame, k: int = 8, seed: int = 7) -> DataFrame:
-    """A cluster id for every airport row with coordinates."""
+    """A cluster id for every airport row with coordinates; none if there is no such row."""
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.feature import VectorAssembler
 
@@ -128,6 +131,8 @@ def airport_clusters(airport_feed: DataFrame, k: int = 8, seed: int = 7) -> Data
         "iata", "icao", F.col("name").alias("airport_name"), "latitude", "longitude",
         (F.cos(lat) * F.cos(lon)).alias("ux"), (F.cos(lat) * F.sin(lon)).alias("uy"), F.sin(lat).alias("uz"),
     )
+    if points.isEmpty():
+        return points.drop("ux", "uy", "uz").withColumn("cluster_id", F.lit(0))
     features = VectorAssembler(inputCols=["ux", "uy", "uz"], outputCol="features").transform(points)
     model = KMeans(k=k, seed=seed, featuresCol="features", predictionCol="cluster_id").fit(features)
     return model.transform(features).select(

@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from skytrack.config import MAX_VALID_EPOCH_S
 from skytrack.operators.flights import latest_per_flight, valid_times
 from skytrack.operators.latest import latest_by
 
+SHORTEST_CHANGE_S, LONGEST_WAIT_S = 2700, 14400
 LATE_S = 900  # a departure more than this behind its schedule is late
 ROUTE_PRIOR = 20  # flights that a route needs before its own figure counts as much as the general one
 
@@ -58,3 +60,29 @@ def departure_delay_by_airport(flight_details: DataFrame, schedules: DataFrame)
         "airport_icao", delay.alias("delay_s")).where("airport_icao is not null and delay_s is not null").groupBy("airport_icao").agg(
         F.count(F.lit(1)).alias("flights"), F.avg("delay_s").alias("mean_delay_s"),
         F.avg((F.col("delay_s") > LATE_S).cast("int")).alias("late_share"))
+
+
+def missed_connections(
+    flights: DataFrame, schedules: DataFrame, shortest_s: int = SHORTEST_CHANGE_S, longest_s: int = LONGEST_WAIT_S
+) -> DataFrame:
+    """Per airport and airline: connections between its flights that the
+    schedule offered, and those lost because less than the shortest change was
+    left between real arrival and real departure.
+
+    Flights meet in slices of scheduled time as long as the span in which one
+    may leave, so an arrival looks into two slices, however long the history.
+    """
+    known = latest_per_flight(flights, ["airline_icao", "origin_icao", "dest_icao", "departure_s", "arrival_s"]).where(
+        F.col("departure_s").isNotNull() & (F.col("arrival_s") < MAX_VALID_EPOCH_S)).join(
+        valid_schedules(schedules).where("scheduled_departure_s is not null and scheduled_arrival_s is not null"), "flight_id")
+    width = max(longest_s - shortest_s, 1)
+    due, leaves = F.col("scheduled_arrival_s"), F.col("scheduled_departure_s")
+    slices = F.sequence(F.floor((due + shortest_s) / width), F.floor((due + longest_s) / width))
+    arriving = known.select("airline_icao", F.col("dest_icao").alias("airport_icao"), F.explode(slices).alias("slice"),
+                            F.col("flight_id").alias("first"), due, "arrival_s")
+    leaving = known.select("airline_icao", F.col("origin_icao").alias("airport_icao"), F.floor(leaves / width).alias("slice"),
+                           F.col("flight_id").alias("second"), leaves, "departure_s")
+    offered = arriving.join(leaving, ["airline_icao", "airport_icao", "slice"]).where(
+        (leaves - due).between(shortest_s, longest_s) & (F.col("first") != F.col("second")))
+    return offered.groupBy("airport_icao", "airline_icao").agg(
+        F.count(F.lit(1)).alias("connections"), F.count_if(F.col("departure_s") - F.col("arrival_s") < shortest_s).alias("missed"))

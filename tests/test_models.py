@@ -69,3 +69,18 @@ def test_clusters_cover_located_airports(tables):
     assert out.count() == located
     ids = {r[0] for r in out.select("cluster_id").distinct().collect()}
     assert ids <= {0, 1, 2, 3} and len(ids) >= 2
+
+
+def test_no_airports_give_no_clusters(tables):
+    none, some = models.airport_clusters(tables[1].limit(0)), models.airport_clusters(tables[1], k=2)
+    assert none.dtypes == some.dtypes and none.isEmpty()
+
+
+def test_a_flight_does_not_predict_itself(tables):
+    """Another duration for one flight leaves its own prediction as it was."""
+    flights = tables[0]
+    one = flights.where("arrival_s < 4102444800 and departure_s is not null").agg(F.min("flight_id")).first()[0]
+    longer = flights.withColumn("arrival_s", F.when(F.col("flight_id") == one, F.col("arrival_s") + 30_000).otherwise(F.col("arrival_s")))
+    before, after = (models.duration_prediction(t).where(F.col("flight_id") == one).first() for t in (flights, longer))
+    assert before.predicted_duration_s == after.predicted_duration_s
+    assert before.actual_duration_s + 30_000 == after.actual_duration_s
