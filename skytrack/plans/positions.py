@@ -23,7 +23,7 @@ CELLS = 4  # side of a grid cell, in separations
 APPROACH_KM = 74.08  # 40 nautical miles
 ZOOMS = 10  # zoom levels of the heat map below the whole world
 MINUTE_US, DAY_US = 60_000_000, 86_400_000_000
-FINEST_KM, LEVELS = 50, 5  # grid cells of 50 km, each level's four times as wide; one of the last holds the Earth
+FINEST_KM, LEVELS = 12.5, 11  # grid cells of 12.5 km, each level's twice as wide; one of the last holds the Earth
 CHUNK = 1_000_000  # of ``seq``: reports of one flight that a task reads in a row
 
 
@@ -189,37 +189,48 @@ def approach_time_by_airport(
         F.count(F.lit(1)).alias("flights"), F.avg(lasted).alias("mean_approach_s"))
 
 
-def nearest_landing_airport(positions: DataFrame, airport_feed: DataFrame, flights: DataFrame) -> DataFrame:
-    """Per flight, its last position, the airport nearest to it, however far
-    away, and the planned destination.
+def airports_around(places: DataFrame, airport_feed: DataFrame) -> DataFrame:
+    """(flight_id, km, icao): airports around each place of (flight_id,
+    latitude, longitude), the nearest one always among them.
 
-    Flights and airports meet in grids in space. If a cell with a flight also
-    has an airport, the nearest one lies in the cells around it on the next
-    level, whose cells are four times as wide. So each flight is compared with
-    the airports around it, and only those over empty regions look further.
+    Places and airports meet in grids in space. For each place, the finest grid
+    is taken that has an airport in the place's cell: the nearest one is then no
+    further away than that cell's diagonal. Airports go to all wider cells
+    within that reach, so each place meets the airports around it in one cell.
+    Where airports are dense the cells are small, so the number of airports that
+    a place is compared with hardly depends on how many there are.
     """
-    last = latest_by(_located(positions), ["flight_id"], ["seq"], ["reported_at", "altitude", "latitude", "longitude"])
-    airports = _located(airport_feed).where(F.col("icao").isNotNull()).select(
-        "icao", F.col("latitude").alias("to_latitude"), F.col("longitude").alias("to_longitude")).distinct()
-    axes = ["x", "y", "z"]
-
-    def cells(latitude: str, longitude: str, level: Column, beside: int = 0) -> list[Column]:
-        width = FINEST_KM * F.pow(F.lit(4.0), level)
-        return [F.floor((c + 1) * EARTH_RADIUS_KM / width) + beside for c in _in_space(latitude, longitude)]
-
-    def named(columns: list[Column]) -> list[Column]:
-        return [c.alias(n) for c, n in zip(columns, axes, strict=True)]
-
-    levels, level = F.explode(F.sequence(F.lit(0), F.lit(LEVELS - 1))).alias("level"), F.col("level")
-    taken = airports.select("*", levels).select("level", *named(cells("to_latitude", "to_longitude", level))).distinct()
-    asked = last.select("flight_id", "latitude", "longitude", levels).select("*", *named(cells("latitude", "longitude", level)))
-    first = asked.join(taken, ["level", *axes], "left_semi").groupBy("flight_id", "latitude", "longitude").agg(F.min("level").alias("level"))
-    around = airports.select("*", levels).select("*", *named(cells("to_latitude", "to_longitude", level + 1)))
-    for n in axes:
-        around = around.withColumn(n, F.explode(F.array(*[F.col(n) + d for d in (-1, 0, 1)])))
+    # Of airports at one place, all equally close, the smallest code counts.
+    airports = _located(airport_feed).where(F.col("icao").isNotNull()).groupBy(
+        F.col("latitude").alias("to_latitude"), F.col("longitude").alias("to_longitude")).agg(F.min("icao").alias("icao"))
+    axes, wide, level = ["x", "y", "z"], ["x_", "y_", "z_"], F.col("level")
+    levels = F.explode(F.sequence(F.lit(0), F.lit(LEVELS - 1))).alias("level")
+
+    def cells(latitude: str, longitude: str) -> list[Column]:
+        return [F.floor((c + 1) * EARTH_RADIUS_KM / FINEST_KM).alias(n) for n, c in zip(axes, _in_space(latitude, longitude), strict=True)]
+
+    def wider(by: Column) -> list[Column]:
+        return [F.call_function("shiftright", F.col(n), by.cast("int")).alias(w) for n, w in zip(axes, wide, strict=True)]
+
+    taken = airports.select(*cells("to_latitude", "to_longitude")).distinct().select("*", levels).select("level", *wider(level)).distinct()
+    placed = places.select("flight_id", "latitude", "longitude", *cells("latitude", "longitude"))
+    finest = placed.select(*axes).distinct().select("*", levels).select("*", *wider(level)).join(
+        taken, ["level", *wide], "left_semi").groupBy(*axes).agg(F.min("level").alias("level"))
+    width, around = FINEST_KM * F.pow(F.lit(2.0), level), airports.select("*", levels)
+    for n, c in zip(wide, _in_space("to_latitude", "to_longitude"), strict=True):
+        # A cell's diagonal is 1.733 times its side; a little more is for rounding.
+        ends = [F.floor(((c + 1) * EARTH_RADIUS_KM + reach * width) / (4 * width)) for reach in (-1.74, 1.74)]
+        around = around.withColumn(n, F.explode(F.sequence(*ends)))
     distance = haversine_km(*map(F.col, ("latitude", "longitude", "to_latitude", "to_longitude")))
-    nearest = first.select("*", *named(cells("latitude", "longitude", level + 1))).join(around, ["level", *axes]).groupBy(
-        "flight_id").agg(F.min(F.struct(distance.alias("km"), "icao")).alias("n"))
+    return placed.join(finest, axes).select("flight_id", "latitude", "longitude", "level", *wider(level + 2)).join(
+        around, ["level", *wide]).select("flight_id", distance.alias("km"), "icao")
+
+
+def nearest_landing_airport(positions: DataFrame, airport_feed: DataFrame, flights: DataFrame) -> DataFrame:
+    """Per flight, its last position, the airport nearest to it, however far
+    away, and the planned destination."""
+    last = latest_by(_located(positions), ["flight_id"], ["seq"], ["reported_at", "altitude", "latitude", "longitude"])
+    nearest = airports_around(last, airport_feed).groupBy("flight_id").agg(F.min(F.struct("km", "icao")).alias("n"))
     planned = latest_per_flight(flights, ["dest_icao"]).select("flight_id", F.col("dest_icao").alias("planned_icao"))
     return last.join(nearest, "flight_id", "left").join(planned, "flight_id", "left").select(
         "flight_id", F.col("reported_at").alias("last_seen_at"), "altitude", F.col("n.icao").alias("nearest_icao"),

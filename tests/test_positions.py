@@ -124,3 +124,18 @@ def test_nearest_airport_over_empty_regions(spark):
         assert r.nearest_icao == code and r.distance_km == pytest.approx(distance)
     alone = positions.nearest_landing_airport(seen, feed.limit(0), flights).collect()
     assert len(alone) == len(places) and {(r.nearest_icao, r.distance_km) for r in alone} == {(None, None)}
+
+
+def test_dense_airports_are_not_all_compared(spark):
+    """In a region full of airports, a flight meets only the closest of them."""
+    rng = random.Random(6)
+    airports = [(f"D{i:04}", rng.uniform(40, 50), rng.uniform(0, 14)) for i in range(2000)]
+    places = [(f"f{i}", rng.uniform(40, 50), rng.uniform(0, 14)) for i in range(50)]
+    feed = spark.createDataFrame([(None, c, "n", "c", la, lo, 0) for c, la, lo in airports], schemas.AIRPORT_FEED)
+    table = spark.createDataFrame(places, "flight_id string, latitude double, longitude double")
+    met = {}
+    for r in positions.airports_around(table, feed).collect():
+        met.setdefault(r.flight_id, []).append((r.km, r.icao))
+    assert sum(map(len, met.values())) < len(places) * len(airports) / 10
+    for flight, *place in places:
+        assert min(met[flight])[1] == min((km(place, a[1:]), a[0]) for a in airports)[1]
