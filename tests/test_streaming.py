@@ -39,6 +39,19 @@ def test_first_per_batch_keeps_one_record_per_batch(spark, file_topic, tmp_path_
     assert 0 < store.read_store(spark, out).count() <= writer.stats.batches
 
 
+def test_first_per_batch_takes_many_batches_at_once(spark, file_topic, tmp_path_factory):
+    """One trigger over all landed batches stores what a trigger for each does."""
+    found = []
+    for how in ({"max_per_batch": 200}, {"landed_batches": True}):
+        out, ck = str(tmp_path_factory.mktemp("store")), str(tmp_path_factory.mktemp("ck"))
+        query, writer = stream_ingest.start_ingest(spark, file_topic, out, ck, first_per_batch=True, **how)
+        query.awaitTermination()
+        found.append((store.read_store(spark, out).collect(), writer.stats))
+    (one, each), (many, once) = found
+    assert same_rows(one, many) and each.rejected == once.rejected
+    assert once.batches == 1 < each.batches
+
+
 def _stream_to_table(spark, stream, keys, schema, tmp_path_factory, groups=False):
     path, ck = str(tmp_path_factory.mktemp("log")), str(tmp_path_factory.mktemp("ck"))
     q = stream.writeStream.outputMode("update").foreachBatch(sinks.Changelog(path)).option(
