@@ -111,6 +111,20 @@ def test_watermark_drops_counts_late_messages(spark, small, file_topic, tmp_path
     assert raw.dropDuplicates(["partition", "offset"]).count() <= totals[1] <= raw.count()
 
 
+def test_watermark_drops_take_many_batches_at_once(spark, file_topic, tmp_path_factory):
+    from skytrack.streaming.watermark import WatermarkDrops, read_drops
+
+    found = []
+    for stream in (topic.read_stream(spark, file_topic, 200), topic.read_landed_batches(spark, file_topic)):
+        path, ck = str(tmp_path_factory.mktemp("wm")), str(tmp_path_factory.mktemp("ck"))
+        query = stream.writeStream.foreachBatch(WatermarkDrops(path, 3600)).option("checkpointLocation", ck).trigger(
+            availableNow=True).start()
+        query.awaitTermination()
+        found.append((sum(p["numInputRows"] > 0 for p in query.recentProgress), read_drops(spark, path).collect()))
+    (batches, one), (triggers, many) = found
+    assert triggers == 1 < batches and same_rows(one, many)
+
+
 def test_merge_sessions_matches_sequential_rule():
     import random
 
