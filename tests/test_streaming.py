@@ -32,6 +32,25 @@ def test_ingest_matches_batch_across_restart(spark, small, file_topic, tmp_path_
     assert sum(stats.rejected.values()) >= rejected
 
 
+def test_lanes_side_by_side_equal_one_ingest(spark, small, tmp_path_factory):
+    folder, lanes, out = (str(tmp_path_factory.mktemp(n)) for n in ("lanes", "stores", "store"))
+    messages = landed.flight_messages(spark, small)
+    sources = topic.land_lanes(messages, f"{folder}/topic", 100, lanes=3)
+    assert len(sources) == 3
+    files = [spark.read.parquet(s.path).groupBy(F.input_file_name()).count().collect() for s in sources]
+    assert max(r["count"] for lane in files for r in lane) <= 100
+    batches = []
+
+    def ingest_lane(source, lane_store):
+        query, writer = stream_ingest.start_ingest(spark, source, lane_store, str(tmp_path_factory.mktemp("ck")), max_per_batch=100)
+        query.awaitTermination()
+        batches.append(writer.stats.batches)
+
+    stream_ingest.ingest_lanes(spark, sources, out, lanes, ingest_lane)
+    assert sorted(batches) == sorted(map(len, files))
+    assert same_rows(store.read_store(spark, out).collect(), ingest.latest_stored(messages).collect())
+
+
 def test_first_per_batch_keeps_one_record_per_batch(spark, file_topic, tmp_path_factory):
     out, ck = str(tmp_path_factory.mktemp("store")), str(tmp_path_factory.mktemp("ck"))
     query, writer = stream_ingest.start_ingest(spark, file_topic, out, ck, max_per_batch=200, first_per_batch=True)
